@@ -15,3 +15,11 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's Python functions (pandas UDFs, mapInPandas bodies) to
+# the Python workers by value, so executors need not have it installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

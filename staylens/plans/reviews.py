@@ -13,8 +13,8 @@ from staylens.plans import inputs
 LABEL_REVIEW_SENTIMENT_SQL = """
 WITH lex AS (SELECT word, polarity, role FROM polarity_words),
 toks AS (
-  SELECT r.rowid AS rid, t.w, t.i
-  FROM (SELECT rowid, comments FROM reviews WHERE comments IS NOT NULL) r,
+  SELECT r.id AS rid, t.w, t.i
+  FROM (SELECT DISTINCT id, comments FROM reviews WHERE comments IS NOT NULL) r,
        LATERAL (SELECT unnest(regexp_extract_all(lower(r.comments), '\\p{L}+')) AS w,
                        generate_subscripts(regexp_extract_all(lower(r.comments), '\\p{L}+'), 1) AS i) t
 ), scored AS (
@@ -32,7 +32,7 @@ SELECT r.listing_id, r.id,
        CASE WHEN r.comments IS NULL THEN 'unknown'
             WHEN coalesce(s.s, 0) > 0 THEN 'positive'
             WHEN coalesce(s.s, 0) < 0 THEN 'negative' ELSE 'neutral' END AS sentiment
-FROM reviews r LEFT JOIN scored s ON s.rid = r.rowid
+FROM reviews r LEFT JOIN scored s ON s.rid = r.id
 """
 
 

@@ -35,7 +35,7 @@ def shared_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
