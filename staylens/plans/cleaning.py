@@ -9,6 +9,59 @@ from staylens.functions import parsing
 from staylens.operators import cleaning
 from staylens.plans import inputs
 
+# Reference SQL of the cleaning jobs, for DuckDB over the raw tables.
+CLEAN_LISTINGS_SQL = (
+    "SELECT id, last_scraped, replace(name, ',', '') AS name, replace(space, ',', '') AS space, host_id, "
+    "replace(host_name, ',', '') AS host_name, host_since, "
+    "CAST(trunc(TRY_CAST(trim(replace(replace(host_response_rate, ',', ''), '%', '')) AS DECIMAL(38, 9))) "
+    "AS INTEGER) AS host_response_rate, "
+    "host_is_superhost IS NOT DISTINCT FROM 't' AS host_is_superhost, "
+    "replace(neighbourhood, ',', '') AS neighbourhood, replace(city, ',', '') AS city, latitude, longitude, "
+    "replace(property_type, ',', '') AS property_type, replace(room_type, ',', '') AS room_type, "
+    "accommodates, bedrooms, bathrooms, beds, replace(amenities, ',', '') AS amenities, "
+    "TRY_CAST(regexp_replace(price, '[^0-9]', '', 'g') AS INTEGER) AS price, "
+    "replace(cleaning_fee, ',', '') AS cleaning_fee, minimum_nights, number_of_reviews, review_scores_rating "
+    "FROM listings WHERE space IS NOT NULL"
+)
+
+CLEAN_CALENDAR_SQL = "WITH " + inputs.CLEAN_CALENDAR_SQL + " SELECT * FROM cal"
+
+VALIDATE_LISTINGS_SQL = """
+SELECT id, last_scraped, reason IS NULL AS valid, reason FROM (
+  SELECT id, last_scraped,
+    CASE WHEN space IS NULL THEN 'missing_space'
+         WHEN TRY_CAST(regexp_replace(price, '[^0-9]', '', 'g') AS INTEGER) IS NULL THEN 'bad_price'
+         WHEN TRY_CAST(regexp_replace(price, '[^0-9]', '', 'g') AS INTEGER) = 0 THEN 'zero_price'
+         WHEN host_is_superhost IS NOT NULL AND host_is_superhost NOT IN ('t', 'f') THEN 'bad_superhost'
+         WHEN host_response_rate IS NOT NULL AND upper(trim(host_response_rate)) <> 'N/A'
+              AND TRY_CAST(trim(replace(host_response_rate, '%', '')) AS DECIMAL(38, 9)) IS NULL
+           THEN 'bad_response_rate'
+    END AS reason
+  FROM listings)
+"""
+
+VALIDATE_CALENDAR_SQL = """
+SELECT listing_id, date, scraped_at, reason IS NULL AS valid, reason FROM (
+  SELECT listing_id, date, scraped_at,
+    CASE WHEN date IS NULL THEN 'missing_date'
+         WHEN available IS NULL OR available NOT IN ('t', 'f') THEN 'bad_available'
+         WHEN listing_id NOT IN (SELECT id FROM listings) THEN 'unknown_listing'
+         WHEN available = 't' AND TRY_CAST(regexp_replace(price, '[^0-9]', '', 'g') AS INTEGER) IS NULL
+           THEN 'bad_price'
+    END AS reason
+  FROM calendar)
+"""
+
+LISTING_PRICES_DECIMAL_SQL = """
+SELECT id, last_scraped, price AS price_text,
+  CASE WHEN regexp_matches(trim(replace(trim(regexp_replace(trim(price), '^\$', '')), ',', '')),
+                           '^[0-9]+(\.[0-9]{1,2})?$')
+       THEN TRY_CAST(trim(replace(trim(regexp_replace(trim(price), '^\$', '')), ',', '')) AS DECIMAL(12, 2))
+  END AS price_amount,
+  TRY_CAST(regexp_replace(price, '[^0-9]', '', 'g') AS BIGINT) AS price_digits
+FROM listings
+"""
+
 
 def clean_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every raw listings row cleaned for staging (rows without space dropped)."""

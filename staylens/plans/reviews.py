@@ -10,30 +10,9 @@ from staylens.operators import ranking, sentiment, sketches, snapshots
 from staylens.plans import inputs
 
 # Reference SQL of the lexicon sentiment, for DuckDB over the raw tables.
-LABEL_REVIEW_SENTIMENT_SQL = """
-WITH lex AS (SELECT word, polarity, role FROM polarity_words),
-toks AS (
-  SELECT r.id AS rid, t.w, t.i
-  FROM (SELECT DISTINCT id, comments FROM reviews WHERE comments IS NOT NULL) r,
-       LATERAL (SELECT unnest(regexp_extract_all(lower(r.comments), '\\p{L}+')) AS w,
-                       generate_subscripts(regexp_extract_all(lower(r.comments), '\\p{L}+'), 1) AS i) t
-), scored AS (
-  SELECT a.rid,
-         sum(CASE WHEN p.word IS NULL THEN 0
-                  WHEN n.word IS NOT NULL THEN -(p.polarity // 2) ELSE p.polarity END) AS s
-  FROM toks a
-  LEFT JOIN lex p ON p.word = a.w AND p.role = 'polar'
-  LEFT JOIN toks b ON b.rid = a.rid AND b.i = a.i - 1
-  LEFT JOIN lex n ON n.word = b.w AND n.role = 'negator'
-  GROUP BY a.rid
+LABEL_REVIEW_SENTIMENT_SQL = (
+    "WITH " + inputs.LABELLED_REVIEWS_SQL + " SELECT listing_id, id, polarity, sentiment FROM labelled"
 )
-SELECT r.listing_id, r.id,
-       CASE WHEN r.comments IS NULL THEN NULL ELSE CAST(coalesce(s.s, 0) AS INTEGER) END AS polarity,
-       CASE WHEN r.comments IS NULL THEN 'unknown'
-            WHEN coalesce(s.s, 0) > 0 THEN 'positive'
-            WHEN coalesce(s.s, 0) < 0 THEN 'negative' ELSE 'neutral' END AS sentiment
-FROM reviews r LEFT JOIN scored s ON s.rid = r.id
-"""
 
 
 def label_review_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
