@@ -9,6 +9,93 @@ from staylens.operators import revenue, runs, sketches, snapshots
 from staylens.plans import inputs
 from staylens.plans.value import tiered_listings
 
+# Reference SQL of the calendar jobs, for DuckDB over the raw tables.
+_NIGHTS = "WITH " + inputs.DEDUPED_NIGHTS_SQL
+
+DEDUPE_CALENDAR_NIGHTS_SQL = _NIGHTS + " SELECT listing_id, date, available, price, scraped_at, copies FROM nights"
+
+LISTING_OCCUPANCY_SQL = (
+    _NIGHTS
+    + """ SELECT listing_id, count(*) AS nights, count(*) FILTER (WHERE NOT available) AS booked_nights,
+       count(*) FILTER (WHERE NOT available) / count(*) AS occupancy
+FROM nights GROUP BY listing_id"""
+)
+
+BOOKED_STAYS_SQL = (
+    _NIGHTS
+    + """, booked AS (
+  SELECT listing_id, date, date - CAST(row_number() OVER (PARTITION BY listing_id ORDER BY date) AS INTEGER) AS grp
+  FROM nights WHERE NOT available
+)
+SELECT listing_id, min(date) AS first_night, max(date) AS last_night,
+       CAST(max(date) - min(date) + 1 AS INTEGER) AS nights
+FROM booked GROUP BY listing_id, grp"""
+)
+
+LONGEST_BOOKED_RUN_SQL = (
+    "WITH stays AS ("
+    + BOOKED_STAYS_SQL
+    + """)
+SELECT listing_id, max(nights) AS longest_nights, arg_min(first_night, (-nights, first_night)) AS first_night,
+       count(*) AS stays
+FROM stays GROUP BY listing_id"""
+)
+
+WEEKEND_PREMIUM_SQL = (
+    _NIGHTS
+    + """, means AS (
+  SELECT listing_id, avg(price) FILTER (WHERE dayofweek(date) IN (5, 6)) AS weekend_mean,
+         avg(price) FILTER (WHERE dayofweek(date) NOT IN (5, 6)) AS weekday_mean
+  FROM nights WHERE price IS NOT NULL GROUP BY listing_id
+)
+SELECT listing_id, weekend_mean, weekday_mean, weekend_mean / weekday_mean - 1 AS premium
+FROM means WHERE weekend_mean IS NOT NULL AND weekday_mean IS NOT NULL"""
+)
+
+MONTHLY_REVENUE_BY_TIER_SQL = (
+    "WITH "
+    + inputs.PRICE_TIERS_SQL
+    + ", "
+    + inputs.DEDUPED_NIGHTS_SQL
+    + """ SELECT CAST(date_trunc('month', n.date) AS DATE) AS month_start, t.price_category,
+       count(*) AS booked_nights, CAST(sum(t.price) AS BIGINT) AS revenue
+FROM nights n JOIN tiered t ON t.id = n.listing_id
+WHERE NOT n.available GROUP BY 1, 2"""
+)
+
+REVENUE_ROLLUP_CITY_MONTH_SQL = (
+    "WITH "
+    + inputs.CURRENT_LISTINGS_SQL
+    + ", "
+    + inputs.DEDUPED_NIGHTS_SQL
+    + """, booked AS (
+  SELECT c.city, CAST(date_trunc('month', n.date) AS DATE) AS month_start, c.price
+  FROM nights n JOIN cur c ON c.id = n.listing_id WHERE NOT n.available
+)
+SELECT 'city_month' AS level, city, month_start, count(*) AS booked_nights, CAST(sum(price) AS BIGINT) AS revenue
+FROM booked GROUP BY city, month_start
+UNION ALL
+SELECT 'city', city, NULL, count(*), CAST(sum(price) AS BIGINT) FROM booked GROUP BY city
+UNION ALL
+SELECT 'total', NULL, NULL, count(*), CAST(sum(price) AS BIGINT) FROM booked"""
+)
+
+ORPHAN_CALENDAR_LISTINGS_SQL = """
+SELECT listing_id, count(*) AS calendar_rows, min(date) AS first_night, max(date) AS last_night
+FROM calendar WHERE listing_id NOT IN (SELECT id FROM listings) GROUP BY listing_id
+"""
+
+CALENDAR_LISTING_PRICE_GAP_SQL = (
+    "WITH "
+    + inputs.CURRENT_LISTINGS_SQL
+    + ", "
+    + inputs.CLEAN_CALENDAR_SQL
+    + """, means AS (SELECT listing_id, avg(price) AS m FROM cal WHERE price IS NOT NULL GROUP BY listing_id)
+SELECT cur.id AS listing_id, cur.price AS listing_price, means.m AS mean_night_price,
+       CASE WHEN cur.price <> 0 THEN means.m / cur.price END AS ratio
+FROM cur JOIN means ON means.listing_id = cur.id"""
+)
+
 
 def dedupe_calendar_nights(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per listing and night from the latest scrape, with copies."""

@@ -54,9 +54,9 @@ SELECT listing_id, date, scraped_at, reason IS NULL AS valid, reason FROM (
 
 LISTING_PRICES_DECIMAL_SQL = """
 SELECT id, last_scraped, price AS price_text,
-  CASE WHEN regexp_matches(trim(replace(trim(regexp_replace(trim(price), '^\$', '')), ',', '')),
-                           '^[0-9]+(\.[0-9]{1,2})?$')
-       THEN TRY_CAST(trim(replace(trim(regexp_replace(trim(price), '^\$', '')), ',', '')) AS DECIMAL(12, 2))
+  CASE WHEN regexp_matches(trim(replace(trim(regexp_replace(trim(price), '^\\$', '')), ',', '')),
+                           '^[0-9]+(\\.[0-9]{1,2})?$')
+       THEN TRY_CAST(trim(replace(trim(regexp_replace(trim(price), '^\\$', '')), ',', '')) AS DECIMAL(12, 2))
   END AS price_amount,
   TRY_CAST(regexp_replace(price, '[^0-9]', '', 'g') AS BIGINT) AS price_digits
 FROM listings

@@ -9,6 +9,80 @@ from staylens.operators import components, ranking, revenue, sentiment, snapshot
 from staylens.plans import inputs
 from staylens.plans.calendar import listing_occupancy
 
+# Reference SQL of the host jobs, for DuckDB over the raw tables.
+_PER_LISTING_SQL = (
+    "WITH "
+    + inputs.CURRENT_LISTINGS_SQL
+    + ", "
+    + inputs.CLEAN_CALENDAR_SQL
+    + """, per AS (
+  SELECT listing_id, count(*) AS nights, count(*) FILTER (WHERE NOT available) AS booked
+  FROM cal WHERE date IS NOT NULL GROUP BY listing_id
+), listing_revenue AS (
+  SELECT cur.*, coalesce(per.booked, 0) AS booked_nights,
+         CASE WHEN coalesce(per.booked, 0) = 0 THEN 0 ELSE per.booked * CAST(cur.price AS BIGINT) END AS revenue
+  FROM cur LEFT JOIN per ON per.listing_id = cur.id
+)"""
+)
+
+HOST_PORTFOLIO_SUMMARY_SQL = (
+    _PER_LISTING_SQL
+    + """ SELECT host_id, count(*) AS listings, bool_or(host_is_superhost) AS superhost,
+       max(host_response_rate) AS response_rate, CAST(sum(booked_nights) AS BIGINT) AS booked_nights,
+       CAST(sum(revenue) AS BIGINT) AS revenue
+FROM listing_revenue GROUP BY host_id"""
+)
+
+HOST_REVENUE_RANKING_SQL = (
+    _PER_LISTING_SQL
+    + """, per_host AS (
+  SELECT city, host_id, CAST(coalesce(sum(revenue), 0) AS BIGINT) AS revenue
+  FROM listing_revenue GROUP BY city, host_id
+)
+SELECT * FROM (
+  SELECT city, host_id, revenue,
+         CAST(row_number() OVER (PARTITION BY city ORDER BY revenue DESC, host_id) AS INTEGER) AS rank
+  FROM per_host) WHERE rank <= 5"""
+)
+
+HOST_NAME_COLLISIONS_SQL = """
+SELECT host_name, count(DISTINCT host_id) AS host_ids, count(DISTINCT id) AS listings
+FROM listings WHERE host_name IS NOT NULL GROUP BY host_name HAVING count(DISTINCT host_id) >= 2
+"""
+
+SUPERHOST_FLAG_AUDIT_SQL = """
+SELECT * FROM (
+  SELECT host_id,
+         count(DISTINCT host_is_superhost) + max(CASE WHEN host_is_superhost IS NULL THEN 1 ELSE 0 END)
+           AS superhost_values,
+         count(DISTINCT host_response_rate) + max(CASE WHEN host_response_rate IS NULL THEN 1 ELSE 0 END)
+           AS rate_values
+  FROM listings GROUP BY host_id)
+WHERE superhost_values > 1 OR rate_values > 1
+"""
+
+
+SUPERHOST_COMPARISON_SQL = (
+    "WITH "
+    + inputs.CURRENT_LISTINGS_SQL
+    + ", "
+    + inputs.DEDUPED_NIGHTS_SQL
+    + ", "
+    + inputs.LABELLED_REVIEWS_SQL
+    + """, occ AS (
+  SELECT listing_id, count(*) FILTER (WHERE NOT available) / count(*) AS occupancy FROM nights GROUP BY 1
+), rating AS (
+  SELECT listing_id,
+         (count(*) FILTER (WHERE sentiment = 'positive') - count(*) FILTER (WHERE sentiment = 'negative'))
+           / nullif(count(*) FILTER (WHERE sentiment <> 'unknown'), 0) AS rating
+  FROM labelled GROUP BY 1
+)
+SELECT cur.host_is_superhost AS superhost, count(*) AS listings, avg(cur.price) AS mean_price,
+       avg(occ.occupancy) AS mean_occupancy, avg(rating.rating) AS mean_rating
+FROM cur LEFT JOIN occ ON occ.listing_id = cur.id LEFT JOIN rating ON rating.listing_id = cur.id
+GROUP BY 1"""
+)
+
 
 def host_portfolio_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per host id: current listings, superhost status, response rate, booked

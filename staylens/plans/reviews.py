@@ -15,6 +15,118 @@ LABEL_REVIEW_SENTIMENT_SQL = (
 )
 
 
+_LABELLED = "WITH " + inputs.LABELLED_REVIEWS_SQL
+
+SENTIMENT_RATING_SQL = (
+    _LABELLED
+    + """ SELECT listing_id, count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment = 'neutral') AS neutral,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative,
+       count(*) FILTER (WHERE sentiment = 'unknown') AS unknown,
+       (count(*) FILTER (WHERE sentiment = 'positive') - count(*) FILTER (WHERE sentiment = 'negative'))
+         / nullif(count(*) FILTER (WHERE sentiment <> 'unknown'), 0) AS rating
+FROM labelled GROUP BY listing_id"""
+)
+
+DEDUPE_REVIEWS_SQL = """
+SELECT id, any_value(listing_id) AS listing_id, any_value(date) AS date, any_value(reviewer_id) AS reviewer_id,
+       any_value(reviewer_name) AS reviewer_name, any_value(comments) AS comments, count(*) AS copies
+FROM reviews GROUP BY id
+"""
+
+NORMALIZE_REVIEW_TEXT_SQL = """
+SELECT id, listing_id,
+       regexp_replace(regexp_replace(nfc_normalize(regexp_replace(comments, '(?i)<br\\s*/?>', ' ', 'g')),
+                                     '[\\t\\n\\x0B\\f\\r \\p{Z}\\x{1C}-\\x{1F}\\x{85}]+', ' ', 'g'),
+                      '^ +| +$', '', 'g') AS comments_clean
+FROM reviews
+"""
+
+REVIEW_VOLUME_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', date) AS DATE) AS month_start, count(DISTINCT id) AS reviews,
+       count(DISTINCT reviewer_id) AS reviewers, count(DISTINCT listing_id) AS listings
+FROM reviews GROUP BY 1
+"""
+
+SENTIMENT_TREND_BY_MONTH_SQL = (
+    _LABELLED
+    + """ SELECT CAST(date_trunc('month', date) AS DATE) AS month_start,
+       count(*) FILTER (WHERE sentiment <> 'unknown') AS labelled,
+       count(*) FILTER (WHERE sentiment = 'positive') / nullif(count(*) FILTER (WHERE sentiment <> 'unknown'), 0)
+         AS positive_share,
+       count(*) FILTER (WHERE sentiment = 'negative') / nullif(count(*) FILTER (WHERE sentiment <> 'unknown'), 0)
+         AS negative_share
+FROM dedup_labelled GROUP BY 1"""
+)
+
+REVIEWER_ACTIVITY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM reviews)
+SELECT reviewer_id, count(*) AS reviews, count(DISTINCT listing_id) AS listings,
+       min(date) AS first_review, max(date) AS last_review
+FROM r GROUP BY reviewer_id
+"""
+
+REPEAT_GUESTS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM reviews)
+SELECT reviewer_id, listing_id, count(*) AS stays, min(date) AS first_review, max(date) AS last_review
+FROM r GROUP BY reviewer_id, listing_id HAVING count(*) >= 2
+"""
+
+REVIEW_SENTIMENT_BY_REVIEWER_SQL = (
+    _LABELLED
+    + """ SELECT reviewer_id, count(*) AS reviews, avg(polarity) AS mean_polarity,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative_reviews
+FROM dedup_labelled GROUP BY reviewer_id"""
+)
+
+LEXICON_LABEL_AGREEMENT_SQL = (
+    _LABELLED
+    + """ SELECT l.label AS human_label, d.sentiment AS lexicon_label, count(*) AS pairs
+FROM review_labels l JOIN dedup_labelled d ON d.id = l.review_id GROUP BY 1, 2"""
+)
+
+RATER_AGREEMENT_SQL = """
+WITH l AS (SELECT DISTINCT review_id, rater_id, label FROM review_labels),
+pairs AS (
+  SELECT a.rater_id, a.label = b.label AS same
+  FROM l a JOIN l b ON a.review_id = b.review_id AND a.rater_id <> b.rater_id
+)
+SELECT rater_id, count(*) AS shared, count(*) FILTER (WHERE same) AS agreed,
+       count(*) FILTER (WHERE same) / count(*) AS agreement
+FROM pairs GROUP BY rater_id
+"""
+
+LISTINGS_WITHOUT_REVIEWS_SQL = (
+    "WITH "
+    + inputs.LATEST_LISTINGS_SQL
+    + """ SELECT id AS listing_id, host_id, name FROM latest
+WHERE id NOT IN (SELECT listing_id FROM reviews)"""
+)
+
+REVIEW_COUNT_RECONCILIATION_SQL = (
+    "WITH "
+    + inputs.LATEST_LISTINGS_SQL
+    + """, found AS (SELECT listing_id, count(DISTINCT id) AS found FROM reviews GROUP BY 1)
+SELECT l.id AS listing_id, l.number_of_reviews AS exported, coalesce(f.found, 0) AS found,
+       l.number_of_reviews - coalesce(f.found, 0) AS difference
+FROM latest l LEFT JOIN found f ON f.listing_id = l.id"""
+)
+
+TOP_REVIEWED_LISTINGS_PER_CITY_SQL = (
+    "WITH "
+    + inputs.LATEST_LISTINGS_SQL
+    + """, found AS (SELECT listing_id, count(DISTINCT id) AS found FROM reviews GROUP BY 1),
+counted AS (
+  SELECT l.city, l.id AS listing_id, coalesce(f.found, 0) AS reviews
+  FROM latest l LEFT JOIN found f ON f.listing_id = l.id
+)
+SELECT * FROM (
+  SELECT city, listing_id, reviews,
+         CAST(row_number() OVER (PARTITION BY city ORDER BY reviews DESC, listing_id) AS INTEGER) AS rank
+  FROM counted) WHERE rank <= 10"""
+)
+
+
 def label_review_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every review row with its lexicon polarity and label."""
     return inputs.labelled_reviews(spark, base_dir).select("listing_id", "id", "polarity", "sentiment")

@@ -19,6 +19,38 @@ from staylens.streaming.sinks import replace_by_key, versioned_sink
 from staylens.streaming.sources import table_stream
 
 
+# Reference SQL of the streams' final results, for DuckDB over the raw tables:
+# once the whole table has passed, each stream equals a batch result.
+STREAM_CALENDAR_INGEST_SQL = "WITH " + inputs.CLEAN_CALENDAR_SQL + " SELECT * FROM cal"
+
+STREAM_LISTING_UPSERT_SQL = (
+    "WITH " + inputs.LATEST_LISTINGS_SQL + " SELECT id, last_scraped, name, host_id, price FROM latest"
+)
+
+STREAM_REVIEW_SENTIMENT_COUNTS_SQL = (
+    "WITH "
+    + inputs.LABELLED_REVIEWS_SQL
+    + """ SELECT listing_id, count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment = 'neutral') AS neutral,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative,
+       count(*) FILTER (WHERE sentiment = 'unknown') AS unknown
+FROM dedup_labelled GROUP BY listing_id"""
+)
+
+STREAM_WEEKLY_REVIEW_COUNTS_SQL = """
+SELECT CAST(date_trunc('week', date) AS DATE) AS week_start, count(DISTINCT id) AS reviews
+FROM reviews GROUP BY 1
+"""
+
+STREAM_MONTHLY_BOOKING_COUNTS_SQL = (
+    "WITH "
+    + inputs.CLEAN_CALENDAR_SQL
+    + """ SELECT CAST(month(date) AS INTEGER) AS month, count(*) AS nights,
+       count(*) FILTER (WHERE NOT available) AS booked_nights
+FROM cal WHERE date IS NOT NULL GROUP BY 1"""
+)
+
+
 def _root(spark: SparkSession, job: str, base_dir: str, target_dir: str | None) -> str:
     return target_dir or shared_dir(spark, "streams", job, source_key(base_dir))
 
