@@ -78,12 +78,16 @@ def ingest_calendar(stream: DataFrame, data_dir: str, checkpoint: str, trigger:
 
 
 def stream_calendar_ingest(
-    spark: SparkSession, base_dir: str, target_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    base_dir: str,
+    target_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ) -> DataFrame:
     """The staged calendar after cleaning every arrived calendar row."""
     root = _root(spark, "calendar_ingest", base_dir, target_dir)
     data = os.path.join(root, "data")
-    stream = table_stream(spark, base_dir, "calendar", max_files_per_trigger=max_files_per_trigger)
+    stream = table_stream(spark, base_dir, "calendar", file_glob, max_files_per_trigger)
     ingest_calendar(stream, data, os.path.join(root, "_checkpoint"))
     return spark.read.parquet(data)
 
@@ -92,19 +96,27 @@ LISTING_COLUMNS = ("id", "last_scraped", "name", "host_id", "price")
 
 
 def stream_listing_upsert(
-    spark: SparkSession, base_dir: str, target_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    base_dir: str,
+    target_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ) -> DataFrame:
     """Staged listings after merging every arrived scrape, latest per id."""
     root = _root(spark, "listing_upsert", base_dir, target_dir)
     table = VersionedTable(spark, os.path.join(root, "table"))
-    stream = table_stream(spark, base_dir, "listings", max_files_per_trigger=max_files_per_trigger)
+    stream = table_stream(spark, base_dir, "listings", file_glob, max_files_per_trigger)
     writer = stream.select(*LISTING_COLUMNS).writeStream.foreachBatch(versioned_sink(table, latest_wins))
     run(writer, os.path.join(root, "_checkpoint"))
     return table.read()
 
 
 def stream_review_sentiment_counts(
-    spark: SparkSession, base_dir: str, target_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    base_dir: str,
+    target_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ) -> DataFrame:
     """Sentiment label counts per listing over the review stream.
 
@@ -114,7 +126,7 @@ def stream_review_sentiment_counts(
     """
     root = _root(spark, "review_sentiment_counts", base_dir, target_dir)
     table = VersionedTable(spark, os.path.join(root, "table"))
-    stream = table_stream(spark, base_dir, "reviews", max_files_per_trigger=max_files_per_trigger)
+    stream = table_stream(spark, base_dir, "reviews", file_glob, max_files_per_trigger)
     labelled = sentiment.label_sentiment(stream.dropDuplicates(["id"]), inputs.polarity_words(spark, base_dir))
     counts = sentiment.label_counts(labelled)
     writer = counts.writeStream.outputMode("update").foreachBatch(
@@ -130,6 +142,7 @@ def stream_weekly_review_counts(
     target_dir: str | None = None,
     lateness: str = "450 days",
     max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ) -> DataFrame:
     """Distinct reviews per Monday-to-Sunday week of review date.
 
@@ -139,7 +152,7 @@ def stream_weekly_review_counts(
     """
     root = _root(spark, "weekly_review_counts", base_dir, target_dir)
     table = VersionedTable(spark, os.path.join(root, "table"))
-    stream = table_stream(spark, base_dir, "reviews", max_files_per_trigger=max_files_per_trigger)
+    stream = table_stream(spark, base_dir, "reviews", file_glob, max_files_per_trigger)
     timed = stream.withColumn("_at", F.col("date").cast("timestamp")).withWatermark("_at", lateness)
     # Windows start on Mondays: 1970-01-05, four days after the epoch.
     weeks = (
@@ -156,13 +169,17 @@ def stream_weekly_review_counts(
 
 
 def stream_monthly_booking_counts(
-    spark: SparkSession, base_dir: str, target_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    base_dir: str,
+    target_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ) -> DataFrame:
     """Running nights and booked nights per month of year over the calendar
     stream; the twelve counters live in the checkpointed state."""
     root = _root(spark, "monthly_booking_counts", base_dir, target_dir)
     table = VersionedTable(spark, os.path.join(root, "table"))
-    stream = table_stream(spark, base_dir, "calendar", max_files_per_trigger=max_files_per_trigger)
+    stream = table_stream(spark, base_dir, "calendar", file_glob, max_files_per_trigger)
     cleaned = cleaning.clean_calendar(stream).where(F.col("date").isNotNull())
     months = cleaned.groupBy(F.month("date").alias("month")).agg(
         F.count(F.lit(1)).alias("nights"), F.count_if(~F.col("available")).alias("booked_nights")
