@@ -31,9 +31,18 @@ def latest_listing_snapshot(listings: DataFrame) -> DataFrame:
     return latest_per_key(listings, "id", "last_scraped")
 
 
-def current_listings(listings: DataFrame) -> DataFrame:
+def current_listings(listings: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The latest scrape of each listing, cleaned; a listing whose latest
-    row has no ``space`` text drops out."""
+    row has no ``space`` text drops out.
+
+    ``columns`` names the columns the caller needs besides ``id``.  They are
+    selected before the snapshot is taken, so the scan reads only them (the
+    snapshot packs its columns into one struct, which Spark cannot prune
+    afterwards).
+    """
+    if columns is not None:
+        needed = ["id", "last_scraped", "space"]
+        listings = listings.select(*needed, *[c for c in columns if c not in needed])
     return clean_listings(latest_listing_snapshot(listings))
 
 

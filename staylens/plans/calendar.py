@@ -168,7 +168,7 @@ def monthly_revenue_by_tier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def revenue_rollup_city_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Booked-night revenue by city and month with city subtotals and a total."""
-    current = inputs.current_listings(spark, base_dir).select(
+    current = inputs.current_listings(spark, base_dir, "city", "price").select(
         F.col("id").alias("listing_id"), "city", "price"
     )
     per = _booked_nights_by_month(spark, base_dir).join(current, "listing_id")
@@ -205,7 +205,7 @@ def calendar_listing_price_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Advertised price against the mean priced night in the calendar."""
     cal = inputs.clean_calendar(spark, base_dir).where(F.col("price").isNotNull())
     means = cal.groupBy("listing_id").agg(F.avg("price").alias("mean_night_price"))
-    current = inputs.current_listings(spark, base_dir).select(
+    current = inputs.current_listings(spark, base_dir, "price").select(
         F.col("id").alias("listing_id"), F.col("price").alias("listing_price")
     )
     return current.join(means, "listing_id").select(

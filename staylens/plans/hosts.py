@@ -87,7 +87,9 @@ GROUP BY 1"""
 def host_portfolio_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per host id: current listings, superhost status, response rate, booked
     nights and revenue."""
-    current = inputs.current_listings(spark, base_dir)
+    current = inputs.current_listings(
+        spark, base_dir, "host_id", "host_is_superhost", "host_response_rate", "price"
+    )
     per_listing = revenue.night_revenue_per_listing(current, inputs.clean_calendar(spark, base_dir))
     joined = current.select(
         F.col("id").alias("listing_id"), "host_id", "host_is_superhost", "host_response_rate"
@@ -103,7 +105,7 @@ def host_portfolio_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def host_revenue_ranking(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """The k hosts with the most booked-night revenue in each city."""
-    current = inputs.current_listings(spark, base_dir)
+    current = inputs.current_listings(spark, base_dir, "host_id", "city", "price")
     per_listing = revenue.night_revenue_per_listing(current, inputs.clean_calendar(spark, base_dir))
     joined = current.select(F.col("id").alias("listing_id"), "host_id", "city").join(
         per_listing, "listing_id"
@@ -143,7 +145,7 @@ def superhost_flag_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def superhost_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Superhosts against other hosts: price, occupancy and review rating."""
-    current = inputs.current_listings(spark, base_dir).select(
+    current = inputs.current_listings(spark, base_dir, "host_is_superhost", "price").select(
         F.col("id").alias("listing_id"), F.col("host_is_superhost").alias("superhost"), "price"
     )
     occupancy = listing_occupancy(spark, base_dir).select("listing_id", "occupancy")
@@ -170,7 +172,7 @@ def duplicate_listing_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     match or their coordinates match to three decimals; clusters are the
     connected components of these links.
     """
-    snap = snapshots.latest_listing_snapshot(inputs.listings(spark, base_dir))
+    snap = inputs.listing_snapshot(spark, base_dir, "host_id", "name", "latitude", "longitude")
     by_name = snap.where(F.col("name").isNotNull()).select(
         F.col("id").alias("node"),
         F.struct(F.lit("name").alias("kind"), "host_id", _trimmed_lower("name").alias("key")).alias("group"),
@@ -204,7 +206,7 @@ def host_name_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
     smallest host id of the merged person and ``person_hosts`` the number of
     host ids merged into it (1 when the host stands alone).
     """
-    snap = snapshots.latest_listing_snapshot(inputs.listings(spark, base_dir))
+    snap = inputs.listing_snapshot(spark, base_dir, "host_id", "host_name", "latitude", "longitude")
     located = snap.where(
         F.col("host_name").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     )

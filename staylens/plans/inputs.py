@@ -28,9 +28,18 @@ def polarity_words(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "polarity_words")
 
 
-def current_listings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest scrape per listing, cleaned."""
-    return snapshots.current_listings(listings(spark, base_dir))
+def current_listings(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Latest scrape per listing, cleaned; with ``columns``, only those
+    (and ``id``) are read."""
+    return snapshots.current_listings(listings(spark, base_dir), columns or None)
+
+
+def listing_snapshot(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Latest raw scrape per listing, reading only ``id`` and ``columns``."""
+    rows = listings(spark, base_dir)
+    if columns:
+        rows = rows.select("id", "last_scraped", *[c for c in columns if c not in ("id", "last_scraped")])
+    return snapshots.latest_listing_snapshot(rows)
 
 
 def clean_calendar(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -260,7 +260,7 @@ def rater_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def listings_without_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current listings that no review refers to."""
-    snap = snapshots.latest_listing_snapshot(inputs.listings(spark, base_dir))
+    snap = inputs.listing_snapshot(spark, base_dir, "host_id", "name")
     reviewed = inputs.reviews(spark, base_dir).select(F.col("listing_id").alias("id")).distinct()
     return snap.join(reviewed, "id", "left_anti").select(F.col("id").alias("listing_id"), "host_id", "name")
 
@@ -275,7 +275,7 @@ def _distinct_reviews_per_listing(spark: SparkSession, base_dir: str) -> DataFra
 
 def review_count_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exported review counts against the distinct reviews present."""
-    snap = snapshots.latest_listing_snapshot(inputs.listings(spark, base_dir)).select(
+    snap = inputs.listing_snapshot(spark, base_dir, "number_of_reviews").select(
         F.col("id").alias("listing_id"), F.col("number_of_reviews").alias("exported")
     )
     found = F.coalesce(F.col("found"), F.lit(0)).cast("bigint")
@@ -289,9 +289,7 @@ def review_count_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame
 
 def top_reviewed_listings_per_city(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The k listings with the most distinct reviews in each city."""
-    snap = snapshots.latest_listing_snapshot(inputs.listings(spark, base_dir)).select(
-        F.col("id").alias("listing_id"), "city"
-    )
+    snap = inputs.listing_snapshot(spark, base_dir, "city").select(F.col("id").alias("listing_id"), "city")
     counts = snap.join(_distinct_reviews_per_listing(spark, base_dir), "listing_id", "left").select(
         "city", "listing_id", F.coalesce(F.col("found"), F.lit(0)).cast("bigint").alias("reviews")
     )
