@@ -77,7 +77,7 @@ def validate_listings(raw: DataFrame) -> DataFrame:
         .when(price == 0, F.lit("zero_price"))
         .when(superhost.isNotNull() & ~superhost.isin("t", "f"), F.lit("bad_superhost"))
         .when(
-            rate.isNotNull() & ~rate_missing & parsing.parse_percent(rate).isNull(),
+            rate.isNotNull() & ~rate_missing & parsing.parse_percent(parsing.strip_chars(rate)).isNull(),
             F.lit("bad_response_rate"),
         )
     )

@@ -34,7 +34,7 @@ SELECT id, last_scraped, reason IS NULL AS valid, reason FROM (
          WHEN TRY_CAST(regexp_replace(price, '[^0-9]', '', 'g') AS INTEGER) = 0 THEN 'zero_price'
          WHEN host_is_superhost IS NOT NULL AND host_is_superhost NOT IN ('t', 'f') THEN 'bad_superhost'
          WHEN host_response_rate IS NOT NULL AND upper(trim(host_response_rate)) <> 'N/A'
-              AND TRY_CAST(trim(replace(host_response_rate, '%', '')) AS DECIMAL(38, 9)) IS NULL
+              AND TRY_CAST(trim(replace(replace(host_response_rate, ',', ''), '%', '')) AS DECIMAL(38, 9)) IS NULL
            THEN 'bad_response_rate'
     END AS reason
   FROM listings)
