@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.operators import components, ranking, revenue, sentiment, snapshots
+from staylens.operators import components, ranking, revenue, sentiment
 from staylens.plans import inputs
 from staylens.plans.calendar import listing_occupancy
 

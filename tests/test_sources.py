@@ -4,7 +4,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from staylens import schemas
 from staylens.operators import audit
@@ -96,4 +95,3 @@ def test_parquet_stage_rerun_replaces(spark, data_dir):
     assert all(r[2] == 0 for r in first)
     staged = spark.read.parquet(os.path.join(target, "reviews")).count()
     assert staged == spark.read.parquet(os.path.join(base, "reviews.parquet")).count()
-    assert F is not None
