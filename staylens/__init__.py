@@ -14,7 +14,7 @@ Layout:
 * ``streaming`` -- Structured Streaming jobs over the same tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.1.1"
 
 import sys as _sys
 

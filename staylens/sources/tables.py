@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens import schemas
+from staylens import __version__, schemas
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -40,7 +40,9 @@ def shared_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
         )
-    path = os.path.join(root, "staylens", *parts)
+    # Keyed by library version: stream state and staged tables written by
+    # one version are never resumed by another whose jobs may differ.
+    path = os.path.join(root, "staylens", __version__, *parts)
     if fresh:
         path = os.path.join(path, uuid.uuid4().hex)
     return path
