@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.operators.cleaning import clean_calendar, clean_listings
@@ -46,6 +46,27 @@ def current_listings(listings: DataFrame, columns: Sequence[str] | None = None)
     return clean_listings(latest_listing_snapshot(listings))
 
 
+def value_changes(
+    df: DataFrame, key: str, order: str, value: Column, old: str = "old", new: str = "new"
+) -> DataFrame:
+    """Changes of ``value`` between consecutive ``order`` values of each key.
+
+    Rows sharing (key, order) must be identical; they collapse to one.  One
+    output row per consecutive pair whose values differ, NULL counting as a
+    value: ``key``, ``order`` (the later one), ``old`` and ``new``.  The
+    window is per key over its distinct ``order`` values (a listing's
+    scrapes), never over a whole table.
+    """
+    points = df.select(key, order, value.alias("_value")).dropDuplicates([key, order])
+    w = Window.partitionBy(key).orderBy(order)
+    return (
+        points.withColumn(old, F.lag("_value").over(w))
+        .withColumn("_n", F.row_number().over(w))
+        .where((F.col("_n") > 1) & ~F.col(old).eqNullSafe(F.col("_value")))
+        .select(key, order, old, F.col("_value").alias(new))
+    )
+
+
 def dedupe_rows(df: DataFrame, key: Sequence[str], copies: str = "copies") -> DataFrame:
     """One row per ``key`` for tables whose rows sharing a key are identical.
 

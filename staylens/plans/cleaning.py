@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions import parsing
 from staylens.operators import cleaning
 from staylens.plans import inputs
+from staylens.sources.parquet import write_parquet
+from staylens.sources.tables import shared_dir, source_key
 
 # Reference SQL of the cleaning jobs, for DuckDB over the raw tables.
 CLEAN_LISTINGS_SQL = (
@@ -73,17 +77,52 @@ def clean_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     return inputs.clean_calendar(spark, base_dir)
 
 
-def validate_listings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each raw listings row marked valid or with the first rule it fails."""
+def split_valid(checked: DataFrame, clean, staged_path: str, quarantine_path: str) -> None:
+    """Write accepted rows, cleaned by ``clean``, to ``staged_path`` and the
+    rejected raw rows with their ``reason`` to ``quarantine_path``, both as
+    Snappy Parquet replacing earlier content."""
+    raw_columns = [c for c in checked.columns if c not in ("valid", "reason")]
+    write_parquet(clean(checked.where(F.col("valid")).select(*raw_columns)), staged_path)
+    write_parquet(checked.where(~F.col("valid")).select(*raw_columns, "reason"), quarantine_path)
+
+
+def validate_listings(
+    spark: SparkSession, base_dir: str, target_dir: str | None = None, store: bool = True
+) -> DataFrame:
+    """Each raw listings row marked valid or with the first rule it fails.
+
+    With ``store`` the accepted rows are cleaned into the staged listings and
+    the rejected raw rows, with their reason, go to a quarantine folder.
+    """
     checked = cleaning.validate_listings(inputs.listings(spark, base_dir))
+    if store:
+        target = target_dir or shared_dir(spark, "validated", source_key(base_dir))
+        split_valid(
+            checked,
+            cleaning.clean_listings,
+            os.path.join(target, "listings"),
+            os.path.join(target, "listings_quarantine"),
+        )
     return checked.select("id", "last_scraped", "valid", "reason")
 
 
-def validate_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each raw calendar row marked valid or with the first rule it fails."""
-    checked = cleaning.validate_calendar(
-        inputs.calendar(spark, base_dir), inputs.listings(spark, base_dir)
-    )
+def validate_calendar(
+    spark: SparkSession, base_dir: str, target_dir: str | None = None, store: bool = True
+) -> DataFrame:
+    """Each raw calendar row marked valid or with the first rule it fails.
+
+    With ``store`` the accepted rows are cleaned into the staged calendar and
+    the rejected raw rows, with their reason, go to a quarantine folder.
+    """
+    checked = cleaning.validate_calendar(inputs.calendar(spark, base_dir), inputs.listings(spark, base_dir))
+    if store:
+        target = target_dir or shared_dir(spark, "validated", source_key(base_dir))
+        split_valid(
+            checked,
+            cleaning.clean_calendar,
+            os.path.join(target, "calendar"),
+            os.path.join(target, "calendar_quarantine"),
+        )
     return checked.select("listing_id", "date", "scraped_at", "valid", "reason")
 
 

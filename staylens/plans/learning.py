@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from staylens.operators import model, snapshots
 from staylens.plans import inputs
-from staylens.plans.staging import source_key
-from staylens.sources.tables import shared_dir
+from staylens.sources.tables import shared_dir, source_key
 
 HOLD_OUT_EVERY = 5
 

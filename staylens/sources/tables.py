@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -25,6 +26,12 @@ def declared_schema(name: str):
     return schemas.RAW[name]
 
 
+def source_key(base_dir: str) -> str:
+    """A short stable name for an input folder, keeping the staged copies and
+    stream state of different inputs apart."""
+    return hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+
+
 def shared_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     """A folder inside the cluster's shared checkpoint directory.
 

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from staylens.operators import cleaning, sentiment
 from staylens.plans import inputs
-from staylens.plans.staging import latest_wins, source_key
-from staylens.sources.tables import shared_dir
+from staylens.plans.staging import latest_wins
+from staylens.sources.tables import shared_dir, source_key
 from staylens.sources.versioned import VersionedTable
 from staylens.streaming.sinks import replace_by_key, versioned_sink
 from staylens.streaming.sources import table_stream

@@ -95,3 +95,21 @@ def test_parquet_stage_rerun_replaces(spark, data_dir):
     assert all(r[2] == 0 for r in first)
     staged = spark.read.parquet(os.path.join(target, "reviews")).count()
     assert staged == spark.read.parquet(os.path.join(base, "reviews.parquet")).count()
+
+
+def test_validation_splits_staged_and_quarantine(spark, data_dir):
+    from staylens.plans import cleaning as jobs
+
+    base = os.path.join(data_dir, "odd")
+    target = fresh()
+    report = jobs.validate_calendar(spark, base, target_dir=target)
+    valid = report.where("valid").count()
+    invalid = report.where("NOT valid").count()
+    staged = spark.read.parquet(os.path.join(target, "calendar"))
+    quarantine = spark.read.parquet(os.path.join(target, "calendar_quarantine"))
+    assert staged.count() == valid and quarantine.count() == invalid
+    assert dict(staged.dtypes)["available"] == "boolean"
+    assert quarantine.where("reason IS NULL").count() == 0
+    report = jobs.validate_listings(spark, base, target_dir=target)
+    assert spark.read.parquet(os.path.join(target, "listings")).count() == report.where("valid").count()
+    assert spark.read.parquet(os.path.join(target, "listings_quarantine")).count() == report.where("NOT valid").count()
