@@ -47,11 +47,16 @@ def clean_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def labelled_reviews(spark: SparkSession, base_dir: str, deduplicated: bool = False) -> DataFrame:
-    """Reviews with lexicon polarity and sentiment label."""
-    rows = reviews(spark, base_dir)
+    """Reviews with lexicon polarity and sentiment label.
+
+    With ``deduplicated`` there is one row per review id, without the text:
+    copies of a review are identical, so their labels are too, and scoring
+    before deduplicating keeps the review text out of the shuffle.
+    """
+    labelled = sentiment.label_sentiment(reviews(spark, base_dir), polarity_words(spark, base_dir))
     if deduplicated:
-        rows = snapshots.dedupe_reviews(rows)
-    return sentiment.label_sentiment(rows, polarity_words(spark, base_dir))
+        labelled = snapshots.dedupe_rows(labelled.drop("comments"), ["id"])
+    return labelled
 
 
 # DuckDB fragments shared by the reference SQL of the jobs.  They restate the

@@ -225,10 +225,12 @@ def lexicon_label_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     labels = inputs.review_labels(spark, base_dir)
     labelled_ids = labels.select(F.col("review_id").alias("id")).distinct()
-    rows = snapshots.dedupe_reviews(inputs.reviews(spark, base_dir).join(labelled_ids, "id", "left_semi"))
+    rows = inputs.reviews(spark, base_dir).join(labelled_ids, "id", "left_semi")
     scored = sentiment.label_sentiment(rows, inputs.polarity_words(spark, base_dir)).select(
         F.col("id").alias("review_id"), F.col("sentiment").alias("lexicon_label")
     )
+    # Copies of a review carry the same label; keep one per id.
+    scored = snapshots.dedupe_rows(scored, ["review_id"]).drop("copies")
     return (
         labels.join(scored, "review_id")
         .groupBy(F.col("label").alias("human_label"), "lexicon_label")
