@@ -49,8 +49,11 @@ def review_sentiment_model(spark: SparkSession, base_dir: str, save_to: str | No
     can be scored with :func:`score_reviews` without retraining.
     """
     fitted = fit_review_sentiment(spark, base_dir, save_to)
-    reviews = snapshots.dedupe_reviews(inputs.reviews(spark, base_dir)).select("id", "listing_id", "comments")
-    return model.predict(fitted, reviews).select("id", "listing_id", "predicted", "confidence")
+    reviews = inputs.reviews(spark, base_dir).select("id", "listing_id", "comments")
+    predictions = model.predict(fitted, reviews).select("id", "listing_id", "predicted", "confidence")
+    # Copies of a review get the same prediction; keep one per id.  Scoring
+    # before deduplicating keeps the review text out of the shuffle.
+    return snapshots.dedupe_rows(predictions, ["id"]).drop("copies")
 
 
 def score_reviews(spark: SparkSession, reviews: DataFrame, saved_model: str) -> DataFrame:

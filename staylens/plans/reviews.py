@@ -179,10 +179,17 @@ def sentiment_trend_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _review_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per review id with its reviewer, listing and date; the text
+    is left out before deduplicating so it never enters the shuffle."""
+    keys = inputs.reviews(spark, base_dir).select("id", "reviewer_id", "listing_id", "date")
+    return snapshots.dedupe_rows(keys, ["id"])
+
+
 def reviewer_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reviews written, listings reviewed and active period per reviewer."""
     return (
-        snapshots.dedupe_reviews(inputs.reviews(spark, base_dir))
+        _review_keys(spark, base_dir)
         .groupBy("reviewer_id")
         .agg(
             F.count(F.lit(1)).alias("reviews"),
@@ -196,7 +203,7 @@ def reviewer_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeat_guests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Guests who reviewed the same listing more than once."""
     return (
-        snapshots.dedupe_reviews(inputs.reviews(spark, base_dir))
+        _review_keys(spark, base_dir)
         .groupBy("reviewer_id", "listing_id")
         .agg(
             F.count(F.lit(1)).alias("stays"),
