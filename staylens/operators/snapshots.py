@@ -89,34 +89,25 @@ def dedupe_calendar_nights(calendar: DataFrame, cleaned: bool = False) -> DataFr
     """One cleaned calendar row per listing and night, from the latest scrape.
 
     Among rows sharing the latest ``scraped_at`` a night is available if any
-    of them says so, and its price is the largest one; booked nights carry
-    no price.  That is the maximum of (scraped_at, available, price) in this
-    order, which is packed into one ``decimal(38,0)`` order key: scrape time
-    in microseconds, then one digit for availability, then price + 1 in ten
-    digits (0 for NULL).  A fixed-width maximum keeps the aggregation hash
-    based with a partial step on each mapper, so the calendar is not sorted.
-    ``copies`` counts the dated input rows of the night.  Keys are (listing,
-    night): a listing exported many times is spread over its nights.
+    of them says so, and its price is the largest one.  Booked nights carry
+    no price, so the maximum of the struct (scraped_at, available, price)
+    picks exactly that row.  ``copies`` counts the dated input rows of the
+    night.  Keys are (listing, night): a listing exported many times is
+    spread over its nights, and the partial aggregation collapses repeats
+    before the shuffle.
     """
     cal = calendar if cleaned else clean_calendar(calendar)
-    order_key = (
-        F.unix_micros("scraped_at").cast("decimal(38,0)") * F.lit(10**11).cast("decimal(38,0)")
-        + F.when(F.col("available"), F.lit(10**10)).otherwise(F.lit(0)).cast("decimal(38,0)")
-        + F.coalesce(F.col("price").cast("bigint") + 1, F.lit(0)).cast("decimal(38,0)")
-    ).cast("decimal(38,0)")
-    latest = (
+    latest = F.max(F.struct("scraped_at", "available", "price"))
+    return (
         cal.where(F.col("date").isNotNull())
         .groupBy("listing_id", "date")
-        .agg(F.max(order_key).alias("_k"), F.count(F.lit(1)).alias("copies"))
-    )
-    micros = F.floor(F.col("_k") / F.lit(10**11)).cast("bigint")
-    rest = (F.col("_k") - micros.cast("decimal(38,0)") * F.lit(10**11)).cast("bigint")
-    price = (rest % F.lit(10**10)) - 1
-    return latest.select(
-        "listing_id",
-        "date",
-        (rest >= F.lit(10**10)).alias("available"),
-        F.when(price >= 0, price.cast("int")).alias("price"),
-        F.timestamp_micros(micros).alias("scraped_at"),
-        "copies",
+        .agg(latest.alias("_l"), F.count(F.lit(1)).alias("copies"))
+        .select(
+            "listing_id",
+            "date",
+            F.col("_l.available").alias("available"),
+            F.col("_l.price").alias("price"),
+            F.col("_l.scraped_at").alias("scraped_at"),
+            "copies",
+        )
     )
