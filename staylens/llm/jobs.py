@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import decontaminate, quality_votes, repeated_passages, web_archive
+from staylens.llm import decontaminate, packing, quality_votes, repeated_passages, token_files, web_archive
+from staylens.llm.token_ids import tokenizer_path
 from staylens.sources.tables import read_table, shared_dir
 
 
@@ -61,3 +62,16 @@ def repeated_passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document without the passages of 50 or more words that an earlier document has."""
     cleaned = repeated_passages.remove_repeated_passages(read_table(spark, base_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_file_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all documents as compressed token files and list them as read back."""
+    path = shared_dir(spark, "token-files", fresh=True)
+    token_files.write_token_files(read_table(spark, base_dir, "documents"), path, tokenizer_path())
+    documents = token_files.read_token_files(spark, path)
+    return documents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The place of every document piece in training sequences of 4,096 tokens."""
+    return packing.pack(packing.token_pieces(read_table(spark, base_dir, "documents"), tokenizer_path()))
