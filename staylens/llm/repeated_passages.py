@@ -35,60 +35,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.frames import keyed_text, map_texts, stored
-
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-_MIX2 = np.uint64(0xC2B2AE3D27D4EB4F)
-
-
-def word_hashes(words: list[bytes], known: dict[bytes, int]) -> np.ndarray:
-    """A 64-bit hash per word, equal in all tasks; ``known`` is the task's memory."""
-    from xxhash import xxh3_64_intdigest
-
-    if len(known) > 500_000:
-        known.clear()
-    for w in set(words).difference(known):
-        known[w] = xxh3_64_intdigest(w)
-    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-
-
-def run_hashes(words: np.ndarray, size: int, mix: np.uint64) -> np.ndarray:
-    """A hash of the ``size`` words from each position on, by doubling."""
-    total, have = words * mix, 1
-    result, done = None, 0
-    left = size
-    while left:
-        if left & 1:
-            if result is None:
-                result = total
-            else:
-                n = len(words) - done - have + 1
-                result = _pair(result[:n], total[done : done + n], mix)
-            done += have
-        left >>= 1
-        if left:
-            n = len(words) - 2 * have + 1
-            total = _pair(total[: max(n, 0)], total[have : have + max(n, 0)], mix)
-            have *= 2
-    return result
-
-
-def _pair(a: np.ndarray, b: np.ndarray, mix: np.uint64) -> np.ndarray:
-    mixed = (a ^ (a >> np.uint64(31))) * mix + b
-    return (mixed ^ (mixed >> np.uint64(29))) * mix
+from staylens.llm.hashes import MIX, MIX2, paired, run_hashes, word_hashes
 
 
 def runs(words: np.ndarray, window: int, seed: int) -> tuple[np.ndarray, ...]:
     """The runs of neighbouring windows with one anchor: the anchor's hash, a
     hash of all words of the run, its first window and number of windows."""
-    seeds = run_hashes(words, seed, _MIX)
+    seeds = run_hashes(words, seed, MIX)
     view = np.lib.stride_tricks.sliding_window_view(seeds, window - seed + 1)
     # Leftmost smallest seed of each window, a block of windows at a time.
     at = np.concatenate([view[i : i + 65536].argmin(1) for i in range(0, len(view), 65536)]) + np.arange(len(view))
     start = np.flatnonzero(np.diff(at, prepend=-1))
     count = np.diff(start, append=len(at))
     # A run is shorter than two windows, so its first and last cover it.
-    whole = run_hashes(words, window, _MIX2)
-    content = _pair(whole[start], whole[start + count - 1] + count.astype(np.uint64), _MIX2)
+    whole = run_hashes(words, window, MIX2)
+    content = paired(whole[start], whole[start + count - 1] + count.astype(np.uint64), MIX2)
     return seeds[at[start]].view(np.int64), content.view(np.int64), start.astype(np.int32), count.astype(np.int32)
 
 
@@ -139,7 +100,7 @@ def repeated_windows(
             own = np.isin(run, wanted.values.to_numpy())
             at = np.concatenate([np.arange(s, s + c, dtype=np.int32) for s, c in zip(start[own], count[own])])
             columns[0].append(np.repeat(anchor[own], count[own]))
-            columns[1].append(run_hashes(words, window, _MIX2)[at].view(np.int64))
+            columns[1].append(run_hashes(words, window, MIX2)[at].view(np.int64))
             columns[2].append(at)
             owners.append(np.full(len(at), i))
         return table(batch, owners, columns, ["anchor", "hash", "start"])
