@@ -1,16 +1,15 @@
-"""Connected components of entities linked through shared groups.
-
-Links are given as memberships ``(node, group)``: all nodes of one group are
-linked.  A group is never expanded into pairs; instead labels propagate
-through it.  Each round a group takes the smallest label of its members and
-each node the smallest label of its groups, until no label changes.  The
-result labels every node with the smallest node id of its component.
-
-Both steps are aggregations with a map-side partial step, so a group holding
-a third of all nodes is reduced on each mapper before its shuffle.  Rounds
-grow with the number of group hops across a component, not with its size.
-Labels are checkpointed each round so the lineage stays short and a lost
-executor recomputes one round, not the whole loop.
+"""Connected components.
+
+Links are pairs of nodes, or memberships ``(node, group)`` where all nodes of
+one group are linked; a group is never expanded into pairs.
+
+Components are found by alternating star contraction: every node first hangs
+its larger neighbours, then its smaller ones, onto the smallest node it sees.
+The number of rounds grows with the logarithm of a component's size, so long
+chains settle quickly, and the loop ends when nothing changes.  The minima are
+aggregations with a map-side partial step, so a group or a node that holds a
+third of all links is reduced before its shuffle.  Each round is checkpointed,
+which keeps the lineage short.
 """
 
 from __future__ import annotations
@@ -19,40 +18,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(
-    memberships: DataFrame, node: str = "node", group: str = "group", max_rounds: int = 200
-) -> DataFrame:
-    """``node, component, component_size`` for every node of ``memberships``.
-
-    Only groups with at least two members can link anything, so singleton
-    groups are dropped first; a node in no shared group is its own
-    component of size 1.
-    """
-    edges = memberships.select(F.col(node).alias("node"), F.col(group).alias("group")).distinct()
-    sizes = edges.groupBy("group").agg(F.count(F.lit(1)).alias("_members"))
-    shared = edges.join(sizes.where(F.col("_members") > 1), "group", "left_semi").checkpoint()
-    labels = shared.groupBy("node").agg(F.min("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        group_label = shared.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
-        proposed = shared.join(group_label, "group").groupBy("node").agg(F.min("glabel").alias("new"))
-        updated = (
-            labels.join(proposed, "node", "left")
-            .select(
-                "node",
-                F.least(F.col("label"), F.coalesce(F.col("new"), F.col("label"))).alias("new_label"),
-                F.col("label").alias("old_label"),
+def _hang(edges: DataFrame) -> DataFrame:
+    """For directed edges ``(u, v)`` the same edges with ``low``, the smallest of u and its v."""
+    low = edges.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+    return edges.join(low, "u")
+
+
+def link_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``links (a, b)`` that is linked
+    to another one; the component is its smallest node."""
+    pairs = links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    edges, before = pairs.distinct().checkpoint(), None
+    while True:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = _hang(both).where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+        hung = _hang(large)
+        small = hung.where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        edges = small.unionByName(hung.select("u", F.col("low").alias("v"))).distinct().checkpoint()
+        # The edges are settled when they are a set of stars: no node hangs twice or holds others.
+        state = edges.agg(F.count("u"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+                edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
             )
-            .checkpoint()
-        )
-        changed = updated.where(F.col("new_label") < F.col("old_label")).limit(1).count()
-        labels = updated.select("node", F.col("new_label").alias("label"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    all_nodes = edges.select("node").distinct()
-    labelled = all_nodes.join(labels, "node", "left").select(
-        "node", F.coalesce("label", "node").alias("component")
+        before = state
+
+
+def connected_components(memberships: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
+    """``node, component, component_size`` for every node of ``memberships``;
+    a node that shares no group is its own component of size 1."""
+    members = memberships.select(F.col(node).alias("node"), F.col(group).alias("group")).distinct().checkpoint()
+    first = members.groupBy("group").agg(F.min("node").alias("b"))
+    found = link_components(members.join(first, "group").select(F.col("node").alias("a"), "b"))
+    labelled = (
+        members.select("node").distinct().join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
     )
     size = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labelled.join(size, "component").select("node", "component", "component_size")
