@@ -5,10 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import decontaminate, packing, quality_votes, repeated_passages, token_files, web_archive
+from staylens.llm import (
+    attention_lm,
+    decontaminate,
+    jaccard_join,
+    packing,
+    quality_votes,
+    repeated_passages,
+    surrogates,
+    token_files,
+    web_archive,
+)
 from staylens.llm.token_ids import tokenizer_path
 from staylens.sources.tables import read_table, shared_dir
 
+#: Key of the surrogates where the session sets no ``spark.staylens.surrogateKey``.
+SURROGATE_KEY = "staylens"
+
 
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of each document repeats ten-word passages of the benchmark, and from which items."""
@@ -75,3 +88,30 @@ def token_file_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """The place of every document piece in training sequences of 4,096 tokens."""
     return packing.pack(packing.token_pieces(read_table(spark, base_dir, "documents"), tokenizer_path()))
+
+
+def near_copy_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classes of documents linked by a similarity of 0.9 of their three-word shingles."""
+    return jaccard_join.near_classes(read_table(spark, base_dir, "documents"), percent=90, size=3)
+
+
+def surrogate_key(spark: SparkSession) -> bytes:
+    return spark.conf.get("spark.staylens.surrogateKey", SURROGATE_KEY).encode()
+
+
+def documents_with_surrogates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents with personal data and secrets replaced, after checking
+    that no two entities of the corpus would become one."""
+    documents, key = read_table(spark, base_dir, "documents"), surrogate_key(spark)
+    clash = surrogates.surrogate_clashes(surrogates.entity_surrogates(documents, key)).first()
+    if clash:
+        raise ValueError(f"two entities of type {clash['kind']} share a surrogate")
+    return surrogates.replace_entities(documents, key)
+
+
+def attention_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How probable each document is under the attention model and under a
+    plain word model, both learned from six sevenths of the documents."""
+    held_out = lambda: F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = attention_lm.scores(read_table(spark, base_dir, "documents"), held_out(), tokenizer_path())
+    return scored.withColumn("held_out", held_out())

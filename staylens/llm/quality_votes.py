@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from staylens.llm.frames import keyed_text, map_texts
 
@@ -63,35 +64,38 @@ def text_signals(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     windows that occur again in the text, lines, capitals and exclamation marks."""
 
     def measure(batch, texts):
-        rows, hashes = [], []
-        for value in texts:
-            value = value or b""
-            words = value.split()
-            hashes.append(np.fromiter(map(hash, words), np.int64, len(words)))
-            lines = [x for x in value.split(b"\n") if x.strip()]
-            joined = b"".join(words)
-            rows.append(
-                (
-                    len(words),
-                    len(joined.decode()),
-                    len(value) - len(value.translate(None, _SYMBOLS)),
-                    len(lines) - len(set(lines)),
-                    0,
-                    len(lines),
-                    len(joined) - len(joined.translate(None, _UPPER)),
-                    value.count(b"!"),
-                )
-            )
-        table = np.array(rows, np.int64)
-        table[:, 4] = _repeated(hashes)
-        columns = [pa.array(c) for c in table.T]
-        return pa.RecordBatch.from_arrays([batch.column(key), *columns], [key, *SIGNALS])
+        return pa.RecordBatch.from_arrays([batch.column(key), *_measured(texts)], [key, *SIGNALS])
 
     kind = docs.schema[key].dataType.simpleString()
     schema = f"`{key}` {kind}, " + ", ".join(f"{k} {v}" for k, v in SIGNALS.items())
     return map_texts(keyed_text(docs, key, text), schema, measure)
 
 
+def _measured(texts: list[bytes | None]) -> list[pa.Array]:
+    rows, hashes = [], []
+    for value in texts:
+        value = value or b""
+        words = value.split()
+        hashes.append(np.fromiter(map(hash, words), np.int64, len(words)))
+        lines = [x for x in value.split(b"\n") if x.strip()]
+        joined = b"".join(words)
+        rows.append(
+            (
+                len(words),
+                len(joined.decode()),
+                len(value) - len(value.translate(None, _SYMBOLS)),
+                len(lines) - len(set(lines)),
+                0,
+                len(lines),
+                len(joined) - len(joined.translate(None, _UPPER)),
+                value.count(b"!"),
+            )
+        )
+    table = np.array(rows, np.int64)
+    table[:, 4] = _repeated(hashes)
+    return [pa.array(c) for c in table.T]
+
+
 def _repeated(texts: list[np.ndarray], size: int = 5) -> np.ndarray:
     """For each text, the words inside a window of ``size`` words that occurs
     at least twice in it."""
@@ -158,9 +162,29 @@ def estimate(counts: dict[str, int], prior: float = 0.85, rounds: int = 200) ->
     return dict(zip(patterns, posterior[:, 0].tolist()))
 
 
+def _posteriors(voted: DataFrame) -> DataFrame:
+    """``votes, p_good``: a row per vote pattern, at most ``3 ** rules``."""
+    counts = {r["votes"]: r["count"] for r in voted.groupBy("votes").count().collect()}
+    return voted.sparkSession.createDataFrame(list(estimate(counts).items()), "votes string, p_good double")
+
+
 def quality(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, the signals, ``votes`` and ``p_good`` of every document row."""
     voted = votes(text_signals(docs, key, text))
-    counts = {r["votes"]: r["count"] for r in voted.groupBy("votes").count().collect()}
-    posterior = docs.sparkSession.createDataFrame(list(estimate(counts).items()), "votes string, p_good double")
-    return voted.join(F.broadcast(posterior), "votes", "left").select(key, *SIGNALS, "votes", "p_good")
+    return voted.join(F.broadcast(_posteriors(voted)), "votes", "left").select(key, *SIGNALS, "votes", "p_good")
+
+
+def keep_good(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is probably good, with their columns."""
+    posteriors = _posteriors(votes(text_signals(docs, key, text)))
+    good = [r["votes"] for r in posteriors.where(F.col("p_good") >= KEEP_FROM).collect()]
+    columns = docs.columns
+    names = {s: next(n for n in (s + "_" * i for i in range(99)) if n not in columns) for s in SIGNALS}
+
+    def measure(batch, texts):
+        return pa.RecordBatch.from_arrays([*batch.columns, *_measured(texts)], [*columns, *names.values()])
+
+    schema = StructType([*docs.schema.fields, *[StructField(n, LongType()) for n in names.values()]])
+    measured = map_texts(docs, schema, measure, text)
+    signals = measured.select(F.struct("*").alias("row"), *[F.col(n).alias(s) for s, n in names.items()])
+    return votes(signals).where(F.col("votes").isin(good)).select(*[F.col("row")[c].alias(c) for c in columns])

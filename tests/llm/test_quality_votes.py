@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from staylens.llm.quality_votes import estimate, quality, text_signals
+from staylens.llm.quality_votes import KEEP_FROM, estimate, keep_good, quality, text_signals
 
 TEXTS = [
     None,
@@ -44,3 +44,14 @@ def test_any_clear_damage_counts_though_other_rules_approve():
     found = estimate({"ggggggg": 9000, "ggbgggg": 600, "ggggbbb": 300, "-gggggg": 100})
     assert found["ggggggg"] > 0.9 and found["-gggggg"] > 0.9
     assert found["ggbgggg"] < 0.5 and found["ggggbbb"] < 0.01
+
+
+def test_good_rows_keep_their_columns(spark):
+    texts = TEXTS + [" ".join(f"word{chr(97 + (i * j) % 26)}{chr(97 + j % 25)}" for j in range(60)) for i in range(30)]
+    texts += ["word### " * 60] * 3
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id int, text string, n_words string")
+    kept = keep_good(docs)
+    assert kept.schema == docs.schema
+    good = {r["doc_id"] for r in quality(docs).where(f"p_good >= {KEEP_FROM}").collect()}
+    assert {r["doc_id"] for r in kept.collect()} == good
+    assert 20 in good and len(texts) - 1 not in good
