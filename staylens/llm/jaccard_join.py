@@ -65,26 +65,40 @@ def prefix_keys(rare: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndar
 
 
 def _frequent(rows: DataFrame, size: int) -> np.ndarray:
-    """Shingles with a share of 1 / ``FREQUENT`` of all, and 16 texts, at least.
-    The tasks drop those that are in fewer than four texts of a chunk."""
+    """Shingles with a share of 1 / ``FREQUENT`` of all, and 16 places, at least.
+    The tasks drop those that are in fewer than four places of a chunk."""
     known: dict[bytes, int] = {}
 
     def count(batch, texts):
-        own = [shingles(t, size, known) for t in set(texts)]
-        values, counts = np.unique(np.concatenate(own), return_counts=True)
+        split = [word_hashes(t.lower().split(), known) for t in set(texts) if t]
+        values = [run_hashes(w, size, MIX) for w in split if len(w) >= size]
+        if not values:
+            return None
+        values, counts = np.unique(np.concatenate(values), return_counts=True)
         total = int(counts.sum())
         often = counts >= 4
         columns = [np.append(values[often].view(np.int64), 0), np.append(counts[often], 0), np.append(np.zeros(often.sum(), np.int64), total)]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "texts", "total"])
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "places", "total"])
 
-    counted = stored(map_texts(rows, "shingle bigint, texts bigint, total bigint", count))
+    counted = stored(map_texts(rows, "shingle bigint, places bigint, total bigint", count))
     total = counted.agg(F.sum("total")).first()[0] or 0
-    often = counted.groupBy("shingle").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= max(16, total // FREQUENT))
+    often = counted.groupBy("shingle").agg(F.sum("places").alias("places")).where(F.col("places") >= max(16, total // FREQUENT))
     return np.sort(np.array([r[0] for r in often.select("shingle").collect()], np.int64).view(np.uint64))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` that are linked by their full sets."""
+def _verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` that are linked by their full sets, which are made
+    for the texts of the pairs only."""
+    pairs = stored(pairs)
+    known: dict[bytes, int] = {}
+
+    def full(batch, texts):
+        own = [shingles(t, size, known).tobytes() for t in texts]
+        return pa.RecordBatch.from_arrays([batch.column("id"), pa.array(own, pa.binary())], ["id", "shingles"])
+
+    wanted = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
+    kind = rows.schema["id"].dataType.simpleString()
+    sets = stored(map_texts(rows.join(wanted, "id", "left_semi"), f"id {kind}, shingles binary", full))
     first, second = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
 
     def check(batches):
@@ -133,29 +147,21 @@ def near_classes(
     schema = f"id {kind}, n bigint, mark1 bigint, mark2 bigint, keys array<bigint>, bins binary"
     sketched = stored(map_texts(rows, schema, sketch))
     alike = ["n", "mark1", "mark2"]
-    one = sketched.where("n > 0").groupBy(*alike).agg(F.min(F.struct("id", "bins", "keys")).alias("one"))
-    distinct = stored(one.select(*alike, "one.*"))
+    distinct = stored(sketched.where("n > 0").groupBy(*alike).agg(F.min("id").alias("id")))
 
-    # Keys of one text alone link nothing.
-    index = distinct.select("id", F.explode("keys").alias("key"))
+    # Keys of one text alone link nothing.  Both sides of the join read one shuffle.
+    index = sketched.join(distinct.select("id"), "id", "left_semi").select("id", F.explode("keys").alias("key")).repartition("key")
     shared = index.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     members = stored(index.join(shared.select("key", "low"), "key"))
-    vectors = stored(members.select("id").distinct().join(distinct.select("id", "n", "bins"), "id"))
-
-    def full(batch, texts):
-        own = [shingles(t, size, known).tobytes() for t in texts]
-        return pa.RecordBatch.from_arrays([batch.column("id"), pa.array(own, pa.binary())], ["id", "shingles"])
-
-    wanted = rows.join(vectors.select("id"), "id", "left_semi")
-    sets = stored(map_texts(wanted, f"id {kind}, shingles binary", full).dropDuplicates(["id"]))
+    vectors = stored(sketched.join(members.select("id").distinct(), "id", "left_semi").select("id", "n", "bins"))
 
     stars = members.where("id != low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
-    links = _verified(_within_bound(stars, vectors, percent), sets, percent)
+    links = _verified(_within_bound(stars, vectors, percent), rows, size, percent)
     labels = link_components(links)
     placed = members.join(labels.select(F.col("node").alias("id"), "component"), "id", "left")
     placed = stored(placed.select("key", "id", F.coalesce("component", "id").alias("class")))
     rest = _pairs_between_classes(placed, vectors, percent)
-    links = links.unionByName(_verified(rest, sets, percent))
+    links = links.unionByName(_verified(rest, rows, size, percent))
 
     labels = link_components(links)
     classes = distinct.join(labels.select(F.col("node").alias("id"), "component"), "id", "left")
