@@ -33,12 +33,12 @@ from pyspark.sql import functions as F
 
 from staylens.llm.frames import keyed_text, map_texts, stored
 from staylens.llm.hashes import word_hashes
-from staylens.llm.token_ids import END_ID, Encoder
+from staylens.llm.token_ids import END_ID, worker_encoder
 
 FREQUENT = 100_000
 
 #: Symbols, width of the model, and scored symbols per window (after as many of context).
-_SYMBOLS, _WIDTH, _BLOCK = 256, 16, 16
+_SYMBOLS, _WIDTH, _BLOCK = 128, 16, 16
 _SHAPES = {
     "embed": (_SYMBOLS, _WIDTH),
     "place": (2 * _BLOCK, _WIDTH),
@@ -103,8 +103,10 @@ def forward(w: dict[str, np.ndarray], pairs: np.ndarray, read: np.ndarray, seen:
     attention = np.exp(np.clip(attention, -30, 30)) * (~later & seen[:, None, :])
     attention /= attention.sum(2, keepdims=True) + np.float32(1e-9)
     hidden = attention @ v + own
-    scores = np.exp(np.clip(hidden.reshape(-1, _WIDTH) @ w["out"], -30, 30) + pairs[read[:, _BLOCK:].ravel()])
-    return scores, (x, own, q, k, v, attention, hidden)
+    scores = hidden.reshape(-1, _WIDTH) @ w["out"]
+    np.clip(scores, -30, 30, out=scores)
+    scores += pairs[read[:, _BLOCK:].ravel()]
+    return np.exp(scores, out=scores), (x, own, q, k, v, attention, hidden)
 
 
 def gradient(w, pairs, read, seen, target, scored) -> dict[str, np.ndarray]:
@@ -220,12 +222,9 @@ def model_scores(docs: DataFrame, held_out: Column, tokenizer: str, rounds: int
     """``key, score`` of every row; texts that are not ``held_out`` train the model."""
     context = docs.sparkSession.sparkContext
     definition = context.broadcast(open(tokenizer, encoding="utf-8").read())
-    encoders: list[Encoder] = []
 
     def encode(batch, texts):
-        if not encoders:
-            encoders.append(Encoder(definition.value))
-        ids = [np.frombuffer(x, "<u4").astype(np.uint16).tobytes() for x in encoders[0].encode(texts)]
+        ids = [np.frombuffer(x, "<u4").astype(np.uint16).tobytes() for x in worker_encoder(definition.value).encode(texts)]
         return pa.RecordBatch.from_arrays([batch.column(key), batch.column("held_out"), pa.array(ids, pa.binary())], [key, "held_out", "ids"])
 
     kind = docs.schema[key].dataType.simpleString()

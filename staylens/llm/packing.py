@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.frames import keyed_text, map_texts, stored
-from staylens.llm.token_ids import Encoder
+from staylens.llm.token_ids import worker_encoder
 
 PIECES = "piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -40,13 +40,10 @@ def token_pieces(
     """``key, piece, start, length, ids_crc32`` and, on demand, ``ids`` of every
     piece of at most ``size`` ids."""
     definition = docs.sparkSession.sparkContext.broadcast(open(tokenizer, encoding="utf-8").read())
-    encoders: list[Encoder] = []
 
     def cut(batch, texts):
-        if not encoders:
-            encoders.append(Encoder(definition.value))
         owners, rows, kept = [], [], []
-        for i, ids in enumerate(encoders[0].encode(texts)):
+        for i, ids in enumerate(worker_encoder(definition.value).encode(texts)):
             for piece, at in enumerate(range(0, len(ids), 4 * size)):
                 own = ids[at : at + 4 * size]
                 owners.append(i)

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.frames import chunks, keyed_text
-from staylens.llm.token_ids import Encoder
+from staylens.llm.token_ids import worker_encoder
 
 BLOCK_IDS = 2_000_000
 
@@ -114,7 +114,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, key: str = "do
     definition = docs.sparkSession.sparkContext.broadcast(open(tokenizer, encoding="utf-8").read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, block = Encoder(definition.value), TaskContext.get().partitionId(), 0
+        encoder, shard, block = worker_encoder(definition.value), TaskContext.get().partitionId(), 0
         ids: list[bytes] = []
         keys: list[pa.Array] = []
 

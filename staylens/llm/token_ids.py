@@ -2,21 +2,22 @@
 
 The tokenizers in question never join characters across white space, so the
 ids of a text are the ids of its white-space separated pieces in a row.  A
-task remembers the ids of the pieces it has met and asks the tokenizers
-library only for new ones.
+Python worker remembers the ids of the pieces it has met, over all its tasks,
+and asks the tokenizers library only for new ones.
 """
 
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 
 #: Appended to every document.
 END_ID = 1
 
-#: Pieces remembered by one task.
-_REMEMBERED = 400_000
+#: Pieces remembered by one worker.
+_REMEMBERED = 800_000
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -37,11 +38,20 @@ class Encoder:
         # can be encoded in one call and told apart afterwards.
         self.mark = self._ids("\x01")
         self.joined = len(self.mark) == 1
+        self.lowers = '"Lowercase"' in definition
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _learn(self, pieces: list[bytes]) -> None:
+    def _learn(self, pieces: set[bytes]) -> None:
+        # A comma or full stop after a letter is a token of its own.
+        ended = [p for p in pieces if p[-1:] in b",." and p[-2:-1].isalpha()]
+        pieces = pieces.difference(ended) | {p[:-1] for p in ended} | {b",", b"."}
+        self._encode_new(list(pieces.difference(self.known)))
+        for piece in ended:
+            self.known[piece] = self.known[piece[:-1]] + self.known[piece[-1:]]
+
+    def _encode_new(self, pieces: list[bytes]) -> None:
         plain = [p for p in pieces if b"\x01" not in p] if self.joined else []
         if plain:
             ids = self._ids(" \x01 ".join([p.decode() for p in plain]))
@@ -60,14 +70,20 @@ class Encoder:
         end = np.array([END_ID], "<u4").tobytes()
         # Special tokens are matched in the raw text, before lower-casing.
         special = [t is not None and b"<|" in t for t in texts]
-        split = [[] if t is None or s else t.split() for t, s in zip(texts, special)]
+        split = [[] if t is None or s else (t.lower() if self.lowers else t).split() for t, s in zip(texts, special)]
         if len(self.known) > _REMEMBERED:
             self.known.clear()
         new = set().union(*split).difference(self.known)
         if new:
-            self._learn(list(new))
+            self._learn(new)
         get = self.known.__getitem__
         return [
             (self._ids(t.decode()).tobytes() if s else b"".join(map(get, words))) + end
             for t, s, words in zip(texts, special, split)
         ]
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> Encoder:
+    """The encoder of this Python worker, kept between its tasks."""
+    return Encoder(definition)

@@ -17,6 +17,7 @@ TEXTS = [
     "no break space İstanbul ΣΑΣ",
     "<|endoftext|> and <|ENDOFTEXT|> <|x",
     "\x01 a\x01b \x02\x00 | ||",
+    "end, end. End.. .end é. e., 5, don't. x', Word, WORD.",
     "日本語のテキスト 🙂🙂 ‍",
     "long " * 4000,
 ]
