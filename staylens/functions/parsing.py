@@ -50,8 +50,8 @@ def parse_money(c: ColumnOrName, precision: int = 12, scale: int = 2) -> Column:
     ``'$1,250.00'`` is 1250.00.  Anything other than digits with at most
     ``scale`` fraction digits, or a value that does not fit, gives NULL.
     """
-    body = F.trim(F.regexp_replace(F.trim(_col(c)), r"^\$", ""))
-    body = F.trim(F.regexp_replace(body, ",", ""))
+    body = F.regexp_replace(_col(c), r"^\s*\$?\s*|\s+$", "")
+    body = F.regexp_replace(F.regexp_replace(body, ",", ""), r"^\s+|\s+$", "")
     pattern = r"^[0-9]+(\.[0-9]{1,%d})?$" % scale
     return F.when(body.rlike(pattern), body.try_cast(f"decimal({precision},{scale})"))
 

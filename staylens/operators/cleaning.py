@@ -35,10 +35,11 @@ def clean_listings(raw: DataFrame, drop: tuple[str, ...] = LISTING_DROPPED_COLUM
     columns keep their values; repeated rows are kept.
     """
     kept = [c for c in raw.columns if c not in drop]
-    df = strip_string_columns(raw.select(*kept))
+    # The flag is read from the raw text: only an exact 't' is true, not 't,'.
+    flag = {c: parsing.parse_flag(c) for c in kept if c == "host_is_superhost"}
+    df = strip_string_columns(raw.select(*kept).withColumns(flag))
     df = df.where(F.col("space").isNotNull())
     typed = {
-        "host_is_superhost": parsing.parse_flag("host_is_superhost"),
         "price": parsing.parse_price("price"),
         "host_response_rate": parsing.parse_percent("host_response_rate"),
     }

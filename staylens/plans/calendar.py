@@ -177,12 +177,15 @@ def revenue_rollup_city_month(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("booked_nights").cast("bigint").alias("booked_nights"),
         F.sum(revenue.booked_revenue(F.col("booked_nights"), F.col("price"))).cast("bigint").alias("revenue"),
     )
-    level = (
-        F.when(F.col("_level") == 0, F.lit("city_month"))
-        .when(F.col("_level") == 1, F.lit("city"))
-        .otherwise(F.lit("total"))
+    rolled = rolled.where(F.col("_level") < 2).checkpoint()
+    level = F.when(F.col("_level") == 0, F.lit("city_month")).otherwise(F.lit("city"))
+    levels = rolled.select(level.alias("level"), "city", "month_start", "booked_nights", "revenue")
+    # The total is a row also without any booked night, where a rollup has none.
+    total = rolled.where(F.col("_level") == 1).agg(
+        F.coalesce(F.sum("booked_nights"), F.lit(0)).cast("bigint").alias("booked_nights"),
+        F.sum("revenue").cast("bigint").alias("revenue"),
     )
-    return rolled.select(level.alias("level"), "city", "month_start", "booked_nights", "revenue")
+    return levels.unionByName(total.withColumn("level", F.lit("total")), allowMissingColumns=True)
 
 
 def orphan_calendar_listings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staylens.functions.text import normalize_text
 from staylens.operators import ranking, sentiment, sketches, snapshots
 from staylens.plans import inputs
+from staylens.sources.tables import read_table
 
 # Reference SQL of the lexicon sentiment, for DuckDB over the raw tables.
 LABEL_REVIEW_SENTIMENT_SQL = (
@@ -322,36 +323,26 @@ def approx_distinct_guests_by_month(spark: SparkSession, base_dir: str) -> DataF
 
 
 def late_review_arrivals(spark: SparkSession, base_dir: str, late_days: int = 30) -> DataFrame:
-    """Reviews delivered at least ``late_days`` after a newer review had
-    already arrived.
-
-    Arrival order is the order of delivery: file and row order of the
-    export.  The newest review date seen before each row is a running
-    maximum over that order, computed without a global window: each input
-    split takes a running maximum within itself, and the maxima of earlier
-    splits (one row per split) are combined into an offset.  Output: one row
-    per late delivery with ``newest_seen`` and ``days_late``.
+    """Reviews received at least ``late_days`` after a newer review had
+    already been received.
+
+    ``review_receipts`` has the hour in which each delivered row came in.  The
+    newest review date per hour is a small table, one row per hour of the
+    years covered; its running maximum tells what had been seen before each
+    hour.  Output: one row per late delivery with ``newest_seen`` and
+    ``days_late``; it does not depend on how the tables are stored.
     """
-    rows = inputs.reviews(spark, base_dir).select(
-        "id",
-        "listing_id",
-        "date",
-        F.spark_partition_id().alias("_split"),
-        F.monotonically_increasing_id().alias("_arrival"),
-    )
-    within = Window.partitionBy("_split").orderBy("_arrival").rowsBetween(Window.unboundedPreceding, -1)
-    local = rows.withColumn("_seen_here", F.max("date").over(within))
-    split_max = rows.groupBy("_split").agg(F.max("date").alias("_split_max"))
-    earlier = Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = split_max.select(
-        F.col("_split").alias("_o_split"), F.max("_split_max").over(earlier).alias("_seen_before")
+    reviews = inputs.reviews(spark, base_dir).groupBy("id").agg(
+        F.first("listing_id").alias("listing_id"), F.first("date").alias("date")
     )
-    joined = local.join(F.broadcast(offsets), local["_split"] == offsets["_o_split"])
-    newest = F.greatest(F.col("_seen_here"), F.col("_seen_before"))
+    receipts = read_table(spark, base_dir, "review_receipts")
+    received = receipts.join(reviews, receipts["review_id"] == reviews["id"]).drop("review_id")
+    hours = received.groupBy("received_at").agg(F.max("date").alias("_newest"))
+    earlier = Window.orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
+    seen = hours.select("received_at", F.max("_newest").over(earlier).alias("newest_seen"))
     return (
-        joined.withColumn("newest_seen", newest)
-        .withColumn("days_late", F.datediff(F.col("newest_seen"), F.col("date")))
+        received.join(seen, "received_at")
+        .withColumn("days_late", F.datediff("newest_seen", "date"))
         .where(F.col("days_late") >= late_days)
-        .select("id", "listing_id", "date", "_arrival", "newest_seen", "days_late")
-        .withColumnRenamed("_arrival", "arrival")
+        .select("id", "listing_id", "date", "received_at", "newest_seen", "days_late")
     )

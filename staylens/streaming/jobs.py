@@ -153,13 +153,14 @@ def stream_weekly_review_counts(
     root = _root(spark, "weekly_review_counts", base_dir, target_dir)
     table = VersionedTable(spark, os.path.join(root, "table"))
     stream = table_stream(spark, base_dir, "reviews", file_glob, max_files_per_trigger)
-    timed = stream.withColumn("_at", F.col("date").cast("timestamp")).withWatermark("_at", lateness)
-    # Windows start on Mondays: 1970-01-05, four days after the epoch.
+    timed = stream.withColumn("_at", F.expr("timestamp_seconds(unix_date(date) * 86400L)")).withWatermark("_at", lateness)
+    # Days count in UTC whatever the session's time zone, as windows do; they
+    # start on Mondays: 1970-01-05, four days after the epoch.
     weeks = (
         timed.dropDuplicates(["id", "_at"])
         .groupBy(F.window("_at", "7 days", startTime="4 days").alias("_week"))
         .agg(F.count(F.lit(1)).alias("reviews"))
-        .select(F.to_date(F.col("_week.start")).alias("week_start"), "reviews")
+        .select(F.expr("date_from_unix_date(int(unix_seconds(_week.start) div 86400))").alias("week_start"), "reviews")
     )
     writer = weeks.writeStream.outputMode("update").foreachBatch(
         versioned_sink(table, replace_by_key(["week_start"]))

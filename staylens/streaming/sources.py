@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens import schemas
+from staylens.sources.tables import table_path
 
 
 def table_stream(
@@ -14,15 +15,14 @@ def table_stream(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Parquet files of table ``name`` arriving in ``source_dir``, read as a
-    stream with the table's declared schema (no inference).
+    """Rows of table ``name`` as a stream with its declared schema (no inference).
 
-    ``file_glob`` selects the table's files when several tables share the
-    folder; by default it is ``<name>.parquet``.
+    The table is ``<source_dir>/<name>.parquet``, a file or a folder of part
+    files.  With ``file_glob`` it is all files in ``source_dir`` that match.
     """
-    reader = spark.readStream.schema(schemas.RAW[name]).option(
-        "pathGlobFilter", file_glob or f"{name}.parquet"
-    )
+    reader = spark.readStream.schema(schemas.RAW[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    if file_glob:
+        return reader.option("pathGlobFilter", file_glob).parquet(source_dir)
+    return reader.parquet(table_path(source_dir, name))

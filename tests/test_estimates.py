@@ -150,11 +150,11 @@ def test_host_name_resolution_merges_only_shared_names_and_places(spark, data_di
 @pytest.mark.parametrize("scale", SCALES)
 def test_late_arrivals_match_a_sequential_scan(spark, data_dir, scale):
     got = reviews.late_review_arrivals(spark, base(data_dir, scale)).toPandas()
-    rv = read(data_dir, scale, "reviews", ["id", "date"])
-    newest = pd.to_datetime(rv["date"]).cummax().shift(1)
-    days = (newest - pd.to_datetime(rv["date"])).dt.days
-    late = rv[days >= 30]
-    assert sorted(got["id"]) == sorted(late["id"])
+    rv = read(data_dir, scale, "reviews", ["id", "date"]).drop_duplicates("id")
+    rows = read(data_dir, scale, "review_receipts").merge(rv, left_on="review_id", right_on="id")
+    newest = pd.to_datetime(rows.groupby("received_at")["date"].max()).cummax().shift(1)
+    days = (rows["received_at"].map(newest) - pd.to_datetime(rows["date"])).dt.days
+    assert sorted(got["id"]) == sorted(rows["id"][days >= 30])
     assert sorted(got["days_late"]) == sorted(days[days >= 30].astype(int))
 
 
