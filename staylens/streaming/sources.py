@@ -25,4 +25,5 @@ def table_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         return reader.option("pathGlobFilter", file_glob).parquet(source_dir)
-    return reader.parquet(table_path(source_dir, name))
+    # As a pattern the path may name a single file, which a stream otherwise refuses.
+    return reader.parquet(f"{table_path(source_dir, name)[:-1]}[t]")
