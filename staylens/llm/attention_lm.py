@@ -1,15 +1,16 @@
 """Scoring texts with a small causal self-attention model, trained in numpy.
 
-The model reads subword ids.  The most frequent ids are symbols of their own,
-the rest share one symbol and are told apart by their frequency.  The next
-symbol's distribution starts from the corpus-wide counts of symbol pairs, and
-one attention layer over the last 16 to 31 symbols corrects it.
-
-Everything is learned from all training texts, where they lie.  Ids and pairs
-are counted by Spark; at most one row per id or pair comes back.  For the
-attention layer each task trains on its own texts, on every sixteenth block of
-each round, and Spark averages the weights over the tasks, so the training
-data grow with the corpus while the result keeps its size.
+The model reads subword ids.  The next id is predicted in two steps: its class,
+then the id within the class.  Frequent ids are classes of their own, all others
+share one.  Both steps start from the corpus-wide counts of neighbouring ids,
+and one attention layer over the last 16 to 31 ids corrects the class.
+
+Everything is learned from all training texts, where they lie.  Neighbouring
+ids are counted by Spark.  Pairs with a share of 1 / ``PAIRS`` of all, of which
+there can't be more than that, come back; the counts of single ids stand in for
+the others.  For the attention layer each task trains on its own texts, on every
+eighth block of each round, and Spark averages the weights over the tasks, so
+the training data grow with the corpus while the result keeps its size.
 
 A text is scored in overlapping windows of 32 symbols: the first half is only
 context, the second half is scored, so each id counts once.
@@ -24,6 +25,8 @@ ids count as one document and get one row, as do rows without an id.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
 from types import SimpleNamespace
 
 import numpy as np
@@ -36,41 +39,61 @@ from staylens.llm.hashes import word_hashes
 from staylens.llm.token_ids import END_ID, worker_encoder
 
 FREQUENT = 100_000
+PAIRS = 4_000_000
 
-#: Symbols, width of the model, and scored symbols per window (after as many of context).
-_SYMBOLS, _WIDTH, _BLOCK = 256, 16, 16
+#: Symbols that are read and classes that are predicted, both by falling
+#: frequency, with the last one for the rest; width of the model; and scored ids
+#: per window (after as many of context).
+_SYMBOLS, _CLASSES, _WIDTH, _BLOCK = 1024, 128, 16, 16
 _SHAPES = {
     "embed": (_SYMBOLS, _WIDTH),
     "place": (2 * _BLOCK, _WIDTH),
     "query": (_WIDTH, _WIDTH),
     "key": (_WIDTH, _WIDTH),
     "value": (_WIDTH, _WIDTH),
-    "out": (_WIDTH, _SYMBOLS),
+    "out": (_WIDTH, _CLASSES),
 }
-_EVERY = 16
+_EVERY = 8
 
 
 class Vocabulary:
-    """Symbols of ids, and the pair model, from the counts of the training texts."""
-
-    def __init__(self, ids: dict[int, int], size: int):
-        counts = np.zeros(size)
-        counts[list(ids)] = list(ids.values())
-        frequent = np.argsort(-counts, kind="stable")[: _SYMBOLS - 1]
-        self.symbol = np.full(size, _SYMBOLS - 1, np.int16)
-        self.symbol[frequent] = np.arange(len(frequent))
-        rest = self.symbol == _SYMBOLS - 1
-        #: Log probability of an id given its symbol.
-        self.within = np.zeros(size, np.float32)
-        if rest.any():
-            self.within[rest] = np.log((counts[rest] + 1) / (counts[rest] + 1).sum())
-
-    def learn_pairs(self, pairs: dict[int, int]) -> None:
-        counts = np.zeros(_SYMBOLS * _SYMBOLS)
-        counts[list(pairs)] = list(pairs.values())
-        counts = counts.reshape(_SYMBOLS, _SYMBOLS)
-        single = (counts.sum(0) + 1) / (counts.sum() + _SYMBOLS)
-        self.pairs = np.log((counts + 8 * single) / (counts.sum(1, keepdims=True) + 8)).astype(np.float32)
+    """Symbols and classes of ids, and the pair model, from the counts of the
+    training texts: ``counts`` per id, and ``number`` per pair in ``pairs``
+    (sorted, the first id in the upper 16 bits)."""
+
+    def __init__(self, counts: np.ndarray, pairs: np.ndarray, number: np.ndarray):
+        rank = np.empty(len(counts), np.int64)
+        rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
+        self.symbol = np.minimum(rank, _SYMBOLS - 1).astype(np.int16)
+        self.target = np.minimum(rank, _CLASSES - 1).astype(np.int16)
+        first, second = pairs >> 16, pairs & 0xFFFF
+        # An id with many different followers leaves more room for new ones.
+        unseen = np.bincount(first, minlength=len(counts)) + 1.0
+        single = (counts + 1) / (counts + 1).sum()
+        after = np.bincount(first * _CLASSES + self.target[second], number, len(counts) * _CLASSES)
+        after = after.reshape(-1, _CLASSES) + unseen[:, None] * np.bincount(self.target, single, _CLASSES)
+        #: Log probability of each class after an id.
+        self.prior = np.log(after / after.sum(1, keepdims=True)).astype(np.float32)
+        # Pairs that end in the last class, for the id within it.
+        rest = self.target[second] == _CLASSES - 1
+        self.pairs, self.number = pairs[rest].astype(np.uint32), number[rest].astype(np.float32)
+        self.single = single.astype(np.float32)
+        self.unseen = unseen.astype(np.float32)
+        self.rest = after[:, -1].astype(np.float32)
+
+
+def within(vocabulary: Vocabulary, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Log probability of each id given its class and the id before it."""
+    result = np.zeros(len(ids), np.float32)
+    at = np.flatnonzero(vocabulary.target[ids] == _CLASSES - 1)
+    before, ids = before[at], ids[at]
+    number = vocabulary.unseen[before] * vocabulary.single[ids]
+    if len(vocabulary.pairs):
+        pair = before.astype(np.uint32) << np.uint32(16) | ids
+        place = np.minimum(np.searchsorted(vocabulary.pairs, pair), len(vocabulary.pairs) - 1)
+        number += vocabulary.number[place] * (vocabulary.pairs[place] == pair)
+    result[at] = np.log(number / vocabulary.rest[before])
+    return result
 
 
 def start_weights() -> dict[str, np.ndarray]:
@@ -92,9 +115,10 @@ def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return np.where(inside, at + first[owner][:, None], -1), inside, owner
 
 
-def forward(w: dict[str, np.ndarray], pairs: np.ndarray, read: np.ndarray, seen: np.ndarray) -> tuple:
-    """Next-symbol scores for the second half of each window, and what the
-    gradient needs.  ``read``: the symbol before each position."""
+def forward(w: dict[str, np.ndarray], prior: np.ndarray, read: np.ndarray, seen: np.ndarray) -> tuple:
+    """Scores of the next class for the second half of each window, and what the
+    gradient needs.  ``read``: the symbol before each position; ``prior``: the
+    pair model's log probabilities at the scored positions."""
     x = w["embed"][read] + w["place"]
     own = x[:, _BLOCK:]
     q, k, v = own @ w["query"], x @ w["key"], x @ w["value"]
@@ -105,13 +129,13 @@ def forward(w: dict[str, np.ndarray], pairs: np.ndarray, read: np.ndarray, seen:
     hidden = attention @ v + own
     scores = hidden.reshape(-1, _WIDTH) @ w["out"]
     np.clip(scores, -30, 30, out=scores)
-    scores += pairs[read[:, _BLOCK:].ravel()]
+    scores += prior
     return np.exp(scores, out=scores), (x, own, q, k, v, attention, hidden)
 
 
-def gradient(w, pairs, read, seen, target, scored) -> dict[str, np.ndarray]:
+def gradient(w, prior, read, seen, target, scored) -> dict[str, np.ndarray]:
     """Gradient of the mean loss over the scored positions."""
-    scores, (x, own, q, k, v, a, hidden) = forward(w, pairs, read, seen)
+    scores, (x, own, q, k, v, a, hidden) = forward(w, prior, read, seen)
     d = scores / scores.sum(1, keepdims=True)
     d[np.arange(len(d)), target.ravel()] -= 1
     d *= (scored.ravel() / max(1, scored.sum()))[:, None].astype(np.float32)
@@ -135,35 +159,46 @@ def gradient(w, pairs, read, seen, target, scored) -> dict[str, np.ndarray]:
     }
 
 
-def _prepared(vocabulary: Vocabulary, texts: list[np.ndarray]):
-    """Symbols and windows of some texts of ids."""
-    at, inside, owner = windows(texts)
+def _before(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some texts in a row, and the id before each; a text starts
+    after the end of another."""
     ids = np.concatenate(texts)
-    symbols = vocabulary.symbol[ids]
-    before = np.concatenate([[0], symbols[:-1]])
-    starts = np.cumsum([0, *map(len, texts[:-1])])
-    before[starts] = vocabulary.symbol[END_ID]
-    return ids, symbols, before, at, inside, owner
+    before = np.empty_like(ids)
+    before[1:] = ids[:-1]
+    before[np.cumsum([0, *map(len, texts[:-1])])] = END_ID
+    return ids, before
 
 
-def _texts(batch: pa.RecordBatch) -> list[np.ndarray]:
-    return [np.frombuffer(x.as_buffer(), np.uint16) for x in batch.column("ids")]
+def _texts(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
+    """The ids of a batch, about a million at a time."""
+    texts, size = [], 0
+    for value in batch.column("ids"):
+        texts.append(np.frombuffer(value.as_buffer(), np.uint16))
+        size += len(texts[-1])
+        if size >= 1_000_000:
+            yield texts
+            texts, size = [], 0
+    if texts:
+        yield texts
 
 
-def _counted(rows: DataFrame, count) -> dict[int, int]:
-    """Sums of ``count(texts)``, an array with a bounded number of places."""
+def _learned(rows: DataFrame) -> Vocabulary:
+    """The vocabulary and pair model of all texts of ids."""
 
-    def run(batches):
-        total = 0
+    def count(batches):
         for batch in batches:
-            if batch.num_rows:
-                total = total + count(_texts(batch))
-        if not np.isscalar(total):
-            at = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at].astype(np.int64))], ["place", "number"])
+            for texts in _texts(batch):
+                ids, before = _before(texts)
+                pairs, number = np.unique(before.astype(np.uint32) << np.uint32(16) | ids, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int64)), pa.array(number)], ["pair", "number"])
 
-    summed = rows.select("ids").mapInArrow(run, "place bigint, number bigint").groupBy("place").agg(F.sum("number"))
-    return {r[0]: r[1] for r in summed.collect()}
+    counted = rows.select("ids").mapInArrow(count, "pair bigint, number bigint")
+    counted = stored(counted.groupBy("pair").agg(F.sum("number").alias("number")))
+    single = counted.groupBy(F.expr("pair & 65535").alias("id")).agg(F.sum("number").alias("number")).toArrow()
+    counts = np.zeros(1 << 16)
+    counts[single["id"].to_numpy()] = single["number"].to_numpy()
+    often = counted.where(F.col("number") * PAIRS >= int(counts.sum())).toArrow().sort_by("pair")
+    return Vocabulary(counts, often["pair"].to_numpy(), often["number"].to_numpy())
 
 
 def _trained(rows: DataFrame, vocabulary, weights: dict[str, np.ndarray], turn: int) -> dict[str, np.ndarray]:
@@ -175,17 +210,16 @@ def _trained(rows: DataFrame, vocabulary, weights: dict[str, np.ndarray], turn:
         mean = {k: np.zeros_like(x) for k, x in w.items()}
         square = {k: np.zeros_like(x) for k, x in w.items()}
         steps = 0
-        for batch in batches:
-            texts = _texts(batch)
-            if not texts:
-                continue
-            _, symbols, before, at, inside, _ = _prepared(own, texts)
+        for texts in chain.from_iterable(map(_texts, batches)):
+            ids, before = _before(texts)
+            at, inside, _ = windows(texts)
             chosen = np.arange(turn, len(at), _EVERY)
             for part in np.array_split(chosen, -(-len(chosen) // 256)) if len(chosen) else []:
                 read, seen = before[at[part]], inside[part]
-                target, scored = symbols[at[part, _BLOCK:]], seen[:, _BLOCK:]
+                target, scored = own.target[ids[at[part, _BLOCK:]]], seen[:, _BLOCK:]
                 steps += 1
-                for k, g in gradient(w, own.pairs, read, seen, target, scored).items():
+                prior = own.prior[read[:, _BLOCK:].ravel()]
+                for k, g in gradient(w, prior, own.symbol[read], seen, target, scored).items():
                     mean[k] += 0.1 * (g - mean[k])
                     square[k] += 0.01 * (g * g - square[k])
                     step = mean[k] / (1 - 0.9**steps) / (np.sqrt(square[k] / (1 - 0.99**steps)) + 1e-8)
@@ -207,13 +241,16 @@ def _trained(rows: DataFrame, vocabulary, weights: dict[str, np.ndarray], turn:
 
 def log_probabilities(vocabulary: Vocabulary, weights: dict[str, np.ndarray], texts: list[np.ndarray]) -> np.ndarray:
     """The log10 probability of each text of ids, its end included."""
-    ids, symbols, before, at, inside, owner = _prepared(vocabulary, texts)
-    result = np.bincount(np.repeat(np.arange(len(texts)), [len(t) for t in texts]), vocabulary.within[ids], len(texts))
+    ids, before = _before(texts)
+    at, inside, owner = windows(texts)
+    result = np.bincount(np.repeat(np.arange(len(texts)), [len(t) for t in texts]), within(vocabulary, before, ids), len(texts))
+    target = vocabulary.target[ids]
     for i in range(0, len(at), 1024):
         part = slice(i, i + 1024)
-        scores, _ = forward(weights, vocabulary.pairs, before[at[part]], inside[part])
-        target = symbols[at[part, _BLOCK:]].ravel()
-        own = np.log(scores[np.arange(len(scores)), target] / scores.sum(1)).reshape(-1, _BLOCK)
+        read = before[at[part]]
+        scores, _ = forward(weights, vocabulary.prior[read[:, _BLOCK:].ravel()], vocabulary.symbol[read], inside[part])
+        found = scores[np.arange(len(scores)), target[at[part, _BLOCK:]].ravel()]
+        own = np.log(found / scores.sum(1)).reshape(-1, _BLOCK)
         result += np.bincount(owner[part], (own * inside[part, _BLOCK:]).sum(1), len(texts))
     return result / np.log(10)
 
@@ -232,21 +269,15 @@ def model_scores(docs: DataFrame, held_out: Column, tokenizer: str, rounds: int
     encoded = stored(map_texts(rows, f"`{key}` {kind}, held_out boolean, ids binary", encode))
     training = encoded.where("not held_out")
 
-    made = Vocabulary(_counted(training, lambda texts: np.bincount(np.concatenate(texts), minlength=1 << 16)), 1 << 16)
-
-    def pairs(texts, own=made):
-        _, symbols, before, *_ = _prepared(own, texts)
-        return np.bincount(before.astype(np.int64) * _SYMBOLS + symbols, minlength=_SYMBOLS * _SYMBOLS)
-
-    made.learn_pairs(_counted(training, pairs))
-    vocabulary, weights = context.broadcast(vars(made)), start_weights()
+    vocabulary, weights = context.broadcast(vars(_learned(training))), start_weights()
     for turn in range(rounds):
         weights = _trained(training, vocabulary, weights, turn)
 
     def score(batches):
+        own = SimpleNamespace(**vocabulary.value)
         for batch in batches:
             if batch.num_rows:
-                scores = log_probabilities(SimpleNamespace(**vocabulary.value), weights, _texts(batch))
+                scores = np.concatenate([log_probabilities(own, weights, texts) for texts in _texts(batch)])
                 yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(scores)], [key, "score"])
 
     return encoded.select(key, "ids").mapInArrow(score, f"`{key}` {kind}, score double")

@@ -13,9 +13,10 @@ from staylens.llm.token_ids import tokenizer_path
 
 def small_model(seed=0):
     rng = np.random.default_rng(seed)
-    texts = [np.append(rng.integers(2, 400, n), 1).astype(np.uint16) for n in (0, 5, 16, 31, 70)]
-    vocabulary = lm.Vocabulary(dict(Counter(np.concatenate(texts).tolist())), 500)
-    vocabulary.learn_pairs({3: 5, 700: 2})
+    texts = [np.append(rng.integers(2, 400, n), 1).astype(np.uint16) for n in (0, 5, 16, 31, 700)]
+    ids = np.concatenate(texts)
+    pairs, number = np.unique(ids[:-1].astype(np.int64) << 16 | ids[1:], return_counts=True)
+    vocabulary = lm.Vocabulary(np.bincount(ids, minlength=500).astype(float), pairs[::2], number[::2])
     weights = {k: v + rng.normal(0, 0.2, v.shape).astype(np.float32) for k, v in lm.start_weights().items()}
     return vocabulary, weights, texts
 
@@ -23,15 +24,17 @@ def small_model(seed=0):
 def test_gradient():
     vocabulary, weights, texts = small_model()
     weights = {k: v.astype(np.float64) for k, v in weights.items()}
-    _, symbols, before, at, inside, _ = lm._prepared(vocabulary, texts)
-    read, target, scored = before[at], symbols[at[:, 16:]], inside[:, 16:]
+    ids, before = lm._before(texts)
+    at, inside, _ = lm.windows(texts)
+    read, target, scored = vocabulary.symbol[before[at]], vocabulary.target[ids[at[:, 16:]]], inside[:, 16:]
+    prior = vocabulary.prior[before[at[:, 16:]].ravel()]
 
     def loss():
-        scores, _ = lm.forward(weights, vocabulary.pairs, read, inside)
+        scores, _ = lm.forward(weights, prior, read, inside)
         own = np.log(scores[np.arange(len(scores)), target.ravel()] / scores.sum(1))
         return -(own * scored.ravel()).sum() / scored.sum()
 
-    found = lm.gradient(weights, vocabulary.pairs, read, inside, target, scored)
+    found = lm.gradient(weights, prior, read, inside, target, scored)
     rng = np.random.default_rng(1)
     for name, array in weights.items():
         for _ in range(5):
@@ -72,7 +75,7 @@ def test_scores(spark):
         assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(own), sum(w in counts for w in own), total)
         assert math.isclose(row["base_score"], base, rel_tol=1e-9)
     held = [rows[k] for k in tokens if k % 7 == 2]
-    assert sum(r["score"] for r in held) > 0.7 * sum(r["base_score"] for r in held)
+    assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
 def test_empty_table(spark):
