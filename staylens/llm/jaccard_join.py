@@ -17,7 +17,8 @@ these links form, without listing the pairs of a class, and loses no link.
   texts have all become one class are finished.  For the others a second round
   compares all texts of different classes, as blocks of counting vectors that
   give a lower bound of the difference; only pairs within the bound go on.
-* The remaining pairs are verified on their full sets.
+* The remaining pairs are compared once more by counting vectors that grow with
+  the text, which tell unrelated long texts apart, and then by their full sets.
 
 Words are runs of characters other than ASCII white space, A-Z lower-cased.  A
 text with fewer words than a shingle is one shingle.  Defined results: null and
@@ -86,6 +87,20 @@ def _frequent(rows: DataFrame, size: int) -> np.ndarray:
     return np.sort(np.array([r[0] for r in often.select("shingle").collect()], np.int64).view(np.uint64))
 
 
+def wide_counts(own: np.ndarray) -> np.ndarray:
+    """A counting vector with 8 to 16 shingles per place, in long sets."""
+    places = max(_BINS, 1 << (len(own) // 16).bit_length())
+    counts = np.bincount((own % np.uint64(places)).astype(np.int64), minlength=places)
+    return np.minimum(counts, 255).astype(np.uint8)
+
+
+def least_difference(x: np.ndarray, y: np.ndarray) -> int:
+    """A lower bound of the difference of two sets, from their ``wide_counts``."""
+    x, y = x.astype(np.int32), y.astype(np.int32)
+    places = min(len(x), len(y))
+    return int(np.abs(x.reshape(-1, places).sum(0) - y.reshape(-1, places).sum(0)).sum())
+
+
 def _verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` that are linked by their full sets, which are made
     for the texts of the pairs only."""
@@ -93,24 +108,40 @@ def _verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> Dat
     known: dict[bytes, int] = {}
 
     def full(batch, texts):
-        own = [shingles(t, size, known).tobytes() for t in texts]
-        return pa.RecordBatch.from_arrays([batch.column("id"), pa.array(own, pa.binary())], ["id", "shingles"])
+        own = [shingles(t, size, known) for t in texts]
+        columns = [pa.array([len(x) for x in own], pa.int64())]
+        columns += [pa.array([x.tobytes() for x in side], pa.binary()) for side in (map(wide_counts, own), own)]
+        return pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "n", "wide", "shingles"])
 
     wanted = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
     kind = rows.schema["id"].dataType.simpleString()
-    sets = stored(map_texts(rows.join(wanted, "id", "left_semi"), f"id {kind}, shingles binary", full))
-    first, second = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
+    sets = stored(map_texts(rows.join(wanted, "id", "left_semi"), f"id {kind}, n bigint, wide binary, shingles binary", full))
+
+    def possible(n, m, x, y):
+        return least_difference(np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)) <= difference(n, m, percent)
+
+    def linked(n, m, x, y):
+        common = len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
+        return 100 * common >= percent * (n + m - common)
+
+    # Full sets are large, so they travel only for pairs that pass the vectors.
+    for column, test in (("wide", possible), ("shingles", linked)):
+        pairs = stored(_tested(pairs, sets.select("id", "n", F.col(column).alias("own")), test))
+    return pairs
+
+
+def _tested(pairs: DataFrame, sets: DataFrame, test) -> DataFrame:
+    """The pairs ``a, b`` for which ``test(n_a, n_b, own_a, own_b)`` holds."""
+    for x in "ab":
+        pairs = pairs.join(sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("own").alias(f"own_{x}")), x)
 
     def check(batches):
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("set_a"), batch.column("set_b")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
+            columns = [batch.column(c) for c in ("n_a", "n_b", "own_a", "own_b")]
+            keep = [test(n.as_py(), m.as_py(), x.as_buffer(), y.as_buffer()) for n, m, x, y in zip(*columns)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return stored(pairs.join(first, "a").join(second, "b").mapInArrow(check, pairs.select("a", "b").schema))
+    return pairs.mapInArrow(check, pairs.select("a", "b").schema)
 
 
 def near_classes(

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from staylens.llm import jaccard_join
@@ -59,3 +60,15 @@ def test_same_classes_as_all_pairs(spark, monkeypatch, percent, size, block):
 
 def test_empty_table(spark):
     assert jaccard_join.near_classes(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_counting_vectors_never_exceed_the_difference():
+    rng = np.random.default_rng(5)
+    for n, m in ((0, 3), (40, 60), (2_040, 2_060), (9_000, 30_000)):
+        both = rng.integers(0, 1 << 63, n // 2).astype(np.uint64)
+        x, y = (np.unique(np.append(both, rng.integers(0, 1 << 63, k - n // 2).astype(np.uint64))) for k in (n, m))
+        bound = jaccard_join.least_difference(jaccard_join.wide_counts(x), jaccard_join.wide_counts(y))
+        assert bound <= len(np.setxor1d(x, y))
+    x, y = (rng.integers(0, 1 << 63, 20_000).astype(np.uint64) for _ in "xy")
+    bound = jaccard_join.least_difference(jaccard_join.wide_counts(x), jaccard_join.wide_counts(y))
+    assert bound > jaccard_join.difference(20_000, 20_000, 80)
