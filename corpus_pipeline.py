@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm import decontaminate, jaccard_join, packing, quality_votes, surrogates
-from staylens.llm.frames import stored
+from staylens.llm.frames import sent_if_small, stored
 from staylens.llm.jobs import surrogate_key
 from staylens.llm.token_ids import tokenizer_path
 from staylens.sources.tables import read_table
@@ -34,7 +34,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     words or without an id stay."""
     classes = jaccard_join.near_classes(docs, percent=80, size=5)
     later = classes.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti")
+    return docs.join(sent_if_small(stored(later)), "doc_id", "left_anti")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

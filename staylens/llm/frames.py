@@ -15,6 +15,9 @@ from staylens.sources.tables import shared_dir
 #: Documents handled together inside a task; bounds its Python memory.
 CHUNK_BYTES = 4_000_000
 
+#: Ids that are sent to every executor at most.
+SENT_ROWS = 1_000_000
+
 
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet to the cluster's shared folder and read it
@@ -25,6 +28,12 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sent_if_small(ids: DataFrame) -> DataFrame:
+    """Stored ``ids`` for a join with large rows: sent to every executor while
+    they are at most ``SENT_ROWS``, so that the large rows stay in place."""
+    return F.broadcast(ids) if ids.count() <= SENT_ROWS else ids
+
+
 def keyed_text(df: DataFrame, key: str, text: str) -> DataFrame:
     """Only the key and the text (as ``text``), whatever other columns the
     table has; nothing can clash with what an operator adds."""

@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.frames import keyed_text, map_texts, stored
+from staylens.llm.frames import keyed_text, map_texts, sent_if_small, stored
 from staylens.llm.hashes import MIX, MIX2, paired, run_hashes, word_hashes
 from staylens.operators.components import link_components
 
@@ -88,8 +88,8 @@ def _frequent(rows: DataFrame, size: int) -> np.ndarray:
 
 
 def wide_counts(own: np.ndarray) -> np.ndarray:
-    """A counting vector with 8 to 16 shingles per place, in long sets."""
-    places = max(_BINS, 1 << (len(own) // 16).bit_length())
+    """A counting vector with two to four shingles per place, in long sets."""
+    places = max(_BINS, 1 << (len(own) // 4).bit_length())
     counts = np.bincount((own % np.uint64(places)).astype(np.int64), minlength=places)
     return np.minimum(counts, 255).astype(np.uint8)
 
@@ -101,33 +101,30 @@ def least_difference(x: np.ndarray, y: np.ndarray) -> int:
     return int(np.abs(x.reshape(-1, places).sum(0) - y.reshape(-1, places).sum(0)).sum())
 
 
-def _verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, vectors: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` that are linked by their full sets, which are made
-    for the texts of the pairs only."""
-    pairs = stored(pairs)
+    only for the texts of pairs whose wide vectors allow a link."""
+
+    def possible(n, m, x, y):
+        return least_difference(np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)) <= difference(n, m, percent)
+
+    pairs = stored(_tested(pairs, vectors.select("id", "n", F.col("wide").alias("own")), possible))
     known: dict[bytes, int] = {}
 
     def full(batch, texts):
         own = [shingles(t, size, known) for t in texts]
-        columns = [pa.array([len(x) for x in own], pa.int64())]
-        columns += [pa.array([x.tobytes() for x in side], pa.binary()) for side in (map(wide_counts, own), own)]
-        return pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "n", "wide", "shingles"])
-
-    wanted = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
-    kind = rows.schema["id"].dataType.simpleString()
-    sets = stored(map_texts(rows.join(wanted, "id", "left_semi"), f"id {kind}, n bigint, wide binary, shingles binary", full))
-
-    def possible(n, m, x, y):
-        return least_difference(np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)) <= difference(n, m, percent)
+        columns = [pa.array([len(x) for x in own], pa.int64()), pa.array([x.tobytes() for x in own], pa.binary())]
+        return pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "n", "own"])
 
     def linked(n, m, x, y):
         common = len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
         return 100 * common >= percent * (n + m - common)
 
-    # Full sets are large, so they travel only for pairs that pass the vectors.
-    for column, test in (("wide", possible), ("shingles", linked)):
-        pairs = stored(_tested(pairs, sets.select("id", "n", F.col(column).alias("own")), test))
-    return pairs
+    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    kind = rows.schema["id"].dataType.simpleString()
+    texts = rows.join(sent_if_small(stored(wanted)), "id", "left_semi")
+    sets = stored(map_texts(texts, f"id {kind}, n bigint, own binary", full))
+    return stored(_tested(pairs, sets, linked))
 
 
 def _tested(pairs: DataFrame, sets: DataFrame, test) -> DataFrame:
@@ -156,7 +153,7 @@ def near_classes(
     known: dict[bytes, int] = {}
 
     def sketch(batch, texts):
-        numbers, marks, keys, bins = [], ([], []), [], []
+        numbers, marks, keys, bins, wide = [], ([], []), [], [], []
         for value in texts:
             own = shingles(value, size, known)
             numbers.append(len(own))
@@ -169,13 +166,15 @@ def near_classes(
             keys.append(prefix_keys(own[~is_often], own[is_often], percent).view(np.int64))
             counts = np.bincount((own % np.uint64(_BINS)).astype(np.int64), minlength=_BINS)
             bins.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
+            wide.append(wide_counts(own).tobytes())
         ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
         columns = [batch.column("id"), pa.array(numbers, pa.int64())]
         columns += [pa.array(np.array(m, np.uint64).view(np.int64)) for m in marks]
-        columns += [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys))), pa.array(bins, pa.binary())]
-        return pa.RecordBatch.from_arrays(columns, ["id", "n", "mark1", "mark2", "keys", "bins"])
+        columns += [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys)))]
+        columns += [pa.array(vectors, pa.binary()) for vectors in (bins, wide)]
+        return pa.RecordBatch.from_arrays(columns, ["id", "n", "mark1", "mark2", "keys", "bins", "wide"])
 
-    schema = f"id {kind}, n bigint, mark1 bigint, mark2 bigint, keys array<bigint>, bins binary"
+    schema = f"id {kind}, n bigint, mark1 bigint, mark2 bigint, keys array<bigint>, bins binary, wide binary"
     sketched = stored(map_texts(rows, schema, sketch))
     alike = ["n", "mark1", "mark2"]
     distinct = stored(sketched.where("n > 0").groupBy(*alike).agg(F.min("id").alias("id")))
@@ -184,15 +183,15 @@ def near_classes(
     index = sketched.join(distinct.select("id"), "id", "left_semi").select("id", F.explode("keys").alias("key")).repartition("key")
     shared = index.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     members = stored(index.join(shared.select("key", "low"), "key"))
-    vectors = stored(sketched.join(members.select("id").distinct(), "id", "left_semi").select("id", "n", "bins"))
+    vectors = stored(sketched.join(members.select("id").distinct(), "id", "left_semi").select("id", "n", "bins", "wide"))
 
     stars = members.where("id != low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
-    links = _verified(_within_bound(stars, vectors, percent), rows, size, percent)
+    links = _verified(_within_bound(stars, vectors, percent), vectors, rows, size, percent)
     labels = link_components(links)
     placed = members.join(labels.select(F.col("node").alias("id"), "component"), "id", "left")
     placed = stored(placed.select("key", "id", F.coalesce("component", "id").alias("class")))
     rest = _pairs_between_classes(placed, vectors, percent)
-    links = links.unionByName(_verified(rest, rows, size, percent))
+    links = links.unionByName(_verified(rest, vectors, rows, size, percent))
 
     labels = link_components(links)
     classes = distinct.join(labels.select(F.col("node").alias("id"), "component"), "id", "left")
@@ -231,7 +230,7 @@ def _pairs_between_classes(members: DataFrame, vectors: DataFrame, percent: int)
     """
     open_ = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("id").alias("size"))
     open_ = open_.where("low < high").select("key", F.expr(f"int(ceil(size / {_BLOCK}))").alias("blocks"))
-    rows = members.join(open_, "key").join(vectors, "id").withColumn("own", F.expr("int(pmod(xxhash64(id), blocks))"))
+    rows = members.join(open_, "key").join(vectors.drop("wide"), "id").withColumn("own", F.expr("int(pmod(xxhash64(id), blocks))"))
     rows = rows.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
     rows = rows.select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "class", "n", "bins")
     sorted_ = rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
