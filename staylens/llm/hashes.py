@@ -12,7 +12,7 @@ MIX2 = np.uint64(0xC2B2AE3D27D4EB4F)
 
 def word_hashes(words: list[bytes], known: dict[bytes, int]) -> np.ndarray:
     """A 64-bit hash per word, equal in all tasks; ``known`` is the task's memory."""
-    if len(known) > 500_000:
+    if len(known) > 300_000:
         known.clear()
     for w in set(words).difference(known):
         known[w] = xxh3_64_intdigest(w)

@@ -17,7 +17,10 @@ import numpy as np
 END_ID = 1
 
 #: Pieces remembered by one worker.
-_REMEMBERED = 800_000
+_REMEMBERED = 300_000
+
+#: New pieces given to the tokenizers library at a time; bounds what it holds.
+_LEARNED = 20_000
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -53,11 +56,12 @@ class Encoder:
 
     def _encode_new(self, pieces: list[bytes]) -> None:
         plain = [p for p in pieces if b"\x01" not in p] if self.joined else []
-        if plain:
-            ids = self._ids(" \x01 ".join([p.decode() for p in plain]))
+        for first in range(0, len(plain), _LEARNED):
+            part = plain[first : first + _LEARNED]
+            ids = self._ids(" \x01 ".join([p.decode() for p in part]))
             ends = np.append(np.flatnonzero(ids == self.mark[0]), len(ids)).tolist()
             data, start = ids.tobytes(), 0
-            for piece, end in zip(plain, ends, strict=True):
+            for piece, end in zip(part, ends, strict=True):
                 self.known[piece] = data[4 * start : 4 * end]
                 start = end + 1
         for piece in pieces:
