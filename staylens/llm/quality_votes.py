@@ -1,7 +1,7 @@
 """Quality filtering by weak supervision.
 
 Heuristic rules look at a text and vote: good, bad, or abstain.  No rule can
-reject a text alone.  Expectation-maximisation over all vote patterns of the
+reject a text alone, so frequent kinds of damage are looked at by two.  Expectation-maximisation over all vote patterns of the
 corpus estimates how often each rule votes right on good and on bad texts,
 and every text gets the posterior probability of being good.
 
@@ -35,6 +35,8 @@ SIGNALS = {
     "n_lines": "bigint",
     "n_upper": "bigint",
     "n_marks": "bigint",
+    "n_symbol_words": "bigint",
+    "n_distinct": "bigint",
 }
 
 #: Least posterior probability of a text worth keeping.
@@ -55,13 +57,16 @@ RULES = {
     "repeated_words": ("n_repeat_words / n_words", 0.2, 0.05),
     "upper_case": ("n_upper / word_chars", 0.3, 0.12),
     "exclamations": ("n_marks / n_words", 0.15, 0.03),
+    "symbol_words": ("n_symbol_words / n_words", 0.3, 0.1),
+    "variety": ("if(n_words < 20, null, -n_distinct * power(n_words, -0.5))", -2, -4),
 }
 
 
 def text_signals(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and the ``SIGNALS`` of every text: words, code points in words,
     symbols ``#*$%&|<>``, lines equal to an earlier one, words inside 5-word
-    windows that occur again in the text, lines, capitals and exclamation marks."""
+    windows that occur again in the text, lines, capitals, exclamation marks,
+    words with a symbol and different words."""
 
     def measure(batch, texts):
         return pa.RecordBatch.from_arrays([batch.column(key), *_measured(texts)], [key, *SIGNALS])
@@ -79,16 +84,19 @@ def _measured(texts: list[bytes | None]) -> list[pa.Array]:
         hashes.append(np.fromiter(map(hash, words), np.int64, len(words)))
         lines = [x for x in value.split(b"\n") if x.strip()]
         joined = b"".join(words)
+        symbols = len(value) - len(value.translate(None, _SYMBOLS))
         rows.append(
             (
                 len(words),
                 len(joined.decode()),
-                len(value) - len(value.translate(None, _SYMBOLS)),
+                symbols,
                 len(lines) - len(set(lines)),
                 0,
                 len(lines),
                 len(joined) - len(joined.translate(None, _UPPER)),
                 value.count(b"!"),
+                sum(w != w.translate(None, _SYMBOLS) for w in words) if symbols else 0,
+                len(set(words)),
             )
         )
     table = np.array(rows, np.int64)
@@ -130,36 +138,42 @@ def votes(signals: DataFrame) -> DataFrame:
     return signals.withColumn("votes", F.concat(*[vote(*rule) for rule in RULES.values()]))
 
 
-def estimate(counts: dict[str, int], prior: float = 0.85, rounds: int = 200) -> dict[str, float]:
+def estimate(
+    counts: dict[str, int], prior: float = 0.85, start_texts: float = 10, rounds: int = 200
+) -> dict[str, float]:
     """Posterior probability of good for each vote pattern.
 
     Two-class expectation-maximisation over the pattern counts.  Each rule
     looks for one kind of damage, so the start has it notice one bad text in
     four and call three good texts in a thousand bad.  The start also enters
-    every estimate as pseudo-counts, as a share of all texts: heavily for good
-    texts, which keeps a frequent kind of damage from passing as normal, and
-    lightly for bad ones, whose rates the corpus mostly decides.
+    every estimate with the weight of ``start_texts`` texts, which keeps rates
+    off zero and leaves them to the corpus.
+
+    A rule that never errs in the corpus would decide alone.  So a text gets
+    the highest of the posteriors that leave out one rule each: only bad votes
+    of two rules or more reject it.
     """
     if not counts:
         return {}
     patterns = sorted(counts)
-    weight = np.array([counts[p] for p in patterns], float)
-    weight /= weight.sum()
+    number = np.array([counts[p] for p in patterns], float)
     seen = np.array([[[v == "g", v == "b"] for v in p] for p in patterns], float)  # pattern, rule, vote
     start = np.array([[0.997, 0.003], [0.75, 0.25]])[:, None, :]  # class good, bad; vote good, bad
-    pseudo = np.array([20.0, 1.0])[:, None, None]
-    rates = np.repeat(start, len(RULES), 1)
+    rates = np.repeat(start, seen.shape[1], 1)
     good = prior
     for _ in range(rounds):
-        score = np.einsum("prv,crv->pc", seen, np.log(rates)) + np.log([good, 1 - good])
+        each = np.einsum("prv,crv->prc", seen, np.log(rates))
+        score = each.sum(1) + np.log([good, 1 - good])
         posterior = np.exp(score - score.max(1, keepdims=True))
         posterior /= posterior.sum(1, keepdims=True)
-        mass = np.einsum("p,pc,prv->crv", weight, posterior, seen) + pseudo * start
+        mass = np.einsum("p,pc,prv->crv", number, posterior, seen) + start_texts * start
         rates = mass / mass.sum(2, keepdims=True)
-        before, good = good, float((weight @ posterior[:, 0] + prior) / 2)
+        before, good = good, float((number @ posterior[:, 0] + start_texts * prior) / (number.sum() + start_texts))
         if abs(good - before) < 1e-9:
             break
-    return dict(zip(patterns, posterior[:, 0].tolist()))
+    without = score[:, None, :] - each  # pattern, rule left out, class
+    bad = np.exp(np.clip(without[..., 1] - without[..., 0], -700, 700)).min(1)
+    return dict(zip(patterns, (1 / (1 + bad)).tolist()))
 
 
 def _posteriors(voted: DataFrame) -> DataFrame:

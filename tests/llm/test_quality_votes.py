@@ -1,5 +1,6 @@
 """Text measures against plain counting, and the estimated votes."""
 
+import random
 from collections import Counter
 
 from staylens.llm.quality_votes import KEEP_FROM, estimate, keep_good, quality, text_signals
@@ -40,10 +41,23 @@ def test_quality_gives_every_row_a_probability(spark):
     assert quality(docs.limit(0)).count() == 0
 
 
-def test_any_clear_damage_counts_though_other_rules_approve():
-    found = estimate({"ggggggg": 9000, "ggbgggg": 600, "ggggbbb": 300, "-gggggg": 100})
-    assert found["ggggggg"] > 0.9 and found["-gggggg"] > 0.9
-    assert found["ggbgggg"] < 0.5 and found["ggggbbb"] < 0.01
+def test_no_rule_rejects_alone_and_agreeing_rules_do():
+    # The first rule is often wrong, the third and the eighth find the same damage.
+    counts = {"ggggggggg": 9000, "bgggggggg": 900, "ggbggggbg": 600, "ggggbbbgb": 300, "gggbggggg": 20, "bgbggggbg": 60}
+    for size in (1, 1000):
+        found = estimate({p: n * size for p, n in counts.items()})
+        assert min(found["ggggggggg"], found["bgggggggg"], found["gggbggggg"]) > 0.9
+        assert max(found["ggbggggbg"], found["ggggbbbgb"], found["bgbggggbg"]) < 0.01
+
+
+def test_one_odd_trait_is_outvoted_and_damage_is_not(spark):
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("abcdefghij", k=5))
+    prose = [" ".join(word() for _ in range(80)) for _ in range(200)]
+    table = prose[0] + " |||| |||| |||| ||||"
+    texts = [*prose, table, *[t.replace(" ", "### ") for t in prose[:30]], *[f"{word()} " * 300 for _ in range(20)]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert {r["doc_id"] for r in keep_good(docs).collect()} == set(range(201))
 
 
 def test_good_rows_keep_their_columns(spark):
