@@ -8,9 +8,9 @@ and one attention layer over the last 16 to 31 ids corrects the class.
 Everything is learned from all training texts, where they lie.  Neighbouring
 ids are counted by Spark.  Pairs with a share of 1 / ``PAIRS`` of all, of which
 there can't be more than that, come back; the counts of single ids stand in for
-the others.  For the attention layer each task trains on its own texts, on every
-eighth block of each round, and Spark averages the weights over the tasks, so
-the training data grow with the corpus while the result keeps its size.
+the others.  For the attention layer each task trains on its own texts and Spark
+averages the weights over the tasks.  The rounds share the blocks out among them,
+so every block is learned from once, and the result keeps its size.
 
 A text is scored in overlapping windows of 32 symbols: the first half is only
 context, the second half is scored, so each id counts once.
@@ -25,7 +25,7 @@ ids count as one document and get one row, as do rows without an id.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from types import SimpleNamespace
 
@@ -53,7 +53,6 @@ _SHAPES = {
     "value": (_WIDTH, _WIDTH),
     "out": (_WIDTH, _CLASSES),
 }
-_EVERY = 8
 
 
 class Vocabulary:
@@ -201,29 +200,35 @@ def _learned(rows: DataFrame) -> Vocabulary:
     return Vocabulary(counts, often["pair"].to_numpy(), often["number"].to_numpy())
 
 
-def _trained(rows: DataFrame, vocabulary, weights: dict[str, np.ndarray], turn: int) -> dict[str, np.ndarray]:
+def train(own, weights: dict[str, np.ndarray], parts: Iterable[list[np.ndarray]], turn: int, rounds: int) -> tuple[dict[str, np.ndarray], int]:
+    """Weights after the blocks of round ``turn`` out of ``rounds``, and the steps taken."""
+    w = {k: x.copy() for k, x in weights.items()}
+    mean = {k: np.zeros_like(x) for k, x in w.items()}
+    square = {k: np.zeros_like(x) for k, x in w.items()}
+    steps = 0
+    for texts in parts:
+        ids, before = _before(texts)
+        at, inside, _ = windows(texts)
+        chosen = np.arange(turn, len(at), rounds)
+        for part in np.array_split(chosen, -(-len(chosen) // 256)) if len(chosen) else []:
+            read, seen = before[at[part]], inside[part]
+            target, scored = own.target[ids[at[part, _BLOCK:]]], seen[:, _BLOCK:]
+            steps += 1
+            prior = own.prior[read[:, _BLOCK:].ravel()]
+            for k, g in gradient(w, prior, own.symbol[read], seen, target, scored).items():
+                mean[k] += 0.1 * (g - mean[k])
+                square[k] += 0.01 * (g * g - square[k])
+                step = mean[k] / (1 - 0.9**steps) / (np.sqrt(square[k] / (1 - 0.99**steps)) + 1e-8)
+                w[k] -= np.float32(0.005) * step
+    return w, steps
+
+
+def _trained(rows: DataFrame, vocabulary, weights: dict[str, np.ndarray], turn: int, rounds: int) -> dict[str, np.ndarray]:
     """One round: every task trains on its share of blocks; the mean of all weights."""
 
     def run(batches):
-        own = SimpleNamespace(**vocabulary.value)
-        w = {k: x.copy() for k, x in weights.items()}
-        mean = {k: np.zeros_like(x) for k, x in w.items()}
-        square = {k: np.zeros_like(x) for k, x in w.items()}
-        steps = 0
-        for texts in chain.from_iterable(map(_texts, batches)):
-            ids, before = _before(texts)
-            at, inside, _ = windows(texts)
-            chosen = np.arange(turn, len(at), _EVERY)
-            for part in np.array_split(chosen, -(-len(chosen) // 256)) if len(chosen) else []:
-                read, seen = before[at[part]], inside[part]
-                target, scored = own.target[ids[at[part, _BLOCK:]]], seen[:, _BLOCK:]
-                steps += 1
-                prior = own.prior[read[:, _BLOCK:].ravel()]
-                for k, g in gradient(w, prior, own.symbol[read], seen, target, scored).items():
-                    mean[k] += 0.1 * (g - mean[k])
-                    square[k] += 0.01 * (g * g - square[k])
-                    step = mean[k] / (1 - 0.9**steps) / (np.sqrt(square[k] / (1 - 0.99**steps)) + 1e-8)
-                    w[k] -= np.float32(0.005) * step
+        texts = chain.from_iterable(map(_texts, batches))
+        w, steps = train(SimpleNamespace(**vocabulary.value), weights, texts, turn, rounds)
         flat = np.concatenate([x.ravel() for x in w.values()]).astype(np.float64)
         columns = [np.arange(len(flat)), flat * steps, np.full(len(flat), steps)]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["place", "total", "steps"])
@@ -271,7 +276,7 @@ def model_scores(docs: DataFrame, held_out: Column, tokenizer: str, rounds: int
 
     vocabulary, weights = context.broadcast(vars(_learned(training))), start_weights()
     for turn in range(rounds):
-        weights = _trained(training, vocabulary, weights, turn)
+        weights = _trained(training, vocabulary, weights, turn, rounds)
 
     def score(batches):
         own = SimpleNamespace(**vocabulary.value)

@@ -55,6 +55,20 @@ def test_next_ids_sum_to_one():
         assert math.isclose(longer.sum(), 10 ** lm.log_probabilities(vocabulary, weights, [stem])[0], rel_tol=1e-3)
 
 
+def test_rounds_together_learn_from_every_id(monkeypatch):
+    vocabulary, weights, texts = small_model()
+    learned = []
+
+    def gradient(w, prior, read, seen, target, scored):
+        learned.extend(target[scored])
+        return {k: np.zeros_like(x) for k, x in w.items()}
+
+    monkeypatch.setattr(lm, "gradient", gradient)
+    for turn in range(2):
+        lm.train(vocabulary, weights, [texts, texts[3:]], turn, 2)
+    assert Counter(learned) == Counter(vocabulary.target[np.concatenate([*texts, *texts[3:]])])
+
+
 def made_up_documents():
     rng = random.Random(4)
     sentence = lambda: " ".join([rng.choice(["the cat", "A dog"]), rng.choice(["sees", "hears"]), rng.choice(["it", "them"])])
