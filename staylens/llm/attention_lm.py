@@ -6,9 +6,9 @@ share one.  Both steps start from the corpus-wide counts of neighbouring ids,
 and one attention layer over the last 16 to 31 ids corrects the class.
 
 Everything is learned from all training texts, where they lie.  Neighbouring
-ids are counted by Spark.  Pairs with a share of 1 / ``PAIRS`` of all, of which
-there can't be more than that, come back; the counts of single ids stand in for
-the others.  For the attention layer each task trains on its own texts and Spark
+ids are counted by Spark, which also sums all pairs by first id and class.  The
+most frequent pairs, ``PAIRS`` at most, are sent to the tasks; texts meet the
+counts of all others in a join, so no pair is lost.  For the attention layer each task trains on its own texts and Spark
 averages the weights over the tasks.  The rounds share the blocks out among them,
 so every block is learned from once, and the result keeps its size.
 
@@ -55,21 +55,39 @@ _SHAPES = {
 }
 
 
+def _ranks(counts: np.ndarray) -> np.ndarray:
+    rank = np.empty(len(counts), np.int64)
+    rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
+    return rank
+
+
+def _classes(counts: np.ndarray) -> np.ndarray:
+    return np.minimum(_ranks(counts), _CLASSES - 1).astype(np.int16)
+
+
+def class_sums(target: np.ndarray, pairs: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cells of first id and class of the second, with the occurrences and the
+    number of the pairs in each."""
+    cells, place = np.unique((pairs >> 16) * _CLASSES + target[pairs & 0xFFFF], return_inverse=True)
+    return cells, np.bincount(place, number, len(cells)), np.bincount(place, minlength=len(cells))
+
+
 class Vocabulary:
     """Symbols and classes of ids, and the pair model, from the counts of the
     training texts: ``counts`` per id, and ``number`` per pair in ``pairs``
-    (sorted, the first id in the upper 16 bits)."""
+    (sorted, the first id in the upper 16 bits).  Where those are not all pairs,
+    ``sums`` has what ``class_sums`` gives for all."""
 
-    def __init__(self, counts: np.ndarray, pairs: np.ndarray, number: np.ndarray):
-        rank = np.empty(len(counts), np.int64)
-        rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
+    def __init__(self, counts: np.ndarray, pairs: np.ndarray, number: np.ndarray, sums: tuple | None = None):
+        rank = _ranks(counts)
         self.symbol = np.minimum(rank, _SYMBOLS - 1).astype(np.int16)
-        self.target = np.minimum(rank, _CLASSES - 1).astype(np.int16)
-        first, second = pairs >> 16, pairs & 0xFFFF
+        self.target = _classes(counts)
+        second = pairs & 0xFFFF
+        cells, total, kinds = sums or class_sums(self.target, pairs, number)
         # An id with many different followers leaves more room for new ones.
-        unseen = np.bincount(first, minlength=len(counts)) + 1.0
+        unseen = np.bincount(cells // _CLASSES, kinds, len(counts)) + 1.0
         single = (counts + 1) / (counts + 1).sum()
-        after = np.bincount(first * _CLASSES + self.target[second], number, len(counts) * _CLASSES)
+        after = np.bincount(cells, total, len(counts) * _CLASSES)
         after = after.reshape(-1, _CLASSES) + unseen[:, None] * np.bincount(self.target, single, _CLASSES)
         #: Log probability of each class after an id.
         self.prior = np.log(after / after.sum(1, keepdims=True)).astype(np.float32)
@@ -95,6 +113,19 @@ def within(vocabulary: Vocabulary, before: np.ndarray, ids: np.ndarray) -> np.nd
     return result
 
 
+def rare_pairs(vocabulary: Vocabulary, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of a text whose counts the vocabulary lacks though ``within`` needs
+    them, how often each occurs, and what ``within`` took for its count."""
+    ids, before = _before([text])
+    pair = before.astype(np.uint32) << np.uint32(16) | ids
+    pair, times = np.unique(pair[vocabulary.target[ids] == _CLASSES - 1], return_counts=True)
+    if len(vocabulary.pairs):
+        place = np.minimum(np.searchsorted(vocabulary.pairs, pair), len(vocabulary.pairs) - 1)
+        rare = vocabulary.pairs[place] != pair
+        pair, times = pair[rare], times[rare]
+    return pair.astype(np.int64), times, (vocabulary.unseen[pair >> 16] * vocabulary.single[pair & 0xFFFF]).astype(float)
+
+
 def start_weights() -> dict[str, np.ndarray]:
     """The same start in all tasks.  With ``out`` at zero the model is the pair model."""
     rng = np.random.default_rng(0)
@@ -181,8 +212,9 @@ def _texts(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
         yield texts
 
 
-def _learned(rows: DataFrame) -> Vocabulary:
-    """The vocabulary and pair model of all texts of ids."""
+def _learned(rows: DataFrame) -> tuple[Vocabulary, DataFrame | None]:
+    """The vocabulary and pair model of all texts of ids, and ``pair, number`` of
+    the pairs that are too many to be in it."""
 
     def count(batches):
         for batch in batches:
@@ -196,8 +228,25 @@ def _learned(rows: DataFrame) -> Vocabulary:
     single = counted.groupBy(F.expr("pair & 65535").alias("id")).agg(F.sum("number").alias("number")).toArrow()
     counts = np.zeros(1 << 16)
     counts[single["id"].to_numpy()] = single["number"].to_numpy()
-    often = counted.where(F.col("number") * PAIRS >= int(counts.sum())).toArrow().sort_by("pair")
-    return Vocabulary(counts, often["pair"].to_numpy(), often["number"].to_numpy())
+    target = _classes(counts)
+
+    def add(batches):
+        for batch in batches:
+            sums = class_sums(target, batch.column("pair").to_numpy(), batch.column("number").to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in sums], ["cell", "total", "kinds"])
+
+    cells = counted.mapInArrow(add, "cell bigint, total bigint, kinds bigint")
+    cells = cells.groupBy("cell").agg(F.sum("total").alias("total"), F.sum("kinds").alias("kinds")).toArrow()
+    # The least power of two from which on there are no more than PAIRS pairs.
+    sizes = dict(counted.groupBy(F.length(F.bin("number"))).count().collect())
+    least, room = max(sizes, default=0) + 1, PAIRS
+    while least > 1 and sizes.get(least - 1, 0) <= room:
+        least -= 1
+        room -= sizes.get(least, 0)
+    often = counted.where(F.col("number") >= 1 << (least - 1)).toArrow().sort_by("pair")
+    sums = tuple(cells[c].to_numpy() for c in ("cell", "total", "kinds"))
+    vocabulary = Vocabulary(counts, often["pair"].to_numpy(), often["number"].to_numpy(), sums)
+    return vocabulary, counted.where(F.col("number") < 1 << (least - 1)) if least > 1 else None
 
 
 def train(own, weights: dict[str, np.ndarray], parts: Iterable[list[np.ndarray]], turn: int, rounds: int) -> tuple[dict[str, np.ndarray], int]:
@@ -261,7 +310,7 @@ def log_probabilities(vocabulary: Vocabulary, weights: dict[str, np.ndarray], te
 
 
 def model_scores(docs: DataFrame, held_out: Column, tokenizer: str, rounds: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key, score`` of every row; texts that are not ``held_out`` train the model."""
+    """Parts of ``key, score``, to be summed by key; texts that are not ``held_out`` train the model."""
     context = docs.sparkSession.sparkContext
     definition = context.broadcast(open(tokenizer, encoding="utf-8").read())
 
@@ -274,7 +323,8 @@ def model_scores(docs: DataFrame, held_out: Column, tokenizer: str, rounds: int
     encoded = stored(map_texts(rows, f"`{key}` {kind}, held_out boolean, ids binary", encode))
     training = encoded.where("not held_out")
 
-    vocabulary, weights = context.broadcast(vars(_learned(training))), start_weights()
+    learned, others = _learned(training)
+    vocabulary, weights = context.broadcast(vars(learned)), start_weights()
     for turn in range(rounds):
         weights = _trained(training, vocabulary, weights, turn, rounds)
 
@@ -285,7 +335,23 @@ def model_scores(docs: DataFrame, held_out: Column, tokenizer: str, rounds: int
                 scores = np.concatenate([log_probabilities(own, weights, texts) for texts in _texts(batch)])
                 yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(scores)], [key, "score"])
 
-    return encoded.select(key, "ids").mapInArrow(score, f"`{key}` {kind}, score double")
+    scored = encoded.select(key, "ids").mapInArrow(score, f"`{key}` {kind}, score double")
+    if others is None:
+        return scored
+
+    def look_up(batches):
+        own = SimpleNamespace(**vocabulary.value)
+        for batch in batches:
+            for i, value in enumerate(batch.column("ids")):
+                pair, times, taken = rare_pairs(own, np.frombuffer(value.as_buffer(), np.uint16))
+                if len(pair):
+                    owner = batch.column(key).take(pa.array(np.full(len(pair), i)))
+                    columns = [owner, *map(pa.array, (pair, times, taken))]
+                    yield pa.RecordBatch.from_arrays(columns, [key, "pair", "times", "taken"])
+
+    rare = encoded.select(key, "ids").mapInArrow(look_up, f"`{key}` {kind}, pair bigint, times bigint, taken double")
+    gain = F.expr("times * log10(1 + number / taken)").alias("score")
+    return scored.unionByName(rare.join(others, "pair").select(key, gain))
 
 
 def word_scores(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text") -> DataFrame:

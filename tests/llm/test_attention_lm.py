@@ -92,6 +92,23 @@ def test_scores(spark):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+def test_scores_do_not_depend_on_how_many_pairs_are_sent(spark, monkeypatch):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(300)]
+    docs = [(i, " ".join(rng.choices(words, k=60))) for i in range(60)]
+    frame = spark.createDataFrame(docs, "doc_id int, text string").coalesce(1)
+
+    def found():
+        parts = lm.model_scores(frame, F.col("doc_id") % 7 == 2, tokenizer_path())
+        return {r[0]: r[1] for r in parts.groupBy("doc_id").agg(F.sum("score")).collect()}
+
+    everything = found()
+    for most in (200, 0):
+        monkeypatch.setattr(lm, "PAIRS", most)
+        fewer = found()
+        assert all(math.isclose(everything[k], fewer[k], rel_tol=1e-4) for k in everything)
+
+
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "doc_id int, text string")
     assert lm.scores(frame, F.lit(False), tokenizer_path()).count() == 0
