@@ -12,8 +12,9 @@ two entities never get the same one (distinctness); and none keeps its value.
 key the originals can't be told from the surrogates.
 
 Entities: e-mail addresses, IPv4 addresses, card and account numbers of 13 to
-19 digits, phone and social security numbers, values assigned to passwords,
-tokens and keys, and known first names with the family name after them.
+19 digits, IBANs, phone numbers (international, and national ones with an area
+code), social security numbers, values assigned to passwords, tokens and keys,
+and known first names with up to two family names after them.
 
 Defined results: null and empty texts stay; rows are independent, so repeated
 rows get equal results; all other columns are kept by ``replace_entities``.
@@ -34,29 +35,100 @@ from staylens.llm.frames import chunks, keyed_text, map_texts
 
 #: Common first names by script and gender.
 FIRST_NAMES = {
-    "latin_female": "Alice Anna Camille Carmen Charlotte Claire Elena Emily Emma Grace Hannah Ingrid Julia Laura Lucia Maria Marie Martha Nina Olivia Rosa Sarah Sofia Sophie".split(),
-    "latin_male": "Adam Anton Carlos Daniel David Diego Erik Felix George Henry Hugo James John Jonas Jorge Karl Louis Lukas Martin Oliver Pablo Peter Thomas William".split(),
-    "cyrillic_female": "Анна Вера Дарья Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    "cyrillic_male": "Алексей Андрей Борис Виктор Дмитрий Иван Михаил Николай Олег Сергей".split(),
+    "latin_female": """
+        Abigail Adriana Agnes Alejandra Alexandra Alice Alicia Amanda Amelia Amélie Amy Ana Andrea
+        Angela Angelika Anita Anja Anke Ann Anna Anne Annette Antonia Ariane Ashley Astrid Audrey
+        Aurélie Barbara Beatrice Beatriz Bettina Birgit Brenda Brigitte Camila Camille Carla Carmen
+        Carol Carolina Caroline Catherine Cécile Céline Chantal Charlotte Chiara Chloé Christina
+        Christine Cindy Claire Clara Claudia Cristina Cynthia Daniela Deborah Denise Diana Donna Dorothy
+        Edith Elena Eleanor Élise Elisabeth Elizabeth Ella Ellen Élodie Emily Emma Erika Esther Eva
+        Evelyn Fernanda Fiona Florence Françoise Franziska Gabriela Gabriele Geneviève Gisela Gloria
+        Grace Greta Hannah Heather Heidi Heike Helen Helena Hélène Ines Inés Ingrid Irene Isabel
+        Isabella Isabelle Jacqueline Jana Jane Janet Janice Jennifer Jessica Joan Johanna Josefina Joyce
+        Juana Judith Julia Juliette Julie Karen Karin Katharina Katherine Kathleen Katja Kelly Kimberly
+        Laura Lauren Léa Lena Leonie Linda Lisa Lucia Lucía Lucie Luisa Madison Maike Manon Manuela
+        Margaret Margarita María Maria Marie Marina Marion Marta Martha Martina Martine Mary Mathilde
+        Megan Melanie Melissa Mia Michelle Mónica Monica Monika Monique Nancy Natalia Nathalie Nicole
+        Nina Nuria Olivia Pamela Patricia Paula Pauline Petra Pilar Rachel Raquel Rebecca Regina Renate
+        Rosa Ruth Sabine Samantha Sandra Sara Sarah Sharon Silke Silvia Simone Sofia Sofía Sonia Sophia
+        Sophie Stefanie Stephanie Susan Susana Susanne Sylvie Tanja Teresa Theresa Ursula Ute Valentina
+        Valérie Vanessa Verónica Véronique Victoria Virginie Yolanda Yvonne Zoé
+    """.split(),
+    "latin_male": """
+        Aaron Adam Adrian Alain Alan Albert Alberto Alejandro Alexander Alexandre Alfonso Alfred Álvaro
+        Andreas Andrés Andrew Anthony Antoine Anton Antonio Arnaud Arthur Benjamin Benoît Bernard Bernd
+        Brandon Brian Bruno Carl Carlos Charles Christoph Christophe Christopher Claude Clément Cristian
+        Cyril Damien Daniel David Dennis Didier Diego Dieter Dirk Donald Douglas Edward Eduardo Emilio
+        Emmanuel Enrique Eric Éric Erik Ernst Ethan Étienne Fabian Felipe Felix Fernando Florian
+        Francisco François Frank Franz Frédéric Friedrich Gabriel Gary Georg George Georges Gérard
+        Gerhard Gonzalo Gregory Guillaume Günter Gustavo Hans Harald Harold Heinrich Heinz Helmut Henri
+        Henry Holger Horst Hugo Ignacio Isaac Ivan Iván Jacob Jacques Jaime James Jan Jason Javier Jean
+        Jeffrey Jens Jérôme Jeremy Jesús Joachim Joaquín Joel Johannes John Jonas Jonathan Jordan Jorge
+        José Joseph Joshua Juan Julien Jürgen Justin Karl Keith Kenneth Kevin Klaus Kurt Larry Laurent
+        Leon Liam Logan Lorenzo Louis Luc Lucas Luis Lukas Manfred Manuel Marc Marcel Marco Marcos Mario
+        Markus Martin Mathieu Matthew Matthias Maurice Max Maximilian Michael Michel Miguel Nathan
+        Nicholas Nicolas Niklas Noah Norbert Olaf Oliver Olivier Óscar Oscar Pablo Pascal Patrick Paul
+        Pedro Peter Philip Philipp Philippe Pierre Rafael Rainer Ralf Ralph Ramón Raúl Raymond René
+        Ricardo Richard Robert Roberto Rodrigo Roger Roland Rolf Ronald Rubén Rudolf Ryan Samuel
+        Santiago Scott Sean Sebastian Sébastien Sergio Simon Stefan Stéphane Stephen Steven Sven Théo
+        Theodor Thierry Thomas Timothy Tobias Tomás Tyler Uwe Victor Vincent Walter Werner William
+        Wolfgang Xavier Yves Zachary
+    """.split(),
+    "cyrillic_female": """
+        Александра Алина Алла Анастасия Анна Валентина Валерия Варвара Вера Вероника Виктория Галина
+        Дарья Евгения Екатерина Елена Елизавета Зинаида Инна Ирина Кристина Ксения Лариса Лидия Людмила
+        Маргарита Марина Мария Надежда Наталья Нина Оксана Олеся Ольга Полина Раиса Светлана София
+        Тамара Татьяна Ульяна Юлия Яна
+    """.split(),
+    "cyrillic_male": """
+        Александр Алексей Анатолий Андрей Антон Артём Борис Вадим Валентин Валерий Василий Виктор
+        Виталий Владимир Вячеслав Геннадий Георгий Григорий Даниил Денис Дмитрий Евгений Егор Иван Игорь
+        Илья Кирилл Константин Леонид Максим Михаил Никита Николай Олег Павел Пётр Роман Сергей
+        Станислав Степан Тимофей Фёдор Юрий Ярослав
+    """.split(),
 }
 _GROUP = {name: group for group, names in FIRST_NAMES.items() for name in names}
 
+#: Length of the account numbers (IBAN) of each country.
+IBAN_LENGTHS = {
+    n: countries.split()
+    for n, countries in {
+        15: "NO", 16: "BE", 18: "DK FI NL", 19: "MK SI", 20: "AT BA EE LT LU XK", 21: "CH HR LI LV",
+        22: "BG DE GB GE IE ME RS", 23: "AE GI IL", 24: "AD CZ ES MD RO SA SE SK TN", 25: "PT", 26: "IS TR",
+        27: "FR GR IT MC SM", 28: "AL AZ BY CY HU PL", 29: "BR UA", 31: "MT",
+    }.items()
+}
+
 _LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ"]
+_LETTERS += ["áàâäãåæéèêëíìîïóòôöõøœúùûüý", "ñçšžčćłńśźřďť"]
 _ALPHABETS = {c: a for a in ["0123456789", *_LETTERS, *[a.upper() for a in _LETTERS]] for c in a}
 _RESERVED = re.compile(r"(?i)(^|\.)(example(\.(com|net|org))?|test|invalid|localhost)$")
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_CAPITAL = "[" + "".join(c for c in map(chr, range(0x41, 0x530)) if c.isupper()) + "]"
+_LETTER = r"[^\W\d_]"
+_FAMILY = rf"(?:(?:de|del|la|las|los|da|di|du|le|van|von|der|den|zu)\ )*(?:{_CAPITAL}['’])?{_CAPITAL}{_LETTER}+(?:[-'’]{_LETTER}+)*"
+_INITIALS = sorted({n[0] for n in _GROUP})
+_FIRST = "|".join(f"{c}(?:{'|'.join(n[1:] for n in _GROUP if n[0] == c)})" for c in _INITIALS)
+_IBAN = "|".join(rf"(?:{'|'.join(c)})\d\d(?:\ ?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_LENGTHS.items())
 _ENTITY = re.compile(
     rf"""(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]+)
     |(?:(?i:password|passwd|secret|token|api[_-]?key|access[_-]?key)["']?\s*[=:]\s*["']?)(?P<secret>[A-Za-z0-9_/+-]{{8,}})
     |(?<![\d.])(?P<ip>(?:{_OCTET}\.){{3}}{_OCTET})(?!\.?\d)
     |(?<![\w-])(?P<ssn>\d{{3}}-\d{{2}}-\d{{4}})(?![\w-])
+    |(?<!\w)(?P<iban>{_IBAN})(?!\w)
     |(?<!\d)(?P<card>\d(?:[ -]?\d){{12,18}})(?!\d)
-    |(?<![\w+])(?P<phone>(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)|\d{{2,4}})[ .-]?\d{{3}}[ .-]?\d{{4}})(?!\d)
-    |(?<!\w)(?P<name>(?:{"|".join(_GROUP)})(?:\ [A-ZА-Я][a-zа-я]+)?)(?!\w)""",
+    |(?<![\w+])(?P<phone>
+        (?:\+1[ .-]?)?(?:\(\d{{2,4}}\)|\d{{2,4}})[ .-]?\d{{3}}[ .-]?\d{{4}}
+        |\+\d(?:[ .-]?(?:\(\d{{1,4}}\)|\d)){{7,14}}
+        |0\d(?:[ .-]\d\d){{4}}
+        |0\d{{2,4}}[ /-]\d{{3,4}}[ -]?\d{{3,4}}
+    )(?!\d)
+    |(?<!\w)(?={_CAPITAL})(?P<name>(?:{_FIRST})(?!\w)(?:\ {_FAMILY}){{0,2}})(?!\w)""",
     re.X,
 )
-_HINT = re.compile(rb"[0-9@=:]")
+#: Besides digits and marks, the first bytes of typographic quotes, which can touch a name.
+_HINT = re.compile(rb"[0-9@=:\xc2\xe2]")
 _NAME_BYTES = {n.encode() for n in _GROUP}
 _ONLY_LETTERS = bytes(c if 65 <= c <= 90 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
@@ -142,6 +214,16 @@ class Surrogates:
             new = [digits[0], *body]
             new.append(next(c for c in "0123456789" if _luhn([*new, c]) == off))
             return "".join(new.pop(0) if c.isdigit() else c for c in text)
+        if kind == "iban":
+            country, account = text[:2], text.replace(" ", "")[2:]
+            if account[:2] == _iban_check(country, account[2:]):
+                account = self.spelled(f"iban|{country}", account[2:])
+                account = _iban_check(country, account) + account
+            else:
+                wrong = lambda t: t[:2] != _iban_check(country, t[2:])
+                account = self.spelled(f"iban|{country}|wrong", account, wrong)
+            new = iter(country + account)
+            return "".join(c if c == " " else next(new) for c in text)
         if kind == "phone" and text.startswith("+"):
             country = re.match(r"\+\d{1,3}?(?=[ .(-])|\+\d", text)[0]
             return country + self.spelled(f"phone|{country}", text[len(country) :])
@@ -153,7 +235,9 @@ class Surrogates:
             first, space, family = text.partition(" ")
             names = FIRST_NAMES[_GROUP[first]]
             first = names[self.next(_GROUP[first], names.index(first), len(names))]
-            return first + space + (self.spelled("family", family) if family else "")
+            return first + space + " ".join(w if w.islower() else self.spelled("family", w) for w in family.split(" "))
+        if kind == "phone":
+            return self.spelled(kind, text, lambda t: (t[0] == "0") == (text[0] == "0"))
         return self.spelled(kind, text)
 
 
@@ -162,6 +246,11 @@ def _luhn(digits: list[str]) -> int:
     return sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(digits))) % 10
 
 
+def _iban_check(country: str, account: str) -> str:
+    """The check digits of an account number."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in f'{account}{country}00')) % 97:02}"
+
+
 def entities(text: bytes | None) -> Iterator[tuple[str, re.Match]]:
     """Type and match of every entity of a text, from left to right."""
     if not text or not (_HINT.search(text) or not _NAME_BYTES.isdisjoint(text.translate(_ONLY_LETTERS).split())):

@@ -7,6 +7,7 @@ from staylens.llm.surrogates import (
     FIRST_NAMES,
     Surrogates,
     _luhn,
+    entities,
     entity_surrogates,
     replace_entities,
     surrogate_clashes,
@@ -51,6 +52,25 @@ def test_surrogates_keep_type_and_distinctness():
     assert Surrogates(b"other").replace("ip", "10.0.0.1") != made.replace("ip", "10.0.0.1")
 
 
+def test_names_phones_and_accounts_of_many_forms():
+    made = Surrogates(b"k")
+    for kind, texts in {
+        "name": ["Laura García", "Anna Müller", "Michael O'Brien", "Jennifer Smith-Jones", "Hans von der Heide", "Pierre Lefèvre", "José García López", "Élodie Çelik", "Пётр Фёдоров"],
+        "phone": ["+44 20 7946 0958", "+33 6 12 34 56 78", "+34 612 345 678", "+49 (0)30 1234567", "+33612345678", "06 12 34 56 78", "020 7946 0958", "0170 1234567", "+1 (543) 555-9258"],
+        "iban": ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "ES9121000418450200051332", "FR1420041010050500013M02606", "GB29 NWBK 6016 1331 9268 19", "DE00370400440532013000"],
+    }.items():
+        for text in texts:
+            found = [(k, m[k]) for k, m in entities(f"so “{text}” and {text}, then".encode())]
+            assert found == [(kind, text)] * 2
+            new = made.replace(kind, text)
+            assert new != text and len(new.split()) == len(text.split())
+            assert [(k, m[k]) for k, m in entities(new.encode())] == [(kind, new)]
+            assert kind == "name" or not set(re.findall(r"\d{4,}", text)) & set(re.findall(r"\d{4,}", new))
+    assert made.replace("iban", "DE89370400440532013000") == made.replace("iban", "DE89 3704 0044 0532 0130 00").replace(" ", "")
+    assert made.replace("name", "Anna García").split()[1] == made.replace("name", "Hans García").split()[1]
+    assert not list(entities("On 01.02.2020 12:30 we sold 1 234 567 of 12,000".encode()))
+
+
 def test_texts(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id int, text string, kind string")
     cleaned = replace_entities(docs, b"k")
