@@ -144,6 +144,12 @@ def test_heavy_hitters_bounds(spark):
         assert abs(est - exact[key]) <= 0.001 * n + n / 201
 
 
+def test_all_heavy_hitters_are_found(spark):
+    df = spark.range(5000).selectExpr("id % 50 as listing_id")
+    got = {r["listing_id"]: r["rows_estimate"] for r in sketches.heavy_hitters(df, "listing_id").collect()}
+    assert got == dict.fromkeys(range(50), 100)
+
+
 def test_approx_distinct_is_close(spark):
     rows = [(g, i % (g * 37 + 1)) for g in range(1, 6) for i in range(5000)]
     df = spark.createDataFrame(rows, "g int, v int")
