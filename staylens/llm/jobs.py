@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,8 @@ from staylens.llm import (
 from staylens.llm.token_ids import tokenizer_path
 from staylens.sources.tables import read_table, shared_dir
 
-#: Key of the surrogates where the session sets no ``spark.staylens.surrogateKey``.
-SURROGATE_KEY = "staylens"
+#: Session setting with the secret key of the surrogates.
+SURROGATE_KEY = "spark.staylens.surrogateKey"
 
 
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,17 +98,17 @@ def near_copy_classes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> bytes:
-    return spark.conf.get("spark.staylens.surrogateKey", SURROGATE_KEY).encode()
+    """The session's key.  A session without one gets a random key, so its
+    surrogates can't be reversed, but another session makes different ones."""
+    if not spark.conf.get(SURROGATE_KEY, None):
+        spark.conf.set(SURROGATE_KEY, secrets.token_hex(32))
+    return spark.conf.get(SURROGATE_KEY).encode()
 
 
 def documents_with_surrogates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents with personal data and secrets replaced, after checking
-    that no two entities of the corpus would become one."""
-    documents, key = read_table(spark, base_dir, "documents"), surrogate_key(spark)
-    clash = surrogates.surrogate_clashes(surrogates.entity_surrogates(documents, key)).first()
-    if clash:
-        raise ValueError(f"two entities of type {clash['kind']} share a surrogate")
-    return surrogates.replace_entities(documents, key)
+    """All documents with personal data and secrets replaced, so that no two
+    entities of the corpus become one."""
+    return surrogates.replace_distinct(read_table(spark, base_dir, "documents"), surrogate_key(spark))
 
 
 def attention_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,16 +1,18 @@
 """Quality filtering by weak supervision.
 
 Heuristic rules look at a text and vote: good, bad, or abstain.  No rule can
-reject a text alone, so frequent kinds of damage are looked at by two.  Expectation-maximisation over all vote patterns of the
-corpus estimates how often each rule votes right on good and on bad texts,
-and every text gets the posterior probability of being good.
+reject a text against the others alone, so frequent kinds of damage are looked
+at by two.  Expectation-maximisation over all vote patterns of the corpus
+estimates how often each rule votes right on good and on bad texts, and every
+text gets the posterior probability of being good.
 
 A pattern is one vote per rule, so there are at most ``3 ** rules`` of them
 however large the corpus is: Spark counts the patterns, the estimation runs
 on those counts, and the posteriors come back as a small broadcast table.
 
 Words are runs of characters other than ASCII white space.  Defined results:
-a null or empty text has no words, gets a bad length vote and abstentions;
+a null, empty or very short text gets a bad length vote and abstentions, since
+shares of a few words say nothing, so it is not kept;
 rows are independent, so repeated rows get equal results.
 """
 
@@ -47,8 +49,12 @@ _UPPER = bytes(range(65, 91))
 _LETTERS = _UPPER + bytes(range(97, 123))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
+#: Words that a text needs before shares of its words mean anything.
+LEAST_WORDS = 20
+
 #: name: (column expression over SIGNALS, bad from, good up to); between the
-#: two bounds, and where the expression is null, the rule abstains.
+#: two bounds, and where the expression is null, the rule abstains; so do all
+#: but the first below ``LEAST_WORDS`` words.
 RULES = {
     "length": ("-n_words", -9, -50),
     "word_length": ("abs(word_chars / n_words - 5.5)", 4.5, 2.5),
@@ -58,7 +64,7 @@ RULES = {
     "upper_case": ("n_upper / word_chars", 0.3, 0.12),
     "exclamations": ("n_marks / n_words", 0.15, 0.03),
     "symbol_words": ("n_symbol_words / n_words", 0.3, 0.1),
-    "variety": ("if(n_words < 20, null, -n_distinct * power(n_words, -0.5))", -2, -4),
+    "variety": ("-n_distinct * power(n_words, -0.5)", -2, -4),
 }
 
 
@@ -131,11 +137,13 @@ def votes(signals: DataFrame) -> DataFrame:
     """``signals`` with a column ``votes``: one of ``g`` (good), ``b`` (bad)
     and ``-`` (abstains) for each rule, in the order of ``RULES``."""
 
-    def vote(expression: str, bad: float, good: float):
+    def vote(name: str, expression: str, bad: float, good: float):
         value = F.expr(re.sub(r"/ (\w+)", r"/ nullif(\1, 0)", expression))
+        if name != "length":
+            value = F.when(F.col("n_words") >= LEAST_WORDS, value)
         return F.when(value >= bad, "b").when(value <= good, "g").otherwise("-")
 
-    return signals.withColumn("votes", F.concat(*[vote(*rule) for rule in RULES.values()]))
+    return signals.withColumn("votes", F.concat(*[vote(name, *rule) for name, rule in RULES.items()]))
 
 
 def estimate(
@@ -150,8 +158,10 @@ def estimate(
     off zero and leaves them to the corpus.
 
     A rule that never errs in the corpus would decide alone.  So a text gets
-    the highest of the posteriors that leave out one rule each: only bad votes
-    of two rules or more reject it.
+    the highest of the posteriors that leave out one rule each: where some rule
+    finds it good, only bad votes of two rules or more reject it.  A text that
+    gets bad votes and no good one counts as bad from the start, which also
+    tells the estimation which class is which.
     """
     if not counts:
         return {}
@@ -160,12 +170,14 @@ def estimate(
     seen = np.array([[[v == "g", v == "b"] for v in p] for p in patterns], float)  # pattern, rule, vote
     start = np.array([[0.997, 0.003], [0.75, 0.25]])[:, None, :]  # class good, bad; vote good, bad
     rates = np.repeat(start, seen.shape[1], 1)
+    refused = ~seen[:, :, 0].any(1) & seen[:, :, 1].any(1)
     good = prior
     for _ in range(rounds):
         each = np.einsum("prv,crv->prc", seen, np.log(rates))
         score = each.sum(1) + np.log([good, 1 - good])
         posterior = np.exp(score - score.max(1, keepdims=True))
         posterior /= posterior.sum(1, keepdims=True)
+        posterior[refused] = [0, 1]
         mass = np.einsum("p,pc,prv->crv", number, posterior, seen) + start_texts * start
         rates = mass / mass.sum(2, keepdims=True)
         before, good = good, float((number @ posterior[:, 0] + start_texts * prior) / (number.sum() + start_texts))
@@ -173,7 +185,7 @@ def estimate(
             break
     without = score[:, None, :] - each  # pattern, rule left out, class
     bad = np.exp(np.clip(without[..., 1] - without[..., 0], -700, 700)).min(1)
-    return dict(zip(patterns, (1 / (1 + bad)).tolist()))
+    return dict(zip(patterns, np.where(refused, 0, 1 / (1 + bad)).tolist()))
 
 
 def _posteriors(voted: DataFrame) -> DataFrame:

@@ -7,17 +7,21 @@ check-digit status, a first name by one of the same gender and script.
 A surrogate is the entity's place in a keyed cyclic order of all strings of
 its format, moved on by one.  So the same entity gets the same surrogate in
 every document, without a table that tasks would have to share (coreference);
-two entities never get the same one (distinctness); and none keeps its value.
-``surrogate_clashes`` checks this over all entities of a corpus.  Without the
-key the originals can't be told from the surrogates.
+two entities hardly ever get the same one, and none keeps its value.
+``extra_steps`` checks this over all entities of a corpus and moves one of two
+that clash on again (distinctness).  Without the key the originals can't be
+told from the surrogates.
 
 Entities: e-mail addresses, IPv4 addresses, card and account numbers of 13 to
 19 digits, IBANs, phone numbers (international, and national ones with an area
 code), social security numbers, values assigned to passwords, tokens and keys,
-and known first names with up to two family names after them.
+known first names with up to two family names after them, and family names
+after a title or where the same text has them in a full name.
 
-Defined results: null and empty texts stay; rows are independent, so repeated
-rows get equal results; all other columns are kept by ``replace_entities``.
+Defined results: null and empty texts stay; a value without any letter or digit,
+such as the line of a blank form, is no entity; values of any length are
+replaced; rows are independent, so repeated rows get equal results; all other
+columns are kept by ``replace_entities``.
 """
 
 from __future__ import annotations
@@ -100,20 +104,28 @@ IBAN_LENGTHS = {
 }
 
 _LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ"]
-_LETTERS += ["áàâäãåæéèêëíìîïóòôöõøœúùûüý", "ñçšžčćłńśźřďť"]
+_LETTERS += ["áàâäãåæéèêëíìîïóòôöõøœúùûüý", "ñçšžčćłńśźřďť", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
 _ALPHABETS = {c: a for a in ["0123456789", *_LETTERS, *[a.upper() for a in _LETTERS]] for c in a}
+_HEX = dict.fromkeys("0123456789abcdef", "0123456789abcdef")
+
+#: Characters of a long value that are moved together.
+_PIECE = 64
 _RESERVED = re.compile(r"(?i)(^|\.)(example(\.(com|net|org))?|test|invalid|localhost)$")
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _CAPITAL = "[" + "".join(c for c in map(chr, range(0x41, 0x530)) if c.isupper()) + "]"
 _LETTER = r"[^\W\d_]"
-_FAMILY = rf"(?:(?:de|del|la|las|los|da|di|du|le|van|von|der|den|zu)\ )*(?:{_CAPITAL}['’])?{_CAPITAL}{_LETTER}+(?:[-'’]{_LETTER}+)*"
+_FAMILY_WORD = rf"(?:{_CAPITAL}['’])?{_CAPITAL}{_LETTER}+(?:[-'’](?!s\b){_LETTER}+)*"
+_FAMILY = rf"(?:(?:de|del|la|las|los|da|di|du|le|van|von|der|den|zu)\ )*{_FAMILY_WORD}"
 _INITIALS = sorted({n[0] for n in _GROUP})
 _FIRST = "|".join(f"{c}(?:{'|'.join(n[1:] for n in _GROUP if n[0] == c)})" for c in _INITIALS)
+#: Forms of address that a family name follows.
+TITLES = "Mr Mrs Ms Miss Dr Prof Herr Herrn Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra".split()
+_TITLE = "|".join(rf"{t}\.?" for t in TITLES)
 _IBAN = "|".join(rf"(?:{'|'.join(c)})\d\d(?:\ ?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_LENGTHS.items())
 _ENTITY = re.compile(
     rf"""(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]+)
-    |(?:(?i:password|passwd|secret|token|api[_-]?key|access[_-]?key)["']?\s*[=:]\s*["']?)(?P<secret>[A-Za-z0-9_/+-]{{8,}})
+    |(?:(?i:password|passwd|secret|token|api[_-]?key|access[_-]?key)["']?\s*[=:]\s*["']?)(?P<secret>(?=[_/+-]*[A-Za-z0-9])[A-Za-z0-9_/+-]{{8,}})
     |(?<![\d.])(?P<ip>(?:{_OCTET}\.){{3}}{_OCTET})(?!\.?\d)
     |(?<![\w-])(?P<ssn>\d{{3}}-\d{{2}}-\d{{4}})(?![\w-])
     |(?<!\w)(?P<iban>{_IBAN})(?!\w)
@@ -124,23 +136,29 @@ _ENTITY = re.compile(
         |0\d(?:[ .-]\d\d){{4}}
         |0\d{{2,4}}[ /-]\d{{3,4}}[ -]?\d{{3,4}}
     )(?!\d)
-    |(?<!\w)(?={_CAPITAL})(?P<name>(?:{_FIRST})(?!\w)(?:\ {_FAMILY}){{0,2}})(?!\w)""",
+    |(?<!\w)(?={_CAPITAL})(?:
+        (?P<name>(?:{_FIRST})(?!\w)(?:\ {_FAMILY}){{0,2}})
+        |(?:{_TITLE})\ (?P<family>{_FAMILY})
+    )(?!\w)""",
     re.X,
 )
+_FAMILY_ALONE = re.compile(rf"(?<!\w)(?P<family>{_FAMILY_WORD})(?!\w)")
 #: Besides digits and marks, the first bytes of typographic quotes, which can touch a name.
 _HINT = re.compile(rb"[0-9@=:\xc2\xe2]")
-_NAME_BYTES = {n.encode() for n in _GROUP}
+_NAME_BYTES = {n.encode() for n in [*_GROUP, *TITLES]}
 _ONLY_LETTERS = bytes(c if 65 <= c <= 90 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
 
 class Surrogates:
-    """Replacements under one secret key."""
+    """Replacements under one secret key.  ``steps`` names entities, as type
+    and text, that go further than one step, and how much further."""
 
-    def __init__(self, key: bytes):
+    def __init__(self, key: bytes, steps: dict[tuple[str, str], int] | None = None):
         self.key = hashlib.blake2b(key, digest_size=32).digest()
+        self.steps = steps or {}
 
     def _round(self, kind: str, i: int, value: int, modulus: int) -> int:
-        made = hashlib.blake2b(f"{kind}|{i}|{value}".encode(), key=self.key, digest_size=32).digest()
+        made = hashlib.blake2b(f"{kind}|{i}|{value:x}".encode(), key=self.key, digest_size=32).digest()
         return int.from_bytes(made, "big") % modulus
 
     def next(self, kind: str, place: int, total: int) -> int:
@@ -170,30 +188,47 @@ class Surrogates:
             if found < total:
                 return found
 
-    def spelled(self, kind: str, text: str, fits: Callable[[str], bool] = lambda _: True) -> str:
+    def spelled(
+        self, kind: str, text: str, fits: Callable[[str], bool] = lambda _: True, alphabets: dict[str, str] = _ALPHABETS
+    ) -> str:
         """The next text with the same shape: digits, vowels and consonants,
         capitals and other characters where they were.  ``fits`` narrows the
         texts to a class that holds ``text``."""
-        shape = "".join(_ALPHABETS[c][0] if c in _ALPHABETS else c for c in text)
         while True:
-            place, total = 0, 1
-            for c in text:
-                if c in _ALPHABETS:
-                    place = place * len(_ALPHABETS[c]) + _ALPHABETS[c].index(c)
-                    total *= len(_ALPHABETS[c])
-            if total == 1:
-                return text
-            place, made = self.next(f"{kind}|{shape}", place, total), []
-            for c in reversed(text):
-                if c in _ALPHABETS:
-                    place, digit = divmod(place, len(_ALPHABETS[c]))
-                    c = _ALPHABETS[c][digit]
-                made.append(c)
-            text = "".join(reversed(made))
+            made = []
+            for first in range(0, len(text), _PIECE):
+                # Later pieces depend on the new text before them, so equal pieces differ.
+                order = f"{kind}|{made[-1]}" if made else kind
+                made.append(self._moved(order, text[first : first + _PIECE], alphabets))
+            text = "".join(made)
             if fits(text):
                 return text
 
+    def _moved(self, order: str, text: str, alphabets: dict[str, str]) -> str:
+        place, total = 0, 1
+        for c in text:
+            if c in alphabets:
+                place = place * len(alphabets[c]) + alphabets[c].index(c)
+                total *= len(alphabets[c])
+        if total == 1:
+            return text
+        shape = "".join(alphabets[c][0] if c in alphabets else c for c in text)
+        place, made = self.next(f"{order}|{shape}", place, total), []
+        for c in reversed(text):
+            if c in alphabets:
+                place, digit = divmod(place, len(alphabets[c]))
+                c = alphabets[c][digit]
+            made.append(c)
+        return "".join(reversed(made))
+
     def replace(self, kind: str, text: str) -> str:
+        """The surrogate of one entity."""
+        made = self._replaced(kind, text)
+        for _ in range(self.steps.get((kind, text), 0)):
+            made = self._replaced(kind, made)
+        return made
+
+    def _replaced(self, kind: str, text: str) -> str:
         if kind == "email":
             local, _, domain = text.rpartition("@")
             if _RESERVED.search(domain):
@@ -228,18 +263,23 @@ class Surrogates:
             country = re.match(r"\+\d{1,3}?(?=[ .(-])|\+\d", text)[0]
             return country + self.spelled(f"phone|{country}", text[len(country) :])
         if kind == "secret" and re.fullmatch("[0-9a-f]+", text):
-            return f"{self.next(f'secret|{len(text)}', int(text, 16), 16 ** len(text)):0{len(text)}x}"
+            return self.spelled("secret|hex", text, alphabets=_HEX)
         if kind == "secret":
             return self.spelled(kind, text, lambda t: not re.fullmatch("[0-9a-f]+", t))
         if kind == "name":
             first, space, family = text.partition(" ")
             names = FIRST_NAMES[_GROUP[first]]
             first = names[self.next(_GROUP[first], names.index(first), len(names))]
-            return first + space + " ".join(w if w.islower() else self.spelled("family", w) for w in family.split(" "))
+            return first + space + self._family(family)
+        if kind == "family":
+            return self._family(text)
         if kind == "phone":
             return self.spelled(kind, text, lambda t: (t[0] == "0") == (text[0] == "0"))
         return self.spelled(kind, text)
 
+    def _family(self, text: str) -> str:
+        return " ".join(w if w.islower() else self.spelled("family", w) for w in text.split(" "))
+
 
 def _luhn(digits: list[str]) -> int:
     """0 for a valid check digit, else how far it is off."""
@@ -255,15 +295,27 @@ def entities(text: bytes | None) -> Iterator[tuple[str, re.Match]]:
     """Type and match of every entity of a text, from left to right."""
     if not text or not (_HINT.search(text) or not _NAME_BYTES.isdisjoint(text.translate(_ONLY_LETTERS).split())):
         return
-    for match in _ENTITY.finditer(text.decode()):
-        yield match.lastgroup, match
-
-
-def replace_entities(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
+    text = text.decode()
+    found = [(m.lastgroup, m) for m in _ENTITY.finditer(text)]
+    # Family names that follow a first name or a title are names everywhere in the text.
+    families = {w for k, m in found if k in ("name", "family") for w in m[k].split(" ")[k == "name" :]}
+    if families:
+        alone = [("family", m) for m in _FAMILY_ALONE.finditer(text) if m["family"] in families]
+        found = sorted(found + alone, key=lambda f: f[1].start(f[0]))
+    end = 0
+    for kind, match in found:
+        if match.start(kind) >= end and any(c in _ALPHABETS for c in match[kind]):
+            yield kind, match
+            end = match.end(kind)
+
+
+def replace_entities(
+    docs: DataFrame, key: bytes, text: str = "text", steps: dict[tuple[str, str], int] | None = None
+) -> DataFrame:
     """``docs`` with surrogates in the texts; all rows and columns stay."""
 
     def run(batches):
-        made = Surrogates(key)
+        made = Surrogates(key, steps)
         for batch, texts in chunks(batches, text):
             changed = False
             for i, value in enumerate(texts):
@@ -283,12 +335,18 @@ def replace_entities(docs: DataFrame, key: bytes, text: str = "text") -> DataFra
     return docs.mapInArrow(run, docs.schema)
 
 
-def entity_surrogates(docs: DataFrame, key: bytes, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def entity_surrogates(
+    docs: DataFrame,
+    key: bytes,
+    id_column: str = "doc_id",
+    text: str = "text",
+    steps: dict[tuple[str, str], int] | None = None,
+) -> DataFrame:
     """``id_column, kind, original, surrogate`` of every entity found.  Holds
     the originals, so it must be kept as safe as the texts."""
 
     def find(batch, texts):
-        made = Surrogates(key)
+        made = Surrogates(key, steps)
         rows = [(i, k, m[k], made.replace(k, m[k])) for i, t in enumerate(texts) for k, m in entities(t)]
         if not rows:
             return None
@@ -305,3 +363,25 @@ def surrogate_clashes(found: DataFrame) -> DataFrame:
     an original; empty if all is well."""
     pairs = found.groupBy("kind", "surrogate").agg(F.min("original").alias("low"), F.max("original").alias("high"))
     return pairs.where("low != high or low = surrogate")
+
+
+def extra_steps(docs: DataFrame, key: bytes, id_column: str = "doc_id", text: str = "text") -> dict[tuple[str, str], int]:
+    """Entities that must go further than others so that no two of the corpus
+    share a surrogate, for ``replace_entities``.
+
+    Only an address that looks like a surrogate itself can meet another one,
+    by chance, so this holds next to nothing, and one look at the corpus
+    normally ends it."""
+    steps = {}
+    while True:
+        clashes = surrogate_clashes(entity_surrogates(docs, key, id_column, text, steps)).collect()
+        if not clashes:
+            return steps
+        for clash in clashes:
+            entity = clash["kind"], clash["high"]
+            steps[entity] = steps.get(entity, 0) + 1
+
+
+def replace_distinct(docs: DataFrame, key: bytes, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """``replace_entities`` after checking that different entities stay different."""
+    return replace_entities(docs, key, text, extra_steps(docs, key, id_column, text))

@@ -9,6 +9,8 @@ from staylens.llm.surrogates import (
     _luhn,
     entities,
     entity_surrogates,
+    extra_steps,
+    replace_distinct,
     replace_entities,
     surrogate_clashes,
 )
@@ -95,6 +97,37 @@ def test_clashes_are_found(spark):
     assert {r["kind"] for r in surrogate_clashes(found).collect()} == {"email", "card"}
 
 
+def test_blank_forms_stay_and_long_values_go(spark):
+    long = "".join("abcdefghij0123456789"[i * i % 19] for i in range(100_000))
+    texts = ["Password: ________", "token=" + long, "secret = " + "0123456789abcdef" * 400, "api_key: ____----x"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    made = [r["text"] for r in replace_distinct(docs, b"k").orderBy("doc_id").collect()]
+    assert made[0] == texts[0] and made[3] != texts[3]
+    assert [len(t) for t in made] == [len(t) for t in texts]
+    same = sum(a == b for a, b in zip(made[1][6:], long))
+    assert same < 0.3 * len(long) and re.fullmatch("secret = [0-9a-f]{6400}", made[2])
+
+
+def test_a_clash_gets_another_surrogate(spark):
+    made = Surrogates(b"k")
+    first = "a@y.com"
+    taken = made.replace("email", first)
+    other = next(e for c in "aeiou" if made.replace("email", e := f"{c}@{taken.split('@')[1]}") == taken)
+    docs = spark.createDataFrame([(1, f"{first} {other}"), (2, other)], "doc_id int, text string")
+    assert extra_steps(docs, b"k")
+    one, two = [r["text"] for r in replace_distinct(docs, b"k").orderBy("doc_id").collect()]
+    a, b = one.split()
+    assert a != b and b == two and {a, b}.isdisjoint({first, other})
+
+
+def test_family_names_alone():
+    made = Surrogates(b"k")
+    text = "Anna García called. García’s answer to Mr. Miller: Miller and de la García stay? Rose too."
+    found = [(k, m[k]) for k, m in entities(text.encode())]
+    assert found == [("name", "Anna García"), ("family", "García"), ("family", "Miller"), ("family", "Miller"), ("family", "García")]
+    assert made.replace("name", "Anna García").endswith(made.replace("family", "García"))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id int, text string")
     assert replace_entities(docs, b"k").count() == entity_surrogates(docs, b"k").count() == 0
