@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from staylens.llm import (
     attention_lm,
+    byte_bpe,
     decontaminate,
     jaccard_join,
     packing,
@@ -87,6 +88,15 @@ def token_file_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return documents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def encoded_and_decoded(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token count and digests of each document's byte-level ids and of the text decoded from them."""
+    path = tokenizer_path("byte_bpe_50k.json")
+    encoded = byte_bpe.encode_texts(read_table(spark, base_dir, "documents"), path)
+    hashed = encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    decoded = byte_bpe.decode_texts(hashed, path)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """The place of every document piece in training sequences of 4,096 tokens."""
     return packing.pack(packing.token_pieces(read_table(spark, base_dir, "documents"), tokenizer_path()))
