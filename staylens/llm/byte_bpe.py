@@ -21,6 +21,7 @@ tokens in a text get their own ids, as the library does it.
 
 from __future__ import annotations
 
+import heapq
 import json
 import unicodedata
 from functools import lru_cache
@@ -37,8 +38,13 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Words remembered by one worker.
 _REMEMBERED = 500_000
 
+#: Longest words, in bytes, that are merged in a plain list.
+_SHORT = 100
+
 _NEVER = np.iinfo(np.int64).max
 
+_NONE = (_NEVER, -1)
+
 
 def byte_characters() -> dict[str, int]:
     """The printable character that stands for each byte in a vocabulary file:
@@ -110,39 +116,41 @@ class ByteBpe:
         byte = byte_characters()
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.merges = Merges(model["vocab"], merges)
-        self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
-        self.tokens = [b""] * max(self.merges.size, *[i + 1 for i in self.special.values()], 0)
+        special = {t["content"]: t["id"] for t in parts["added_tokens"]}
+        self.special = {t: np.array([i], "<u4").tobytes() for t, i in special.items()}
+        self.tokens = [b""] * max(self.merges.size, *[i + 1 for i in special.values()])
         for token, i in model["vocab"].items():
-            if token not in self.special:
+            if token not in special:
                 self.tokens[i] = bytes(map(byte.__getitem__, token))
-        for token, i in self.special.items():
+        for token, i in special.items():
             self.tokens[i] = token.encode()
         self.byte_ids = [model["vocab"][c] for c, _ in sorted(byte.items(), key=lambda x: x[1])]
         # A token that BPE never makes of its own text must not be proposed.
         merged = self.merges.made >= 0
         own = self.merges.crossing(self.merges.left[merged], self.merges.right[merged]) == self.merges.made[merged]
-        never = set(np.flatnonzero(merged)[~own].tolist()) | set(self.special.values())
+        never = set(np.flatnonzero(merged)[~own].tolist()) | set(special.values())
         self.longest = ahocorasick.Automaton()
         for i, token in enumerate(self.tokens):
             if token and i not in never:
                 self.longest.add_word(token.decode("latin-1"), i)
         self.longest.make_automaton()
         self.words = regex.compile(PATTERN).findall
-        self.apart = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
+        self.apart = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if special else None
         self.library = Tokenizer.from_str(definition).pre_tokenizer
         self.known: dict[str, bytes] = {}
         self.unsure: set[str] = set()
 
-    def _split(self, text: str) -> list[str]:
-        words = self.words(text)
-        new = set(words).difference(self.known)
-        if new:
-            self._learn(new)
-        if self.unsure and not self.unsure.isdisjoint(words):
-            # Characters newer than the library's tables fall into other classes there.
-            words = [text[a:b] for _, (a, b) in self.library.pre_tokenize_str(text)]
-            self._learn(set(words).difference(self.known))
-        return words
+    def _split(self, texts: list[str]) -> list[list[str]]:
+        """The words of each text, all of them known afterwards."""
+        split = list(map(self.words, texts))
+        self._learn(set().union(*split).difference(self.known))
+        if self.unsure:
+            for i, text in enumerate(texts):
+                if not self.unsure.isdisjoint(split[i]):
+                    # Characters newer than the library's tables fall into other classes there.
+                    split[i] = [text[a:b] for _, (a, b) in self.library.pre_tokenize_str(text)]
+                    self._learn(set(split[i]).difference(self.known))
+        return split
 
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of new words."""
@@ -168,9 +176,23 @@ class ByteBpe:
     def merged(self, word: bytes) -> list[int]:
         """The ids of one word by merging its bytes, always the earliest merge
         first and the leftmost of equal ones."""
-        import heapq
-
         ids = [self.byte_ids[b] for b in word]
+        if len(ids) > _SHORT:
+            return self._merged_long(ids)
+        size, rank = self.merges.size, self.merges.rank
+        next_merges = [rank.get(a * size + b, _NONE) for a, b in zip(ids, ids[1:])]
+        while next_merges and (best := min(next_merges)) is not _NONE:
+            i = next_merges.index(best)
+            ids[i : i + 2] = [best[1]]
+            del next_merges[i]
+            if i:
+                next_merges[i - 1] = rank.get(ids[i - 1] * size + ids[i], _NONE)
+            if i < len(next_merges):
+                next_merges[i] = rank.get(ids[i] * size + ids[i + 1], _NONE)
+        return ids
+
+    def _merged_long(self, ids: list[int]) -> list[int]:
+        """The same with a queue, whose time doesn't grow with the square of the length."""
         after, before = [*range(1, len(ids)), -1], [*range(-1, len(ids) - 1)]
         queue = []
 
@@ -194,20 +216,18 @@ class ByteBpe:
             offer(before[i])
         return [i for i in ids if i >= 0]
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > _REMEMBERED:
             self.known.clear()
             self.unsure.clear()
-        if self.apart is None or "<|" not in text and not self.apart.search(text):
-            return b"".join(map(self.known.__getitem__, self._split(text)))
-        parts = []
-        for part in self.apart.split(text):
-            if part in self.special:
-                parts.append(np.array([self.special[part]], "<u4").tobytes())
-            else:
-                parts += map(self.known.__getitem__, self._split(part))
-        return b"".join(parts)
+        parts = [self.apart.split(t) if self.apart and self.apart.search(t) else [t] for t in texts]
+        split = iter(self._split([p for text in parts for p in text if p not in self.special]))
+        get = self.known.__getitem__
+        return [
+            b"".join([self.special[p] if p in self.special else b"".join(map(get, next(split))) for p in text])
+            for text in parts
+        ]
 
     def decode(self, ids: bytes) -> str:
         """The text of such ids; bytes that are no UTF-8 become replacement characters."""
@@ -227,8 +247,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
         definition = file.read()
 
     def encode(batch, texts):
-        encode_one = worker_tokenizer(definition).encode
-        ids = [encode_one(t.decode()) if t else b"" for t in texts]
+        ids = worker_tokenizer(definition).encode([(t or b"").decode() for t in texts])
         counts = pa.array([len(i) // 4 for i in ids], pa.int64())
         return pa.RecordBatch.from_arrays([batch.column(key), counts, pa.array(ids, pa.binary())], [key, "n_tokens", "ids"])
 

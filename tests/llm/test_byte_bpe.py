@@ -43,10 +43,10 @@ def test_random_texts(library, bpe):
     alphabets = ["ab", "the in ", "abcdefghijklmnopqrstuvwxyz ", "AaBb01 .,'\n\t", "éüñß漢字🎉 ", "=-_#"]
     texts = ["".join(rng.choices(rng.choice(alphabets), k=rng.randrange(60))) for _ in range(4000)]
     texts += ["".join(rng.choices(tokens, k=rng.randrange(12))) for _ in range(4000)]
-    for text in texts:
+    for text, made in zip(texts, bpe.encode(texts), strict=True):
         ids = library.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(bpe.encode(text), "<u4").tolist() == ids, text
-        assert bpe.decode(bpe.encode(text)) == library.decode(ids, skip_special_tokens=False) == text
+        assert np.frombuffer(made, "<u4").tolist() == ids, text
+        assert bpe.decode(made) == library.decode(ids, skip_special_tokens=False) == text
 
 
 def test_most_words_need_no_merging(bpe):
