@@ -13,6 +13,7 @@ from staylens.llm import (
     decontaminate,
     jaccard_join,
     packing,
+    phrases,
     quality_votes,
     repeated_passages,
     surrogates,
@@ -97,6 +98,11 @@ def encoded_and_decoded(spark: SparkSession, base_dir: str) -> DataFrame:
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
 
 
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return phrases.collocations(read_table(spark, base_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """The place of every document piece in training sequences of 4,096 tokens."""
     return packing.pack(packing.token_pieces(read_table(spark, base_dir, "documents"), tokenizer_path()))
