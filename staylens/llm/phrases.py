@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from staylens.llm.frames import chunks, sent_if_small, stored
+from staylens.llm.frames import chunks, stored
 
 #: Bits of a word id in a phrase key: three ids fit 63 bits.
 _BITS = 21
@@ -259,9 +259,8 @@ def collocations(
     frequent = docs.sparkSession.sparkContext.broadcast(_pair_filter(pairs))
     triples = stored(_added_up(phrase_runs(texts, (3,), frequent)).where(F.col("a") >= least))
 
-    words, known_pairs = sent_if_small(words), sent_if_small(pairs)
     word = lambda column, name: words.select("lang", F.col("w1").alias(column), F.col("a").alias(name))
-    pair = lambda a, b, name: known_pairs.select("lang", F.col("w1").alias(a), F.col("w2").alias(b), F.col("a").alias(name))
+    pair = lambda a, b, name: pairs.select("lang", F.col("w1").alias(a), F.col("w2").alias(b), F.col("a").alias(name))
 
     around = triples.select("lang", "a", F.explode(F.array(F.struct("w1", "w2"), F.struct(F.col("w2").alias("w1"), F.col("w3").alias("w2")))).alias("p"))
     around = around.groupBy("lang", "p.w1", "p.w2").agg(F.max("a").alias("longest"))
