@@ -17,7 +17,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _LOW_BITS = 16
@@ -150,3 +151,46 @@ def weighted_band(
             "band_high"
         ),
     )
+
+
+def read_summaries(spark: SparkSession, path: str) -> DataFrame | None:
+    """The summaries of :func:`store_summaries`, or None before the first one."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def store_summaries(rows: DataFrame, by: str, value: str, path: str, size: int) -> None:
+    """Store a quantile sketch and the number of ``rows`` for each ``by``.
+
+    Each value of ``by`` has a folder of its own, so a run replaces the
+    summaries of what it was given and leaves the others as they are."""
+    summaries = rows.groupBy(by).agg(
+        F.count(F.lit(1)).alias("rows"), F.kll_sketch_agg_bigint(F.col(value).cast("bigint"), size).alias("summary")
+    )
+    summaries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+
+
+def running_quantiles(
+    summaries: DataFrame, by: str, probabilities: Sequence[float], names: Sequence[str], rows: str, rows_to_date: str
+) -> DataFrame:
+    """Quantiles of each stored summary and of all up to it, in order of ``by``.
+
+    Summaries are few and small, a row per period, so one task merges them."""
+    earlier = Window.orderBy(by).rowsBetween(Window.unboundedPreceding, 0)
+    merged = summaries.select(
+        by,
+        "rows",
+        "summary",
+        F.sum("rows").over(earlier).alias("_rows"),
+        F.kll_merge_agg_bigint("summary").over(earlier).alias("_summary"),
+    )
+    quartile = lambda summary, p: F.kll_sketch_get_quantile_bigint(summary, F.lit(p)).cast("int")
+    return merged.select(
+        by,
+        F.col("rows").alias(rows),
+        *[quartile("summary", p).alias(n) for p, n in zip(probabilities, names)],
+        F.col("_rows").alias(rows_to_date),
+        *[quartile("_summary", p).alias(f"{n}_to_date") for p, n in zip(probabilities, names)],
+    )

@@ -39,3 +39,19 @@ def longest_booked_run(stays: DataFrame) -> DataFrame:
         best.alias("first_night"),
         F.count(F.lit(1)).alias("stays"),
     )
+
+
+def night_states(calendar: DataFrame) -> DataFrame:
+    """What each scrape saw of each night: free if any of its rows says so."""
+    return calendar.groupBy("listing_id", "date", "scraped_at").agg(F.bool_or("available").alias("available"))
+
+
+def cancelled_nights(states: DataFrame) -> DataFrame:
+    """Nights that are free in the scrape right after one that shows them booked."""
+    scrapes = Window.partitionBy("listing_id", "date").orderBy("scraped_at")
+    following = states.withColumns(
+        {"_free": F.lead("available").over(scrapes), "freed_at": F.lead("scraped_at").over(scrapes)}
+    )
+    return following.where(~F.col("available") & F.col("_free")).select(
+        "listing_id", "date", F.col("scraped_at").alias("booked_at"), "freed_at"
+    )

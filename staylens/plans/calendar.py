@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.operators import revenue, runs, sketches, snapshots
+from staylens.operators import asof, cleaning, quantiles, revenue, runs, sketches, snapshots
 from staylens.plans import inputs
 from staylens.plans.value import tiered_listings
+from staylens.sources.tables import shared_dir, source_key
 
 # Reference SQL of the calendar jobs, for DuckDB over the raw tables.
 _NIGHTS = "WITH " + inputs.DEDUPED_NIGHTS_SQL
@@ -219,6 +222,63 @@ def calendar_listing_price_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+NIGHT_REVENUE_AT_SCRAPE_SQL = (
+    _NIGHTS
+    + """, prices AS (
+  SELECT DISTINCT id, last_scraped, TRY_CAST(regexp_replace(price, '[^0-9]', '', 'g') AS INTEGER) AS price
+  FROM listings WHERE space IS NOT NULL
+)
+SELECT n.listing_id, n.date, p.last_scraped AS price_scraped_at, p.price AS revenue
+FROM nights n JOIN prices p ON p.id = n.listing_id WHERE NOT n.available
+QUALIFY row_number() OVER (
+  PARTITION BY n.listing_id, n.date
+  ORDER BY p.last_scraped <= n.scraped_at DESC,
+           CASE WHEN p.last_scraped <= n.scraped_at THEN -epoch_us(p.last_scraped) ELSE epoch_us(p.last_scraped) END
+) = 1"""
+)
+
+
+def night_revenue_at_scrape(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every booked night at the price its listing had when the night was
+    scraped; nights scraped before any price get the listing's first one."""
+    booked = _nights(spark, base_dir).where(~F.col("available")).select("listing_id", "date", "scraped_at")
+    listings = inputs.listings(spark, base_dir).select("id", "last_scraped", "space", "price")
+    prices = cleaning.clean_listings(listings).select(F.col("id").alias("listing_id"), "last_scraped", "price")
+    found = asof.latest_before(booked, prices, "listing_id", "scraped_at", "last_scraped")
+    return found.select(
+        "listing_id", "date", F.col("found.last_scraped").alias("price_scraped_at"), F.col("found.price").alias("revenue")
+    )
+
+
+#: Size of a month's price summary; ranks are then off by less than 0.2 %.
+SUMMARY_SIZE = 2000
+
+
+def price_quartiles_by_scrape_month(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Quartiles of the nightly prices on offer, per month of scraping and of
+    all months up to it.
+
+    Each month is kept as one small stored summary, a quantile sketch, and the
+    figures to date come from merged summaries.  A run only reads calendar rows
+    from the last stored month on, whose scrapes may have gone on since.
+    """
+    target = target_dir or shared_dir(spark, "price_summaries", source_key(base_dir))
+    rows = inputs.calendar(spark, base_dir).select("available", "price", "scraped_at")
+    stored = quantiles.read_summaries(spark, target)
+    last = stored.agg(F.max("month_start")).first()[0] if stored is not None else None
+    if last is not None:
+        rows = rows.where(F.col("scraped_at") >= dt.datetime(last.year, last.month, 1, tzinfo=dt.timezone.utc))
+    # Months are counted in UTC whatever the session's time zone.
+    day = F.expr("date_from_unix_date(int(floor(unix_seconds(scraped_at) / 86400)))")
+    priced = cleaning.clean_calendar(rows).where(F.col("price").isNotNull())
+    quantiles.store_summaries(priced.withColumn("month_start", F.trunc(day, "month")), "month_start", "price", target, SUMMARY_SIZE)
+    summaries = quantiles.read_summaries(spark, target)
+    if summaries is None:
+        none = priced.where(F.lit(False)).select(F.trunc(day, "month").alias("month_start"))
+        summaries = none.selectExpr("month_start", "0L as rows", "cast(null as binary) as summary")
+    return quantiles.running_quantiles(summaries, "month_start", (0.25, 0.5, 0.75), ("q25", "q50", "q75"), "priced_nights", "priced_to_date")
+
+
 def approx_busiest_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listings carrying the most calendar rows, from a bounded-memory summary."""
     return sketches.heavy_hitters(inputs.calendar(spark, base_dir), "listing_id")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.text import normalize_text
+from staylens.functions.text import normalize_text, words
 from staylens.operators import ranking, sentiment, sketches, snapshots
 from staylens.plans import inputs
 from staylens.sources.tables import read_table
@@ -246,6 +248,91 @@ def lexicon_label_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+NEGATIVE_REVIEW_TERMS_SQL = (
+    "WITH "
+    + inputs.LABELLED_REVIEWS_SQL
+    + """, rated AS (SELECT * FROM dedup_labelled WHERE sentiment IN ('positive', 'negative')),
+totals AS (
+  SELECT count(*) FILTER (WHERE sentiment = 'positive') AS pos, count(*) FILTER (WHERE sentiment = 'negative') AS neg
+  FROM rated
+), used AS (
+  SELECT DISTINCT id, sentiment, unnest(regexp_extract_all(lower(comments), '\\p{L}+')) AS word FROM rated
+), counted AS (
+  SELECT word, count(*) FILTER (WHERE sentiment = 'positive') AS p, count(*) FILTER (WHERE sentiment = 'negative') AS n
+  FROM used WHERE word NOT IN (SELECT word FROM polarity_words) GROUP BY word
+)
+SELECT word, p AS positive_reviews, n AS negative_reviews,
+       ((n + 0.5) / (neg - n + 0.5)) / ((p + 0.5) / (pos - p + 0.5)) AS odds_ratio
+FROM counted, totals"""
+)
+
+
+def negative_review_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much more often negative reviews use a word than positive ones do.
+
+    Every word that is not in the lexicon itself, with the reviews of both
+    kinds that use it and the odds ratio of the two shares, where half a review
+    is added to each count.  A review counts a word once.  Reviews are cut into
+    their different words in place, and the counts are added up on each mapper
+    before the shuffle, so common words cost no more there than rare ones.
+    """
+    # Copies of a review are alike in text too.
+    texts = snapshots.dedupe_rows(inputs.reviews(spark, base_dir).select("id", "comments"), ["id"]).drop("copies")
+    lexicon = inputs.polarity_words(spark, base_dir)
+    rated = sentiment.label_sentiment(texts, lexicon).where(F.col("sentiment").isin("positive", "negative"))
+    # No word is empty, so the empty one can stand for the review as a whole.
+    used = rated.select("sentiment", F.explode(F.array_union(words("comments"), F.array(F.lit("")))).alias("word"))
+    counts = used.groupBy("word").agg(
+        F.count_if(F.col("sentiment") == "positive").alias("positive_reviews"),
+        F.count_if(F.col("sentiment") == "negative").alias("negative_reviews"),
+    )
+    # The vocabulary is small beside the reviews, and read for the totals too.
+    counts = counts.checkpoint()
+    whole = counts.where(F.col("word") == "")
+    odds = lambda kind: (F.col(kind) + 0.5) / (F.coalesce(whole.select(kind).scalar(), F.lit(0)) - F.col(kind) + 0.5)
+    terms = counts.where(F.col("word") != "").join(F.broadcast(lexicon.select("word")), "word", "left_anti")
+    return terms.withColumn("odds_ratio", odds("negative_reviews") / odds("positive_reviews"))
+
+
+def label_reviews_with_scorer(
+    spark: SparkSession, base_dir: str, scorer: Callable[[str], float]
+) -> DataFrame:
+    """Every review row with the polarity that ``scorer`` gives its unchanged
+    text and the label of its sign; a NULL text is ``unknown``.
+
+    ``scorer`` is any function from text to a number.  It is sent to the
+    executors and called there in Arrow batches."""
+    labelled = sentiment.label_sentiment(inputs.reviews(spark, base_dir), scorer=scorer)
+    return labelled.select("id", "listing_id", "polarity", "sentiment")
+
+
+LABEL_REVIEWS_BY_WORD_SHARE_SQL = """
+WITH polar AS (SELECT word, polarity FROM polarity_words WHERE role = 'polar'),
+texts AS (SELECT DISTINCT id, comments FROM reviews WHERE comments IS NOT NULL),
+used AS (SELECT id, unnest(regexp_extract_all(lower(comments), '\\p{L}+')) AS word FROM texts),
+counted AS (
+  SELECT id, count(*) FILTER (WHERE polarity > 0) AS a, count(*) FILTER (WHERE polarity < 0) AS b
+  FROM used JOIN polar USING (word) GROUP BY id
+), scored AS (
+  SELECT r.id, r.listing_id, r.comments,
+         CASE WHEN coalesce(a + b, 0) = 0 THEN 0.0 ELSE (a - b) / (a + b) END AS polarity
+  FROM reviews r LEFT JOIN counted c ON c.id = r.id
+)
+SELECT id, listing_id, CASE WHEN comments IS NOT NULL THEN CAST(polarity AS DOUBLE) END AS polarity,
+       CASE WHEN comments IS NULL THEN 'unknown' WHEN polarity > 0 THEN 'positive'
+            WHEN polarity < 0 THEN 'negative' ELSE 'neutral' END AS sentiment
+FROM scored
+"""
+
+
+def label_reviews_by_word_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews labelled by a plain Python function: how many more of a text's
+    lexicon words are positive than negative, as a share of both."""
+    # A lexicon is a dictionary of words, so it can go to every executor.
+    lexicon = inputs.polarity_words(spark, base_dir).where("role = 'polar'").select("word", F.signum("polarity"))
+    return label_reviews_with_scorer(spark, base_dir, sentiment.word_share_scorer(dict(map(tuple, lexicon.collect()))))
+
+
 def rater_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per rater, how often another rater of the same review gave the same label.
 

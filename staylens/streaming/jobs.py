@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from staylens.operators import cleaning, sentiment
+from staylens.operators import cleaning, runs, sentiment
 from staylens.plans import inputs
 from staylens.plans.staging import latest_wins
 from staylens.sources.tables import shared_dir, source_key
@@ -51,6 +51,19 @@ FROM cal WHERE date IS NOT NULL GROUP BY 1"""
 )
 
 
+STREAM_CANCELLED_BOOKINGS_SQL = (
+    "WITH "
+    + inputs.CLEAN_CALENDAR_SQL
+    + """, seen AS (
+  SELECT listing_id, date, scraped_at, bool_or(available) AS free FROM cal WHERE date IS NOT NULL GROUP BY ALL
+), following AS (
+  SELECT *, lead(free) OVER w AS next_free, lead(scraped_at) OVER w AS next_at
+  FROM seen WINDOW w AS (PARTITION BY listing_id, date ORDER BY scraped_at)
+)
+SELECT listing_id, date, scraped_at AS booked_at, next_at AS freed_at FROM following WHERE NOT free AND next_free"""
+)
+
+
 def _root(spark: SparkSession, job: str, base_dir: str, target_dir: str | None) -> str:
     return target_dir or shared_dir(spark, "streams", job, source_key(base_dir))
 
@@ -136,6 +149,32 @@ def stream_review_sentiment_counts(
     return table.read()
 
 
+def stream_cancelled_bookings(
+    spark: SparkSession,
+    base_dir: str,
+    target_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
+) -> DataFrame:
+    """Nights that one scrape shows as booked and the next one as free.
+
+    The stream stores what each scrape saw of each night, every micro-batch in
+    a folder of its own that a repeated batch replaces.  Nothing stored is ever
+    rewritten, and cancellations are read off all that was seen, so rows may
+    come late, twice and in any order, and a restart neither loses nor repeats
+    one.
+    """
+    root = _root(spark, "cancelled_bookings", base_dir, target_dir)
+    data = os.path.join(root, "seen")
+    stream = table_stream(spark, base_dir, "calendar", file_glob, max_files_per_trigger)
+    cleaned = cleaning.clean_calendar(stream.select("listing_id", "date", "available", "price", "scraped_at"))
+    writer = cleaned.where(F.col("date").isNotNull()).writeStream.foreachBatch(
+        lambda batch, batch_id: runs.night_states(batch).write.mode("overwrite").parquet(f"{data}/batch={batch_id}")
+    )
+    run(writer, os.path.join(root, "_checkpoint"))
+    return runs.cancelled_nights(runs.night_states(spark.read.parquet(data)))
+
+
 def stream_weekly_review_counts(
     spark: SparkSession,
     base_dir: str,

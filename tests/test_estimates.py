@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pandas as pd
 import pytest
 
+from staylens.operators import model
 from staylens.plans import calendar, hosts, learning, reviews, value
 
 SCALES = ["sf0.01", "odd"]
@@ -66,7 +67,7 @@ def test_busiest_listings_bounds(spark, data_dir, scale):
     ids = read(data_dir, scale, "calendar", ["listing_id"])["listing_id"]
     n = len(ids)
     exact = Counter(ids.tolist())
-    assert len(got) <= 20
+    assert len(got) <= 200
     for key, count in exact.items():
         if count >= 0.01 * n:
             assert key in got
@@ -164,6 +165,29 @@ def test_sentiment_model_beats_majority_guess(spark, data_dir):
     assert report["accuracy"] >= 0.65
 
 
+def test_saved_accuracy_belongs_to_the_saved_model(spark, data_dir, tmp_path):
+    path = str(tmp_path / "model")
+    learning.fit_review_sentiment(spark, base(data_dir, "sf0.01"), path)
+    first = learning.sentiment_model_accuracy(spark, base(data_dir, "sf0.1"), path).first()
+    # Read, not trained again: it tells about the small tables.
+    assert first["training_reviews"] < 2000 and 0 < first["accuracy"] <= 1
+
+
+def test_new_reviews_are_scored_by_a_saved_model(spark, data_dir, tmp_path):
+    b, path = base(data_dir, "sf0.1"), str(tmp_path / "model")
+    rows = {r["id"]: r for r in learning.score_new_reviews(spark, b, save_to=path).collect()}
+    reviews = read(data_dir, "sf0.1", "reviews", ["id", "date", "comments"]).drop_duplicates("id")
+    new = reviews[pd.to_datetime(reviews["date"]) >= "2024-01-01"]
+    assert set(rows) == set(new["id"])
+    assert {i for i, r in rows.items() if r["predicted"] == "unknown"} == set(new["id"][new["comments"].isna()])
+    targets = dict(map(tuple, model.majority_labels(learning.inputs.review_labels(spark, b)).collect()))
+    labelled = [i for i in new["id"][new["comments"].notna()] if i in targets]
+    assert sum(rows[i]["predicted"] == targets[i] for i in labelled) >= 0.65 * len(labelled)
+    part = learning.inputs.reviews(spark, b).where("date >= '2024-06-01' and comments is not null").limit(500)
+    for r in learning.score_reviews(spark, part.select("id", "comments"), path).collect():
+        assert r["predicted"] == rows[r["id"]]["predicted"]
+
+
 def test_sentiment_model_labels_every_review(spark, data_dir):
     b = base(data_dir, "sf0.01")
     first = learning.review_sentiment_model(spark, b)

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from compare import duck_rows, rows_of
 
 from staylens.operators import cleaning, sentiment, snapshots
 from staylens.plans import staging
@@ -90,6 +91,18 @@ def test_review_sentiment_counts_count_each_review_once(spark, arrivals):
     assert multiset(got.select(*want.columns)) == multiset(want)
 
 
+def test_cancelled_bookings_survive_restart(spark, arrivals):
+    source, folder, waves = arrivals
+
+    def job(target, staged):
+        return jobs.stream_cancelled_bookings(spark, staged, target_dir=target, max_files_per_trigger=1,
+                                              file_glob="calendar-*.parquet")
+
+    got = run_in_two_waves(job, folder, waves, "calendar")
+    assert got.count() > 0
+    assert rows_of(got.collect()) == duck_rows(source, jobs.STREAM_CANCELLED_BOOKINGS_SQL)
+
+
 def test_monthly_booking_counts_survive_restart(spark, arrivals):
     source, folder, waves = arrivals
     from staylens.operators import seasons
