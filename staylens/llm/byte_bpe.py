@@ -5,8 +5,8 @@ tokenizer's pattern.  Each new word is first cut greedily into the longest
 tokens of the vocabulary.  Such a cut is what BPE itself would make exactly if
 every two neighbouring tokens are compatible, that is, if no merge joins bytes
 across the border between them.  That is checked for all pairs of all new
-words together in numpy, and only the words where a pair fails are merged step
-by step.  A Python worker remembers the words it has met.
+words together in numpy, and only the words where a pair fails are merged step by
+step, all of them side by side.  A Python worker remembers the words it has met.
 
 A merge across a border needs a token that ends the left part at some moment
 of its own making, and one that starts the right part at the same moment.
@@ -21,7 +21,6 @@ tokens in a text get their own ids, as the library does it.
 
 from __future__ import annotations
 
-import heapq
 import json
 import unicodedata
 from functools import lru_cache
@@ -31,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from staylens.llm.frames import keyed_text, map_texts
+from staylens.llm.merges import NEVER, Merges, byte_characters
 
 #: Splits a text into words before merging; part of the byte-level format.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -38,68 +38,11 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Words remembered by one worker.
 _REMEMBERED = 500_000
 
-#: Longest words, in bytes, that are merged in a plain list.
-_SHORT = 100
-
 _NEVER = np.iinfo(np.int64).max
 
 _NONE = (_NEVER, -1)
 
 
-def byte_characters() -> dict[str, int]:
-    """The printable character that stands for each byte in a vocabulary file:
-    itself where it is printable, else the next free one from 256 on."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
-class Merges:
-    """Which tokens are made of which, and when, for many pairs at once."""
-
-    def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]]):
-        self.size = max(vocab.values()) + 1
-        self.left, self.right = np.full((2, self.size), -1)
-        self.made = np.full(self.size, -1)  # number of the merge that makes a token
-        pairs = np.array([(vocab[a], vocab[b], vocab[a + b]) for a, b in merges], np.int64).reshape(-1, 3)
-        self.left[pairs[:, 2]], self.right[pairs[:, 2]] = pairs[:, 0], pairs[:, 1]
-        self.made[pairs[:, 2]] = number = np.arange(len(pairs))
-        keys = pairs[:, 0] * self.size + pairs[:, 1]
-        self.order = np.argsort(keys)
-        self.keys = keys[self.order]
-        self.rank = dict(zip(keys.tolist(), zip(number.tolist(), pairs[:, 2].tolist())))
-        built = (self.made[pairs[:, 0]] < number) & (self.made[pairs[:, 1]] < number)
-        if not built.all() or (self.made[pairs[:, 2]] != number).any():
-            raise ValueError("each merge must make a new token of earlier ones")
-
-    def number(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """The number of the merge that joins ``a`` and ``b``."""
-        if not len(self.keys):
-            return np.full(len(a), _NEVER)
-        key = a * self.size + b
-        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        return np.where(self.keys[at] == key, self.order[at], _NEVER)
-
-    def crossing(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """The first merge across the border of neighbours ``a`` and ``b``."""
-        first = np.full(len(a), _NEVER)
-        at, a, b = np.arange(len(a)), a.astype(np.int64), b.astype(np.int64)
-        a_until, b_until = first.copy(), first.copy()
-        while len(at):
-            # Equal merges happen from left to right: the border comes after
-            # one inside the left part and before one inside the right part.
-            found = self.number(a, b)
-            seen = (found < a_until) & (found <= b_until)
-            first[at[seen]] = np.minimum(first[at[seen]], found[seen])
-            made_a, made_b = self.made[a], self.made[b]
-            later = made_b >= made_a
-            b_until, a_until = np.where(later, made_b, b_until), np.where(later, a_until, made_a)
-            a, b = np.where(later, a, self.right[a]), np.where(later, self.left[b], b)
-            left = np.maximum(made_a, made_b) >= 0
-            at, a, b, a_until, b_until = at[left], a[left], b[left], a_until[left], b_until[left]
-        return first
-
-
 class ByteBpe:
     """One tokenizer file, given as its text."""
 
@@ -114,8 +57,7 @@ class ByteBpe:
         if model["type"] != "BPE" or not plain or parts["normalizer"] or model.get("ignore_merges"):
             raise ValueError("not a plain byte-level BPE tokenizer")
         byte = byte_characters()
-        merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
-        self.merges = Merges(model["vocab"], merges)
+        self.merges = Merges(model["vocab"], model["merges"])
         special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.special = {t: np.array([i], "<u4").tobytes() for t, i in special.items()}
         self.tokens = [b""] * max(self.merges.size, *[i + 1 for i in special.values()])
@@ -124,7 +66,7 @@ class ByteBpe:
                 self.tokens[i] = bytes(map(byte.__getitem__, token))
         for token, i in special.items():
             self.tokens[i] = token.encode()
-        self.byte_ids = [model["vocab"][c] for c, _ in sorted(byte.items(), key=lambda x: x[1])]
+        self.byte_ids = np.array([model["vocab"][c] for c, _ in sorted(byte.items(), key=lambda x: x[1])])
         # A token that BPE never makes of its own text must not be proposed.
         merged = self.merges.made >= 0
         own = self.merges.crossing(self.merges.left[merged], self.merges.right[merged]) == self.merges.made[merged]
@@ -143,7 +85,12 @@ class ByteBpe:
     def _split(self, texts: list[str]) -> list[list[str]]:
         """The words of each text, all of them known afterwards."""
         split = list(map(self.words, texts))
-        self._learn(set().union(*split).difference(self.known))
+        used = set().union(*split)
+        if len(self.known) > _REMEMBERED:
+            # Common words are in use in any batch, so they stay.
+            self.known = {w: self.known[w] for w in used.intersection(self.known)}
+            self.unsure.intersection_update(self.known)
+        self._learn(used.difference(self.known))
         if self.unsure:
             for i, text in enumerate(texts):
                 if not self.unsure.isdisjoint(split[i]):
@@ -166,61 +113,16 @@ class ByteBpe:
         word_ends = np.cumsum([len(w) + 1 for w in raw])
         owner = np.searchsorted(word_ends, ends, "right")
         inside = np.flatnonzero(owner[1:] == owner[:-1])
-        failing = inside[self.merges.crossing(ids[inside], ids[inside + 1]) != _NEVER]
+        failing = inside[self.merges.crossing(ids[inside], ids[inside + 1]) != NEVER]
         data = ids.astype("<u4").tobytes()
         first = (4 * np.searchsorted(owner, np.arange(len(raw) + 1))).tolist()
         self.known.update(zip(words, [data[a:b] for a, b in zip(first, first[1:])]))
-        for i in np.unique(owner[failing]).tolist():
-            self.known[words[i]] = np.array(self.merged(raw[i]), "<u4").tobytes()
-
-    def merged(self, word: bytes) -> list[int]:
-        """The ids of one word by merging its bytes, always the earliest merge
-        first and the leftmost of equal ones."""
-        ids = [self.byte_ids[b] for b in word]
-        if len(ids) > _SHORT:
-            return self._merged_long(ids)
-        size, rank = self.merges.size, self.merges.rank
-        next_merges = [rank.get(a * size + b, _NONE) for a, b in zip(ids, ids[1:])]
-        while next_merges and (best := min(next_merges)) is not _NONE:
-            i = next_merges.index(best)
-            ids[i : i + 2] = [best[1]]
-            del next_merges[i]
-            if i:
-                next_merges[i - 1] = rank.get(ids[i - 1] * size + ids[i], _NONE)
-            if i < len(next_merges):
-                next_merges[i] = rank.get(ids[i] * size + ids[i + 1], _NONE)
-        return ids
-
-    def _merged_long(self, ids: list[int]) -> list[int]:
-        """The same with a queue, whose time doesn't grow with the square of the length."""
-        after, before = [*range(1, len(ids)), -1], [*range(-1, len(ids) - 1)]
-        queue = []
-
-        def offer(i: int) -> None:
-            if i >= 0 and after[i] >= 0:
-                merge = self.merges.rank.get(ids[i] * self.merges.size + ids[after[i]])
-                if merge:
-                    heapq.heappush(queue, (merge[0], i, ids[i], ids[after[i]], merge[1]))
-
-        for i in range(len(ids) - 1):
-            offer(i)
-        while queue:
-            _, i, a, b, made = heapq.heappop(queue)
-            j = after[i]
-            if ids[i] != a or j < 0 or ids[j] != b:
-                continue
-            ids[i], ids[j], after[i] = made, -1, after[j]
-            if after[j] >= 0:
-                before[after[j]] = i
-            offer(i)
-            offer(before[i])
-        return [i for i in ids if i >= 0]
+        wrong = np.unique(owner[failing]).tolist()
+        merged = self.merges.merged([raw[i] for i in wrong], self.byte_ids, self.byte_ids)
+        self.known.update(zip([words[i] for i in wrong], merged))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
-            self.unsure.clear()
         parts = [self.apart.split(t) if self.apart and self.apart.search(t) else [t] for t in texts]
         split = iter(self._split([p for text in parts for p in text if p not in self.special]))
         get = self.known.__getitem__

@@ -3,16 +3,21 @@
 The tokenizers in question never join characters across white space, so the
 ids of a text are the ids of its white-space separated pieces in a row.  A
 Python worker remembers the ids of the pieces it has met, over all its tasks,
-and asks the tokenizers library only for new ones.
+and asks the tokenizers library only for new ones.  New words of plain letters,
+which are nearly all of them, are merged side by side in numpy instead.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
 
+from staylens.llm.merges import Merges, byte_characters
+
 #: Appended to every document.
 END_ID = 1
 
@@ -27,6 +32,9 @@ def tokenizer_path(name: str = "word_bpe_49k.json", folder: str | None = None) -
     """The tokenizer file ``name`` in ``folder``, by default ``$TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
+#: Lower-case letters up to U+00FF in UTF-8: one word, whatever is around it.
+_LETTERS = re.compile(rb"(?:[a-z]++|\xc3[\x9f-\xb6\xb8-\xbf])++").fullmatch
+
 
 class Encoder:
     """Encodes UTF-8 texts with one tokenizer file, without special tokens."""
@@ -42,6 +50,13 @@ class Encoder:
         self.mark = self._ids("\x01")
         self.joined = len(self.mark) == 1
         self.lowers = '"Lowercase"' in definition
+        model = json.loads(definition)["model"]
+        self.merges = None
+        if self.lowers and model["type"] == "BPE" and model.get("end_of_word_suffix"):
+            end, vocab = model["end_of_word_suffix"], model["vocab"]
+            self.merges = Merges(vocab, model["merges"])
+            characters = [c for c, _ in sorted(byte_characters().items(), key=lambda x: x[1])]
+            self.inner, self.last = (np.array([vocab[c + e] for c in characters]) for e in ("", end))
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
@@ -55,6 +70,12 @@ class Encoder:
             self.known[piece] = self.known[piece[:-1]] + self.known[piece[-1:]]
 
     def _encode_new(self, pieces: list[bytes]) -> None:
+        if self.merges:
+            words, rest = [], []
+            for piece in pieces:
+                (words if _LETTERS(piece) else rest).append(piece)
+            self.known.update(zip(words, self.merges.merged(words, self.inner, self.last)))
+            pieces = rest
         plain = [p for p in pieces if b"\x01" not in p] if self.joined else []
         for first in range(0, len(plain), _LEARNED):
             part = plain[first : first + _LEARNED]
@@ -75,9 +96,11 @@ class Encoder:
         # Special tokens are matched in the raw text, before lower-casing.
         special = [t is not None and b"<|" in t for t in texts]
         split = [[] if t is None or s else (t.lower() if self.lowers else t).split() for t, s in zip(texts, special)]
+        used = set().union(*split)
         if len(self.known) > _REMEMBERED:
-            self.known.clear()
-        new = set().union(*split).difference(self.known)
+            # Common words are in use in any batch, so they stay.
+            self.known = {w: self.known[w] for w in used.intersection(self.known)}
+        new = used.difference(self.known)
         if new:
             self._learn(new)
         get = self.known.__getitem__

@@ -52,10 +52,11 @@ def test_random_texts(library, bpe):
 def test_most_words_need_no_merging(bpe):
     words = {"information", " housekeeping", " unbelievable", " Spark", " aaaaaaa", " qxzvkj"}
     calls = []
-    merged, bpe.merged = bpe.merged, lambda word: calls.append(word) or merged(word)
+    merged = bpe.merges.merged
+    bpe.merges.merged = lambda found, *ids: calls.extend(found) or merged(found, *ids)
     bpe.known.clear()
     bpe._learn(words)
-    bpe.merged = merged
+    del bpe.merges.merged
     assert len(calls) < len(words) / 2
 
 
