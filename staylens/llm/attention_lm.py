@@ -314,8 +314,10 @@ def model_scores(docs: DataFrame, held_out: Column, tokenizer: str, rounds: int
     context = docs.sparkSession.sparkContext
     definition = context.broadcast(open(tokenizer, encoding="utf-8").read())
 
+    known: dict[bytes, bytes] = {}
+
     def encode(batch, texts):
-        ids = [np.frombuffer(x, "<u4").astype(np.uint16).tobytes() for x in worker_encoder(definition.value).encode(texts)]
+        ids = [np.frombuffer(x, "<u4").astype(np.uint16).tobytes() for x in worker_encoder(definition.value).encode(texts, known)]
         return pa.RecordBatch.from_arrays([batch.column(key), batch.column("held_out"), pa.array(ids, pa.binary())], [key, "held_out", "ids"])
 
     kind = docs.schema[key].dataType.simpleString()

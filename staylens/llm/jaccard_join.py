@@ -14,12 +14,9 @@ these links form, without listing the pairs of a class, and loses no link.
   follow each other in one set then do so in the other as well.  These
   combinations of two are the keys of frequent shingles.
 * A first round compares the texts of a key with just one of them.  Keys whose
-  texts have all become one class are finished.  In the others, texts of
-  different classes are compared as blocks of counting vectors that give a
-  lower bound of the difference.  At first only the closest such text of each
-  goes on, which makes large groups of near copies one class without their
-  pairs.  What is then still in different classes goes on in all pairs within
-  the bound, so no link is lost.
+  texts have all become one class are finished.  For the others a second round
+  compares all texts of different classes, as blocks of counting vectors that
+  give a lower bound of the difference; only pairs within the bound go on.
 * The remaining pairs are compared once more by counting vectors that grow with
   the text, which tell unrelated long texts apart, and then by their full sets.
 
@@ -191,13 +188,12 @@ def near_classes(
     stars = members.where("id != low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
     links = _verified(_within_bound(stars, vectors, percent), vectors, rows, size, percent)
     labels = link_components(links)
-    for closest in (True, True, False):
-        placed = members.join(labels.select(F.col("node").alias("id"), "component"), "id", "left")
-        placed = stored(placed.select("key", "id", F.coalesce("component", "id").alias("class")))
-        found = _pairs_between_classes(placed, vectors, percent, closest)
-        links = links.unionByName(_verified(found, vectors, rows, size, percent))
-        labels = link_components(links)
+    placed = members.join(labels.select(F.col("node").alias("id"), "component"), "id", "left")
+    placed = stored(placed.select("key", "id", F.coalesce("component", "id").alias("class")))
+    rest = _pairs_between_classes(placed, vectors, percent)
+    links = links.unionByName(_verified(rest, vectors, rows, size, percent))
 
+    labels = link_components(links)
     classes = distinct.join(labels.select(F.col("node").alias("id"), "component"), "id", "left")
     classes = classes.select(*alike, F.coalesce("component", "id").alias("component_id"))
     answered = sketched.select("id", *alike).join(classes, alike, "left")
@@ -225,20 +221,26 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, _BINS).astype(np.int16)
 
 
-def _pairs_between_classes(members: DataFrame, vectors: DataFrame, percent: int, closest: bool) -> DataFrame:
+def _pairs_between_classes(members: DataFrame, vectors: DataFrame, percent: int) -> DataFrame:
     """Pairs of texts that share a key, are in different classes so far and
-    have counting vectors that allow a link; with ``closest``, each text only
-    with the one whose vector is nearest to its own.
+    have counting vectors that allow a link.
 
     The texts of a key are dealt into blocks of about ``_BLOCK`` rows, and a
     task compares two blocks at a time, so no key has to fit into one task.
+    Near copies share many keys.  Of keys with the same texts only one is used,
+    and keys with the same first text lie together, so that most pairs leave
+    their task once and not once for every key.
     """
-    open_ = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("id").alias("size"))
-    open_ = open_.where("low < high").select("key", F.expr(f"int(ceil(size / {_BLOCK}))").alias("blocks"))
+    same_texts = [F.expr(f"bit_xor(xxhash64(id, {i}))").alias(f"texts{i}") for i in (1, 2)]
+    open_ = members.groupBy("key").agg(
+        F.min("class").alias("low"), F.max("class").alias("high"), F.count("id").alias("size"), F.min("id").alias("text"), *same_texts
+    )
+    open_ = open_.where("low < high").groupBy("size", "texts1", "texts2").agg(F.min("key").alias("key"), F.min("text").alias("text"))
+    open_ = open_.select("key", F.xxhash64("text").alias("text"), F.expr(f"int(ceil(size / {_BLOCK}))").alias("blocks"))
     rows = members.join(open_, "key").join(vectors.drop("wide"), "id").withColumn("own", F.expr("int(pmod(xxhash64(id), blocks))"))
     rows = rows.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    rows = rows.select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "class", "n", "bins")
-    sorted_ = rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+    rows = rows.select("text", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "class", "n", "bins")
+    sorted_ = rows.repartition("text", "i", "j").sortWithinPartitions("text", "i", "j", "key")
     kind = members.schema["id"].dataType.simpleString()
 
     def compare(batches):
@@ -248,15 +250,15 @@ def _pairs_between_classes(members: DataFrame, vectors: DataFrame, percent: int,
             group = np.stack([table.column(c).to_numpy() for c in ("key", "i", "j")], 1)
             starts = np.flatnonzero(np.append(True, (group[1:] != group[:-1]).any(1)))
             # The last group may go on in the next batch.
-            yield from _compared(table.slice(0, starts[-1]), starts, percent, closest)
+            yield from _compared(table.slice(0, starts[-1]), starts, percent)
             rest = table.slice(starts[-1])
         if rest is not None:
-            yield from _compared(rest, np.array([0, rest.num_rows]), percent, closest)
+            yield from _compared(rest, np.array([0, rest.num_rows]), percent)
 
     return sorted_.mapInArrow(compare, f"a {kind}, b {kind}").distinct()
 
 
-def _compared(table: pa.Table, starts: np.ndarray, percent: int, closest: bool):
+def _compared(table: pa.Table, starts: np.ndarray, percent: int):
     if not table.num_rows:
         return
     ids = table.column("id").combine_chunks()
@@ -264,27 +266,19 @@ def _compared(table: pa.Table, starts: np.ndarray, percent: int, closest: bool):
     classes = table.column("class").combine_chunks().dictionary_encode().indices.to_numpy()
     bins = _matrix(table.column("bins"))
     left, right = [], []
-    least, partner = np.full(len(n), np.iinfo(np.int64).max), np.full(len(n), -1)
     for start, stop in zip(starts[:-1], starts[1:]):
         for x in range(start, stop - 1):
             y = np.arange(x + 1, stop)
             y = y[(classes[y] != classes[x]) & ((own[y] != own[x]) | (i[x] == j[x]))]
             bound = difference(n[x], n[y], percent)
             y, bound = y[np.abs(n[y] - n[x]) <= bound], bound[np.abs(n[y] - n[x]) <= bound]
-            apart = np.abs(bins[y] - bins[x]).sum(1)
-            y, apart = y[apart <= bound], apart[apart <= bound]
-            if closest and len(y):
-                nearer = apart < least[y]
-                least[y[nearer]], partner[y[nearer]] = apart[nearer], x
-                first = np.argmin(apart)
-                if apart[first] < least[x]:
-                    least[x], partner[x] = apart[first], y[first]
-            if closest:
-                continue
+            y = y[np.abs(bins[y] - bins[x]).sum(1) <= bound]
             left.append(np.full(len(y), x))
             right.append(y)
-    if closest:
-        left, right = [np.flatnonzero(partner >= 0)], [partner[partner >= 0]]
     if left:
-        columns = [ids.take(pa.array(np.concatenate(side))) for side in (left, right)]
+        code = ids.dictionary_encode().indices.to_numpy()
+        left, right = np.concatenate(left), np.concatenate(right)
+        pairs = np.sort(np.stack([code[left], code[right]], 1), axis=1)
+        once = np.unique(pairs, axis=0, return_index=True)[1]
+        columns = [ids.take(pa.array(side[once])) for side in (left, right)]
         yield pa.RecordBatch.from_arrays(columns, ["a", "b"])

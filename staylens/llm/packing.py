@@ -40,10 +40,11 @@ def token_pieces(
     """``key, piece, start, length, ids_crc32`` and, on demand, ``ids`` of every
     piece of at most ``size`` ids."""
     definition = docs.sparkSession.sparkContext.broadcast(open(tokenizer, encoding="utf-8").read())
+    known: dict[bytes, bytes] = {}
 
     def cut(batch, texts):
         owners, rows, kept = [], [], []
-        for i, ids in enumerate(worker_encoder(definition.value).encode(texts)):
+        for i, ids in enumerate(worker_encoder(definition.value).encode(texts, known)):
             for piece, at in enumerate(range(0, len(ids), 4 * size)):
                 own = ids[at : at + 4 * size]
                 owners.append(i)

@@ -115,6 +115,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, key: str = "do
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, block = worker_encoder(definition.value), TaskContext.get().partitionId(), 0
+        known: dict[bytes, bytes] = {}
         ids: list[bytes] = []
         keys: list[pa.Array] = []
 
@@ -132,7 +133,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, key: str = "do
 
         size = 0
         for batch, texts in chunks(batches):
-            new = encoder.encode(texts)
+            new = encoder.encode(texts, known)
             ids += new
             keys.append(batch.column(key))
             size += sum(map(len, new)) // 4

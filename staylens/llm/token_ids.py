@@ -2,8 +2,8 @@
 
 The tokenizers in question never join characters across white space, so the
 ids of a text are the ids of its white-space separated pieces in a row.  A
-Python worker remembers the ids of the pieces it has met, over all its tasks,
-and asks the tokenizers library only for new ones.  New words of plain letters,
+task remembers the ids of the pieces it has met, and asks the tokenizers library
+only for new ones.  New words of plain letters,
 which are nearly all of them, are merged side by side in numpy instead.
 """
 
@@ -21,7 +21,7 @@ from staylens.llm.merges import Merges, byte_characters
 #: Appended to every document.
 END_ID = 1
 
-#: Pieces remembered by one worker.
+#: Pieces remembered by one task.
 _REMEMBERED = 300_000
 
 #: New pieces given to the tokenizers library at a time; bounds what it holds.
@@ -44,7 +44,6 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, bytes] = {}
         # A control character is a piece and a token of its own, so new pieces
         # can be encoded in one call and told apart afterwards.
         self.mark = self._ids("\x01")
@@ -61,20 +60,20 @@ class Encoder:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _learn(self, pieces: set[bytes]) -> None:
+    def _learn(self, pieces: set[bytes], known: dict[bytes, bytes]) -> None:
         # A comma or full stop after a letter is a token of its own.
         ended = [p for p in pieces if p[-1:] in b",." and p[-2:-1].isalpha()]
         pieces = pieces.difference(ended) | {p[:-1] for p in ended} | {b",", b"."}
-        self._encode_new(list(pieces.difference(self.known)))
+        self._encode_new(list(pieces.difference(known)), known)
         for piece in ended:
-            self.known[piece] = self.known[piece[:-1]] + self.known[piece[-1:]]
+            known[piece] = known[piece[:-1]] + known[piece[-1:]]
 
-    def _encode_new(self, pieces: list[bytes]) -> None:
+    def _encode_new(self, pieces: list[bytes], known: dict[bytes, bytes]) -> None:
         if self.merges:
             words, rest = [], []
             for piece in pieces:
                 (words if _LETTERS(piece) else rest).append(piece)
-            self.known.update(zip(words, self.merges.merged(words, self.inner, self.last)))
+            known.update(zip(words, self.merges.merged(words, self.inner, self.last)))
             pieces = rest
         plain = [p for p in pieces if b"\x01" not in p] if self.joined else []
         for first in range(0, len(plain), _LEARNED):
@@ -83,27 +82,29 @@ class Encoder:
             ends = np.append(np.flatnonzero(ids == self.mark[0]), len(ids)).tolist()
             data, start = ids.tobytes(), 0
             for piece, end in zip(part, ends, strict=True):
-                self.known[piece] = data[4 * start : 4 * end]
+                known[piece] = data[4 * start : 4 * end]
                 start = end + 1
         for piece in pieces:
-            if piece not in self.known:
-                self.known[piece] = self._ids(piece.decode()).tobytes()
+            if piece not in known:
+                known[piece] = self._ids(piece.decode()).tobytes()
 
-    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+    def encode(self, texts: list[bytes | None], known: dict[bytes, bytes]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers,
-        ``END_ID`` last; a null text is empty."""
+        ``END_ID`` last; a null text is empty.  ``known`` is the task's memory."""
         end = np.array([END_ID], "<u4").tobytes()
         # Special tokens are matched in the raw text, before lower-casing.
         special = [t is not None and b"<|" in t for t in texts]
         split = [[] if t is None or s else (t.lower() if self.lowers else t).split() for t, s in zip(texts, special)]
         used = set().union(*split)
-        if len(self.known) > _REMEMBERED:
+        if len(known) > _REMEMBERED:
             # Common words are in use in any batch, so they stay.
-            self.known = {w: self.known[w] for w in used.intersection(self.known)}
-        new = used.difference(self.known)
+            common = {w: known[w] for w in used.intersection(known)}
+            known.clear()
+            known.update(common)
+        new = used.difference(known)
         if new:
-            self._learn(new)
-        get = self.known.__getitem__
+            self._learn(new, known)
+        get = known.__getitem__
         return [
             (self._ids(t.decode()).tobytes() if s else b"".join(map(get, words))) + end
             for t, s, words in zip(texts, special, split)

@@ -30,8 +30,9 @@ def expected(texts):
 
 def test_ids_equal_those_of_whole_texts():
     encoder = Encoder(open(tokenizer_path(), encoding="utf-8").read())
+    known = {}
     for _ in range(2):
-        found = encoder.encode([t if t is None else t.encode() for t in TEXTS])
+        found = encoder.encode([t if t is None else t.encode() for t in TEXTS], known)
         assert [np.frombuffer(x, "<u4").tolist() for x in found] == expected(TEXTS)
 
 

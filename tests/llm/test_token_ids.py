@@ -12,6 +12,7 @@ def test_equals_the_library():
     path = tokenizer_path()
     with open(path, encoding="utf-8") as file:
         encoder = Encoder(file.read())
+    known = {}
     library = Tokenizer.from_file(path)
     rng = random.Random(7)
     alphabets = ["ab", "the in ", "abcdefghijklmnopqrstuvwxyz ", "AaBb01 .,'\n\t", "éÉüßÑñ×÷ÿŸ ae\u0301", "ΣσςİIı ", "漢🎉 x"]
@@ -19,6 +20,6 @@ def test_equals_the_library():
     texts += ["x" * 5000, "straße" * 30, "<|endoftext|> A", "\x01 a \x01"]
     for first in range(0, len(texts), 999):
         part = texts[first : first + 999]
-        for text, ids in zip(part, encoder.encode([t.encode() for t in part]), strict=True):
+        for text, ids in zip(part, encoder.encode([t.encode() for t in part], known), strict=True):
             expected = library.encode(text, add_special_tokens=False).ids + [END_ID]
             assert np.frombuffer(ids, "<u4").tolist() == expected, text
