@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staylens.functions import parsing
+from staylens.operators.joins import missing_keys
 
 # Listing columns left out of the staged table: long free text and constant
 # location text that no analysis reads.
@@ -90,21 +91,20 @@ def validate_calendar(raw: DataFrame, listings: DataFrame) -> DataFrame:
 
     Rules, in order: ``missing_date``, ``bad_available`` (not exactly ``t`` or
     ``f``), ``unknown_listing`` (no listings row has the id) and ``bad_price``
-    (an available night without a readable price).  The listing check is a
-    left join against the distinct listing ids, which are one small row per
-    listing.
+    (an available night without a readable price).  Only the listing ids that
+    are unknown, which are few in sound data, are joined to the rows.
     """
-    known = listings.select(F.col("id").alias("_known_id")).distinct()
-    flagged = raw.join(known, raw["listing_id"] == known["_known_id"], "left")
+    unknown = missing_keys(raw, "listing_id", listings, "id").withColumnRenamed("listing_id", "_unknown_id")
+    flagged = raw.join(unknown, raw["listing_id"] == unknown["_unknown_id"], "left")
     available = F.col("available")
     reason = (
         F.when(F.col("date").isNull(), F.lit("missing_date"))
         .when(available.isNull() | ~available.isin("t", "f"), F.lit("bad_available"))
-        .when(F.col("_known_id").isNull(), F.lit("unknown_listing"))
+        .when(F.col("listing_id").isNull() | F.col("_unknown_id").isNotNull(), F.lit("unknown_listing"))
         .when((available == "t") & parsing.parse_price("price").isNull(), F.lit("bad_price"))
     )
     return (
         flagged.withColumn("reason", reason)
         .withColumn("valid", F.col("reason").isNull())
-        .drop("_known_id")
+        .drop("_unknown_id")
     )
