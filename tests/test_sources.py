@@ -3,11 +3,13 @@
 import datetime as dt
 import os
 import tempfile
+from types import SimpleNamespace
 
+import pytest
 
 from staylens import schemas
 from staylens.operators import audit
-from staylens.sources.jdbc import embedded_database, read_jdbc, write_jdbc
+from staylens.sources.jdbc import Database, embedded_database, read_jdbc, target_database, write_jdbc
 from staylens.sources.tsv import read_tsv
 from staylens.sources.versioned import VersionedTable
 from staylens.plans.staging import latest_wins
@@ -58,6 +60,22 @@ def test_jdbc_round_trip_in_process(spark):
     assert audit.mismatched_rows(df, back).first()[0] == 0
 
 
+def test_filters_run_in_databases_that_compare_text():
+    assert Database("jdbc:postgresql://db.example/rentals").pushes_filters
+    assert not embedded_database().pushes_filters
+
+
+@pytest.mark.parametrize("master", ["spark://head:7077", "yarn", "local-cluster[3,2,1024]"])
+def test_cluster_needs_a_database(master):
+    session = SimpleNamespace(sparkContext=SimpleNamespace(master=master))
+    with pytest.raises(ValueError, match="whole cluster"):
+        target_database(session)
+    given = Database("jdbc:postgresql://db.example/rentals")
+    assert target_database(session, given) is given
+    session.sparkContext.master = "local[8]"
+    assert target_database(session) == embedded_database()
+
+
 def test_jdbc_writes_arrays_as_json_text(spark):
     df = spark.createDataFrame([(1, ["positive", "unknown"]), (2, [])], "id long, labels array<string>")
     db = embedded_database("staylens_test")
