@@ -19,12 +19,13 @@ context, the second half is scored, so each id counts once.
 with a share of 1 / ``FREQUENT`` of all, of which there can't be more than
 that, are scored from a broadcast table; all others meet their counts in a join.
 
-Defined results: a null text is empty and consists of its end; rows with equal
-ids count as one document and get one row, as do rows without an id.
+Defined results: a null text is empty and consists of its end; every row gets a
+result of its own, also where ids are repeated or missing.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from types import SimpleNamespace
@@ -44,7 +45,7 @@ PAIRS = 4_000_000
 #: Symbols that are read and classes that are predicted, both by falling
 #: frequency, with the last one for the rest; width of the model; and scored ids
 #: per window (after as many of context).
-_SYMBOLS, _CLASSES, _WIDTH, _BLOCK = 1024, 128, 16, 16
+_SYMBOLS, _CLASSES, _WIDTH, _BLOCK = 1024, 256, 16, 16
 _SHAPES = {
     "embed": (_SYMBOLS, _WIDTH),
     "place": (2 * _BLOCK, _WIDTH),
@@ -72,23 +73,45 @@ def class_sums(target: np.ndarray, pairs: np.ndarray, number: np.ndarray) -> tup
     return cells, np.bincount(place, number, len(cells)), np.bincount(place, minlength=len(cells))
 
 
+def word_ends(definition: str) -> np.ndarray:
+    """1 for the ids of a tokenizer that end a word or text, 0 for the others."""
+    model, ends = json.loads(definition)["model"], np.zeros(1 << 16, np.int64)
+    suffix = model.get("end_of_word_suffix")
+    if suffix:
+        ends[[i for token, i in model["vocab"].items() if token.endswith(suffix)]] = 1
+    ends[END_ID] = 1
+    return ends
+
+
+def expected(counts: np.ndarray) -> np.ndarray:
+    """Probability of each id after one of a kind, from the ``counts`` per kind
+    and id; no id is impossible."""
+    every = (counts.sum(0) + 1) / (counts + 1 / len(counts)).sum()
+    kinds = (counts > 0).sum(1, keepdims=True) + 1
+    return (counts + kinds * every) / (counts.sum(1, keepdims=True) + kinds)
+
+
 class Vocabulary:
     """Symbols and classes of ids, and the pair model, from the counts of the
-    training texts: ``counts`` per id, and ``number`` per pair in ``pairs``
-    (sorted, the first id in the upper 16 bits).  Where those are not all pairs,
-    ``sums`` has what ``class_sums`` gives for all."""
-
-    def __init__(self, counts: np.ndarray, pairs: np.ndarray, number: np.ndarray, sums: tuple | None = None):
-        rank = _ranks(counts)
-        self.symbol = np.minimum(rank, _SYMBOLS - 1).astype(np.int16)
-        self.target = _classes(counts)
+    training texts: ``counts`` per kind of the id before (``kind`` has that of
+    every id) and id, and ``number`` per pair in ``pairs`` (sorted, the first id
+    in the upper 16 bits).  Where those are not all pairs, ``sums`` has what
+    ``class_sums`` gives for all.  ``room`` says how much is left for new
+    followers, per kind."""
+
+    def __init__(self, counts, pairs, number, sums: tuple | None = None, kind=None, room=(1.0, 1.0)):
+        counts = np.atleast_2d(counts)
+        every, size = counts.sum(0), counts.shape[1]
+        self.kind = np.zeros(size, np.int64) if kind is None else kind
+        self.symbol = np.minimum(_ranks(every), _SYMBOLS - 1).astype(np.int16)
+        self.target = _classes(every)
         second = pairs & 0xFFFF
         cells, total, kinds = sums or class_sums(self.target, pairs, number)
         # An id with many different followers leaves more room for new ones.
-        unseen = np.bincount(cells // _CLASSES, kinds, len(counts)) + 1.0
-        single = (counts + 1) / (counts + 1).sum()
-        after = np.bincount(cells, total, len(counts) * _CLASSES)
-        after = after.reshape(-1, _CLASSES) + unseen[:, None] * np.bincount(self.target, single, _CLASSES)
+        unseen = (np.bincount(cells // _CLASSES, kinds, size) + 1.0) * np.array(room)[self.kind]
+        single = expected(counts)
+        share = np.stack([np.bincount(self.target, x, _CLASSES) for x in single])
+        after = np.bincount(cells, total, size * _CLASSES).reshape(-1, _CLASSES) + unseen[:, None] * share[self.kind]
         #: Log probability of each class after an id.
         self.prior = np.log(after / after.sum(1, keepdims=True)).astype(np.float32)
         # Pairs that end in the last class, for the id within it.
@@ -99,12 +122,25 @@ class Vocabulary:
         self.rest = after[:, -1].astype(np.float32)
 
 
+#: What ``room`` is chosen from.
+_ROOMS = 2.0 ** np.arange(-2, 11)
+
+
+def room_gains(counts: np.ndarray, kind: np.ndarray, kinds: np.ndarray, total: np.ndarray, pairs: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """Log probability of some pairs per kind of the first id and ``_ROOMS``,
+    each occurrence predicted from all others."""
+    first, second = pairs >> 16, pairs & 0xFFFF
+    unseen, single = kinds[first] + 1.0, expected(counts)[kind[first], second]
+    own = [np.log((number - 1 + m * unseen * single) / (total[first] - 1 + m * unseen)) * number for m in _ROOMS]
+    return np.stack([np.bincount(kind[first], x, len(counts)) for x in own], 1)
+
+
 def within(vocabulary: Vocabulary, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Log probability of each id given its class and the id before it."""
     result = np.zeros(len(ids), np.float32)
     at = np.flatnonzero(vocabulary.target[ids] == _CLASSES - 1)
     before, ids = before[at], ids[at]
-    number = vocabulary.unseen[before] * vocabulary.single[ids]
+    number = vocabulary.unseen[before] * vocabulary.single[vocabulary.kind[before], ids]
     if len(vocabulary.pairs):
         pair = before.astype(np.uint32) << np.uint32(16) | ids
         place = np.minimum(np.searchsorted(vocabulary.pairs, pair), len(vocabulary.pairs) - 1)
@@ -123,7 +159,8 @@ def rare_pairs(vocabulary: Vocabulary, text: np.ndarray) -> tuple[np.ndarray, np
         place = np.minimum(np.searchsorted(vocabulary.pairs, pair), len(vocabulary.pairs) - 1)
         rare = vocabulary.pairs[place] != pair
         pair, times = pair[rare], times[rare]
-    return pair.astype(np.int64), times, (vocabulary.unseen[pair >> 16] * vocabulary.single[pair & 0xFFFF]).astype(float)
+    first, second = pair >> 16, pair & 0xFFFF
+    return pair.astype(np.int64), times, (vocabulary.unseen[first] * vocabulary.single[vocabulary.kind[first], second]).astype(float)
 
 
 def start_weights() -> dict[str, np.ndarray]:
@@ -177,8 +214,7 @@ def gradient(w, prior, read, seen, target, scored) -> dict[str, np.ndarray]:
     dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
     dx = dk @ w["key"].T + dv @ w["value"].T
     dx[:, _BLOCK:] += dh + dq @ w["query"].T
-    embed = np.zeros_like(w["embed"])
-    np.add.at(embed, read.ravel(), flat(dx))
+    embed = np.stack([np.bincount(read.ravel(), x, _SYMBOLS) for x in flat(dx).T], 1).astype(w["embed"].dtype)
     return {
         "embed": embed,
         "place": dx.sum(0),
@@ -212,8 +248,8 @@ def _texts(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
         yield texts
 
 
-def _learned(rows: DataFrame) -> tuple[Vocabulary, DataFrame | None]:
-    """The vocabulary and pair model of all texts of ids, and ``pair, number`` of
+def _learned(rows: DataFrame, kind: np.ndarray) -> tuple[Vocabulary, DataFrame | None]:
+    """The vocabulary and pair model of all texts of ids, whose ``kind`` says what ends a word, and ``pair, number`` of
     the pairs that are too many to be in it."""
 
     def count(batches):
@@ -225,10 +261,19 @@ def _learned(rows: DataFrame) -> tuple[Vocabulary, DataFrame | None]:
 
     counted = rows.select("ids").mapInArrow(count, "pair bigint, number bigint")
     counted = stored(counted.groupBy("pair").agg(F.sum("number").alias("number")))
-    single = counted.groupBy(F.expr("pair & 65535").alias("id")).agg(F.sum("number").alias("number")).toArrow()
-    counts = np.zeros(1 << 16)
-    counts[single["id"].to_numpy()] = single["number"].to_numpy()
-    target = _classes(counts)
+
+    def follow(batches):
+        for batch in batches:
+            pair = batch.column("pair").to_numpy()
+            cells, place = np.unique(kind[pair >> 16] << 16 | pair & 0xFFFF, return_inverse=True)
+            number = np.bincount(place, batch.column("number").to_numpy(), len(cells)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(number)], ["cell", "number"])
+
+    single = counted.mapInArrow(follow, "cell bigint, number bigint").groupBy("cell").agg(F.sum("number").alias("number")).toArrow()
+    counts = np.zeros(2 << 16)
+    counts[single["cell"].to_numpy()] = single["number"].to_numpy()
+    counts = counts.reshape(2, -1)
+    target = _classes(counts.sum(0))
 
     def add(batches):
         for batch in batches:
@@ -237,6 +282,16 @@ def _learned(rows: DataFrame) -> tuple[Vocabulary, DataFrame | None]:
 
     cells = counted.mapInArrow(add, "cell bigint, total bigint, kinds bigint")
     cells = cells.groupBy("cell").agg(F.sum("total").alias("total"), F.sum("kinds").alias("kinds")).toArrow()
+    sums = tuple(cells[c].to_numpy() for c in ("cell", "total", "kinds"))
+    total, kinds = (np.bincount(sums[0] // _CLASSES, x, 1 << 16) for x in sums[1:])
+
+    def try_rooms(batches):
+        for batch in batches:
+            gains = room_gains(counts, kind, kinds, total, batch.column("pair").to_numpy(), batch.column("number").to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(gains.size)), pa.array(gains.ravel())], ["place", "gain"])
+
+    tried = counted.mapInArrow(try_rooms, "place bigint, gain double").groupBy("place").agg(F.sum("gain")).orderBy("place").collect()
+    best = np.array([r[1] for r in tried]).reshape(2, -1).argmax(1) if tried else [0, 0]
     # The least power of two from which on there are no more than PAIRS pairs.
     sizes = dict(counted.groupBy(F.length(F.bin("number"))).count().collect())
     least, room = max(sizes, default=0) + 1, PAIRS
@@ -244,8 +299,7 @@ def _learned(rows: DataFrame) -> tuple[Vocabulary, DataFrame | None]:
         least -= 1
         room -= sizes.get(least, 0)
     often = counted.where(F.col("number") >= 1 << (least - 1)).toArrow().sort_by("pair")
-    sums = tuple(cells[c].to_numpy() for c in ("cell", "total", "kinds"))
-    vocabulary = Vocabulary(counts, often["pair"].to_numpy(), often["number"].to_numpy(), sums)
+    vocabulary = Vocabulary(counts, often["pair"].to_numpy(), often["number"].to_numpy(), sums, kind, _ROOMS[best])
     return vocabulary, counted.where(F.col("number") < 1 << (least - 1)) if least > 1 else None
 
 
@@ -259,7 +313,7 @@ def train(own, weights: dict[str, np.ndarray], parts: Iterable[list[np.ndarray]]
         ids, before = _before(texts)
         at, inside, _ = windows(texts)
         chosen = np.arange(turn, len(at), rounds)
-        for part in np.array_split(chosen, -(-len(chosen) // 256)) if len(chosen) else []:
+        for part in np.array_split(chosen, -(-len(chosen) // 64)) if len(chosen) else []:
             read, seen = before[at[part]], inside[part]
             target, scored = own.target[ids[at[part, _BLOCK:]]], seen[:, _BLOCK:]
             steps += 1
@@ -325,7 +379,7 @@ def model_scores(docs: DataFrame, held_out: Column, tokenizer: str, rounds: int
     encoded = stored(map_texts(rows, f"`{key}` {kind}, held_out boolean, ids binary", encode))
     training = encoded.where("not held_out")
 
-    learned, others = _learned(training)
+    learned, others = _learned(training, word_ends(definition.value))
     vocabulary, weights = context.broadcast(vars(learned)), start_weights()
     for turn in range(rounds):
         weights = _trained(training, vocabulary, weights, turn, rounds)
@@ -409,15 +463,16 @@ def word_scores(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
 
 
 def scores(docs: DataFrame, held_out: Column, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key, n_tokens, n_known, train_tokens, base_score, score`` per id."""
-    words = word_scores(docs, held_out, key, text).withColumn("score", F.lit(0.0))
-    model = model_scores(docs, held_out, tokenizer, key=key, text=text).select(
-        key,
-        *[F.lit(0).cast("bigint").alias(c) for c in ("n_tokens", "n_known")],
-        F.lit(0.0).alias("base_score"),
-        F.lit(None).cast("bigint").alias("train_tokens"),
-        "score",
-    )
-    sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known")]
-    sums += [F.max("train_tokens").alias("train_tokens"), F.sum("base_score").alias("base_score"), F.sum("score").alias("score")]
-    return words.unionByName(model).groupBy(key).agg(*sums)
+    """``key, n_tokens, n_known, train_tokens, base_score, score`` per row."""
+    # Numbered and written once, so that rows with equal ids stay apart and
+    # keep their numbers when a lost executor's work is repeated.
+    number = F.monotonically_increasing_id().alias("row")
+    columns = [number, F.col(key).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out")]
+    rows = stored(docs.select(*columns, F.col(text).cast("string").alias("text")))
+    words = word_scores(rows, F.col("held_out"), "row")
+    model = model_scores(rows, F.col("held_out"), tokenizer, key="row")
+    parts = words.unionByName(model, allowMissingColumns=True).unionByName(rows.select("row", "id"), allowMissingColumns=True)
+    sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
+    own = [F.first("id", ignorenulls=True).alias(key), F.max("train_tokens").alias("train_tokens")]
+    found = parts.groupBy("row").agg(*own, *sums)
+    return found.select(key, "n_tokens", "n_known", "train_tokens", "base_score", "score")

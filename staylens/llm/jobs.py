@@ -129,7 +129,8 @@ def documents_with_surrogates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def attention_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """How probable each document is under the attention model and under a
-    plain word model, both learned from six sevenths of the documents."""
-    held_out = lambda: F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    plain word model, both learned from six sevenths of the documents.  Those
+    without an id are learned from."""
+    held_out = lambda: F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     scored = attention_lm.scores(read_table(spark, base_dir, "documents"), held_out(), tokenizer_path())
     return scored.withColumn("held_out", held_out())

@@ -109,6 +109,15 @@ def test_scores_do_not_depend_on_how_many_pairs_are_sent(spark, monkeypatch):
         assert all(math.isclose(everything[k], fewer[k], rel_tol=1e-4) for k in everything)
 
 
+def test_rows_with_equal_or_missing_ids_stay_apart(spark):
+    rows = [(1, "one two three"), (1, "one two three"), (1, "four"), (None, "one"), (None, None), (3, "two one")]
+    frame = spark.createDataFrame(rows, "doc_id int, text string").repartition(2)
+    found = lm.scores(frame, F.col("doc_id") == 3, tokenizer_path()).collect()
+    assert Counter((r["doc_id"], r["n_tokens"]) for r in found) == Counter((k, len((t or "").split()) + 1) for k, t in rows)
+    same = [r["score"] for r in found if r["n_tokens"] == 4]
+    assert math.isclose(same[0], same[1], rel_tol=1e-6)
+
+
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "doc_id int, text string")
     assert lm.scores(frame, F.lit(False), tokenizer_path()).count() == 0
