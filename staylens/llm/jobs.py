@@ -66,10 +66,10 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = read_table(spark, base_dir, "pages")
     web_archive.write_archive(pages, path)
     referred = F.regexp_extract(web_archive.header_field("warc_header", "WARC-Refers-To"), "^<urn:page:(.*)>$", 1)
-    return web_archive.read_archive(spark, path).select(
+    return web_archive.list_records(spark, path).select(
         "page_id",
-        F.octet_length("payload").cast("bigint").alias("payload_bytes"),
-        web_archive.base32_sha1(F.col("payload")).alias("payload_digest"),
+        "payload_bytes",
+        "payload_digest",
         web_archive.header_field("warc_header", "WARC-Type").alias("record_type"),
         referred.cast(pages.schema["page_id"].dataType).alias("refers_to"),
     )

@@ -15,7 +15,7 @@ response's row carries the payload into the archive.
 Defined results: a null payload is empty; equal payloads include empty ones;
 rows that share the largest page id are all responses with the payload stored
 once; pages without an id are responses if no page with the payload has one;
-null addresses give an empty target header.
+null addresses give an empty target header, and line breaks in one are escaped.
 """
 
 from __future__ import annotations
@@ -37,10 +37,21 @@ def base32_sha1(payload: Column) -> Column:
     return F.translate(F.concat(*groups), _BASE32_BY_CONV, _BASE32)
 
 
+#: Closes every record of a WARC file.
+RECORD_END = b"\r\n\r\n"
+
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+
 def _header(*lines: Column) -> Column:
     return F.concat(F.concat_ws("\r\n", *lines), F.lit("\r\n\r\n"))
 
 
+def _one_line(address: Column) -> Column:
+    """Line breaks as a URL writes them, so that none can start a header line."""
+    return F.replace(F.replace(address, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+
+
 def _record_id(page: str) -> Column:
     return F.concat(F.lit("<urn:page:"), F.coalesce(F.col(page).cast("string"), F.lit("")), F.lit(">"))
 
@@ -75,9 +86,10 @@ def write_archive(
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(is_response, "response").otherwise("revisit")),
         F.concat(F.lit("WARC-Record-ID: "), _record_id("page_id")),
-        F.concat(F.lit("WARC-Target-URI: "), F.coalesce("url", F.lit(""))),
+        F.concat(F.lit("WARC-Target-URI: "), _one_line(F.coalesce("url", F.lit("")))),
         F.lit(f"WARC-Date: {captured_at}"),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("sha1")),
+        F.when(~is_response, F.lit(f"WARC-Profile: {_SAME_PAYLOAD}")),
         F.when(~is_response, F.concat(F.lit("WARC-Refers-To: "), _record_id("response_id"))),
         F.lit("Content-Type: application/http; msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length("http") + F.when(is_response, F.col("size")).otherwise(0)),
@@ -94,19 +106,37 @@ def write_archive(
     once.select("digest", "payload").write.mode("errorifexists").parquet(os.path.join(path, "payloads"))
 
 
+def _sound_payloads(spark: SparkSession, path: str) -> DataFrame:
+    """Each stored payload, checked against its digest; a damaged one stops the job."""
+    sound = F.when(F.sha2("payload", 256) == F.col("digest"), F.col("payload"))
+    damaged = F.raise_error(F.concat(F.lit("damaged payload "), F.col("digest"))).cast("binary")
+    payloads = spark.read.parquet(os.path.join(path, "payloads"))
+    return payloads.select("digest", F.coalesce(sound, damaged).alias("payload"))
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The original records: ``page_id, warc_header, http_header, payload``.
 
-    ``concat(warc_header, http_header, payload)`` is the record of a response,
-    and without the payload that of a revisit.  Each stored payload is checked
-    against its digest; a damaged archive stops the job.
+    ``concat(warc_header, http_header, payload)`` and ``RECORD_END`` are the
+    record of a response; that of a revisit has no payload.
     """
-    payloads = spark.read.parquet(os.path.join(path, "payloads"))
-    sound = F.when(F.sha2("payload", 256) == F.col("digest"), F.col("payload"))
-    damaged = F.raise_error(F.concat(F.lit("damaged payload "), F.col("digest"))).cast("binary")
-    checked = payloads.select("digest", F.coalesce(sound, damaged).alias("payload"))
     records = spark.read.parquet(os.path.join(path, "records"))
-    return records.join(checked, "digest").select("page_id", "warc_header", "http_header", "payload")
+    return records.join(_sound_payloads(spark, path), "digest").select("page_id", "warc_header", "http_header", "payload")
+
+
+def list_records(spark: SparkSession, path: str) -> DataFrame:
+    """``page_id, warc_header, payload_bytes, payload_digest`` of every record.
+
+    Payloads are read and measured once each, where they lie; only their size
+    and digest travel to the records.
+    """
+    measured = _sound_payloads(spark, path).select(
+        "digest",
+        F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+        base32_sha1(F.col("payload")).alias("payload_digest"),
+    )
+    records = spark.read.parquet(os.path.join(path, "records")).select("page_id", "warc_header", "digest")
+    return records.join(measured, "digest").drop("digest")
 
 
 def header_field(header: str, name: str) -> Column:

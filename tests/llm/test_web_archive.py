@@ -3,7 +3,7 @@
 import base64
 import hashlib
 
-from staylens.llm.web_archive import base32_sha1, header_field, read_archive, write_archive
+from staylens.llm.web_archive import base32_sha1, header_field, list_records, read_archive, write_archive
 from pyspark.sql import functions as F
 
 PAGES = [
@@ -46,6 +46,29 @@ def test_records_come_back(spark, tmp_path):
     }
 
 
+def test_listed_records_have_size_and_digest_of_their_payload(spark, tmp_path):
+    pages = spark.createDataFrame(PAGES, "page_id bigint, url string, html string, digest string")
+    write_archive(pages, str(tmp_path / "archive"))
+    html = {p[0]: (p[2] or "").encode() for p in PAGES}
+    rows = list_records(spark, str(tmp_path / "archive")).collect()
+    assert sorted(str(r["page_id"]) for r in rows) == sorted(str(p[0]) for p in PAGES)
+    for row in rows:
+        own = html[row["page_id"]]
+        assert row["payload_bytes"] == len(own)
+        assert row["payload_digest"] == base64.b32encode(hashlib.sha1(own).digest()).decode()
+        revisit = b"WARC-Type: revisit\r\n" in bytes(row["warc_header"])
+        assert revisit == (b"revisit/identical-payload-digest\r\n" in bytes(row["warc_header"]))
+
+
+def test_address_cannot_add_header_lines(spark, tmp_path):
+    # The address is made up for the test.
+    rows = [(1, "http://a.example/\r\nWARC-Refers-To: <urn:page:9>\nX: y", "<p/>")]
+    write_archive(spark.createDataFrame(rows, "page_id bigint, url string, html string"), str(tmp_path / "archive"))
+    found = read_archive(spark, str(tmp_path / "archive"))
+    fields = found.select(header_field("warc_header", "WARC-Refers-To"), header_field("warc_header", "X"))
+    assert tuple(fields.first()) == (None, None)
+
+
 def test_empty_table(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id bigint, url string, html string")
     write_archive(pages, str(tmp_path / "archive"))
