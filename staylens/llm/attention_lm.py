@@ -112,8 +112,9 @@ class Vocabulary:
         single = expected(counts)
         share = np.stack([np.bincount(self.target, x, _CLASSES) for x in single])
         after = np.bincount(cells, total, size * _CLASSES).reshape(-1, _CLASSES) + unseen[:, None] * share[self.kind]
-        #: Log probability of each class after an id.
-        self.prior = np.log(after / after.sum(1, keepdims=True)).astype(np.float32)
+        #: Log probability of each class after an id; halves are enough, since
+        #: the model makes the classes' probabilities sum to one again.
+        self.prior = np.log(after / after.sum(1, keepdims=True)).astype(np.float16)
         # Pairs that end in the last class, for the id within it.
         rest = self.target[second] == _CLASSES - 1
         self.pairs, self.number = pairs[rest].astype(np.uint32), number[rest].astype(np.float32)
