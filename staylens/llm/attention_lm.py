@@ -1,9 +1,10 @@
 """Scoring texts with a small causal self-attention model, trained in numpy.
 
-The model reads subword ids.  The next id is predicted in two steps: its class,
-then the id within the class.  Frequent ids are classes of their own, all others
-share one.  Both steps start from the corpus-wide counts of neighbouring ids,
-and one attention layer over the last 16 to 31 ids corrects the class.
+The model reads subword ids.  The next id is predicted in steps: its class, then
+the id within the class.  Frequent ids are classes of their own, all others share
+one.  Both start from the corpus-wide counts of neighbouring ids, and one
+attention layer over the last 16 to 31 ids corrects the class.  A class is found
+by its group of 16 and then within that, so an id costs 32 exponentials, not 256.
 
 Everything is learned from all training texts, where they lie.  Neighbouring
 ids are counted by Spark, which also sums all pairs by first id and class.  The
@@ -46,13 +47,17 @@ PAIRS = 4_000_000
 #: frequency, with the last one for the rest; width of the model; and scored ids
 #: per window (after as many of context).
 _SYMBOLS, _CLASSES, _WIDTH, _BLOCK = 1024, 256, 16, 16
+
+#: Classes per group, groups, and the steps per unit of stored log probabilities.
+_MEMBERS, _GROUPS, _STEPS = 16, _CLASSES // 16, 1024
 _SHAPES = {
     "embed": (_SYMBOLS, _WIDTH),
     "place": (2 * _BLOCK, _WIDTH),
     "query": (_WIDTH, _WIDTH),
     "key": (_WIDTH, _WIDTH),
     "value": (_WIDTH, _WIDTH),
-    "out": (_WIDTH, _CLASSES),
+    "group": (_WIDTH, _GROUPS),
+    "out": (_GROUPS, _WIDTH, _MEMBERS),
 }
 
 
@@ -63,7 +68,9 @@ def _ranks(counts: np.ndarray) -> np.ndarray:
 
 
 def _classes(counts: np.ndarray) -> np.ndarray:
-    return np.minimum(_ranks(counts), _CLASSES - 1).astype(np.int16)
+    """Frequent classes are dealt out over the groups, which so weigh about the same."""
+    rank = np.minimum(_ranks(counts), _CLASSES - 1)
+    return (rank % _GROUPS * _MEMBERS + rank // _GROUPS).astype(np.int16)
 
 
 def class_sums(target: np.ndarray, pairs: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -112,9 +119,11 @@ class Vocabulary:
         single = expected(counts)
         share = np.stack([np.bincount(self.target, x, _CLASSES) for x in single])
         after = np.bincount(cells, total, size * _CLASSES).reshape(-1, _CLASSES) + unseen[:, None] * share[self.kind]
-        #: Log probability of each class after an id; halves are enough, since
-        #: the model makes the classes' probabilities sum to one again.
-        self.prior = np.log(after / after.sum(1, keepdims=True)).astype(np.float16)
+        #: Log probability of each group and each class after an id; 16 bits are
+        #: enough, since the model makes the probabilities sum to one again.
+        groups = after.reshape(size, _GROUPS, _MEMBERS).sum(2)
+        prior = np.log(np.hstack([groups, after]) / groups.sum(1, keepdims=True))
+        self.prior = np.round(np.maximum(prior, -30) * _STEPS).astype(np.int16)
         # Pairs that end in the last class, for the id within it.
         rest = self.target[second] == _CLASSES - 1
         self.pairs, self.number = pairs[rest].astype(np.uint32), number[rest].astype(np.float32)
@@ -165,9 +174,9 @@ def rare_pairs(vocabulary: Vocabulary, text: np.ndarray) -> tuple[np.ndarray, np
 
 
 def start_weights() -> dict[str, np.ndarray]:
-    """The same start in all tasks.  With ``out`` at zero the model is the pair model."""
+    """The same start in all tasks.  With ``group`` and ``out`` at zero the model is the pair model."""
     rng = np.random.default_rng(0)
-    return {k: (rng.normal(0, 0.3, s) * (k != "out")).astype(np.float32) for k, s in _SHAPES.items()}
+    return {k: (rng.normal(0, 0.3, s) * (k not in ("group", "out"))).astype(np.float32) for k, s in _SHAPES.items()}
 
 
 def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -183,46 +192,85 @@ def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return np.where(inside, at + first[owner][:, None], -1), inside, owner
 
 
-def forward(w: dict[str, np.ndarray], prior: np.ndarray, read: np.ndarray, seen: np.ndarray) -> tuple:
-    """Scores of the next class for the second half of each window, and what the
-    gradient needs.  ``read``: the symbol before each position; ``prior``: the
-    pair model's log probabilities at the scored positions."""
-    x = w["embed"][read] + w["place"]
+def attend(w: dict[str, np.ndarray], read: np.ndarray, seen: np.ndarray) -> tuple:
+    """What the layer makes of the second half of each window, a row per position,
+    and what the gradient needs.  ``read``: the symbol before each position."""
+    x = w["embed"].take(read, 0) + w["place"]
     own = x[:, _BLOCK:]
     q, k, v = own @ w["query"], x @ w["key"], x @ w["value"]
-    attention = q @ k.transpose(0, 2, 1) / np.float32(_WIDTH**0.5)
+    attention = q @ k.transpose(0, 2, 1)
+    attention *= np.float32(_WIDTH**-0.5)
     later = np.arange(2 * _BLOCK)[None, :] > np.arange(_BLOCK, 2 * _BLOCK)[:, None]
-    attention = np.exp(np.clip(attention, -30, 30)) * (~later & seen[:, None, :])
+    np.exp(np.clip(attention, -30, 30, out=attention), out=attention)
+    attention *= ~later & seen[:, None, :]
     attention /= attention.sum(2, keepdims=True) + np.float32(1e-9)
-    hidden = attention @ v + own
-    scores = hidden.reshape(-1, _WIDTH) @ w["out"]
-    np.clip(scores, -30, 30, out=scores)
-    scores += prior
-    return np.exp(scores, out=scores), (x, own, q, k, v, attention, hidden)
+    return (attention @ v + own).reshape(-1, _WIDTH), (x, own, q, k, v, attention)
+
+
+def _chances(scores: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """Probabilities that sum to one, from corrections of stored log probabilities."""
+    scores = np.clip(scores, -30, 30, out=scores)
+    scores += prior * np.float32(1 / _STEPS)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(1, keepdims=True)
+    return scores
+
+
+def _choices(w: dict[str, np.ndarray], prior: np.ndarray, hidden: np.ndarray, target: np.ndarray) -> tuple:
+    """Probabilities of all groups and of the classes in the target's group, for
+    the positions in ``order`` of their targets' groups, and where each group lies."""
+    group = target // _MEMBERS
+    order = np.argsort(group, kind="stable")
+    ends = np.cumsum(np.bincount(group, minlength=_GROUPS)).tolist()
+    parts = [slice(*x) for x in zip([0, *ends], ends)]
+    hidden, members = hidden.take(order, 0), np.empty((len(hidden), _MEMBERS), hidden.dtype)
+    for out, part in zip(w["out"], parts):
+        np.matmul(hidden[part], out, out=members[part])
+    own = prior[:, _GROUPS:].reshape(-1, _GROUPS, _MEMBERS)[order, group[order]]
+    return _chances(hidden @ w["group"], prior[order, :_GROUPS]), _chances(members, own), order, parts
+
+
+def forward(w: dict[str, np.ndarray], prior: np.ndarray, read: np.ndarray, seen: np.ndarray) -> tuple:
+    """Probability of every class for the second half of each window, and what
+    the layer made of it.  ``prior``: the pair model's at the scored positions."""
+    hidden, _ = attend(w, read, seen)
+    groups = _chances(hidden @ w["group"], prior[:, :_GROUPS])
+    own = np.split(prior[:, _GROUPS:], _GROUPS, 1)
+    return np.hstack([groups[:, g, None] * _chances(hidden @ w["out"][g], own[g]) for g in range(_GROUPS)]), hidden
 
 
 def gradient(w, prior, read, seen, target, scored) -> dict[str, np.ndarray]:
     """Gradient of the mean loss over the scored positions."""
-    scores, (x, own, q, k, v, a, hidden) = forward(w, prior, read, seen)
-    d = scores / scores.sum(1, keepdims=True)
-    d[np.arange(len(d)), target.ravel()] -= 1
-    d *= (scored.ravel() / max(1, scored.sum()))[:, None].astype(np.float32)
+    hidden, (x, own, q, k, v, a) = attend(w, read, seen)
+    groups, members, order, parts = _choices(w, prior, hidden, target.ravel())
+    hidden, target, place = hidden.take(order, 0), target.ravel()[order], np.arange(len(order))
+    share = (scored.ravel()[order] / max(1, scored.sum()))[:, None].astype(np.float32)
+    for chances, right in ((groups, target // _MEMBERS), (members, target % _MEMBERS)):
+        chances[place, right] -= 1
+        chances *= share
+    change, out = groups @ w["group"].T, np.empty_like(w["out"])
+    for g, part in enumerate(parts):
+        change[part] += members[part] @ w["out"][g].T
+        np.matmul(hidden[part].T, members[part], out=out[g])
+    dh = np.empty_like(own)
+    dh.reshape(-1, _WIDTH)[order] = change
     flat = lambda t: t.reshape(-1, _WIDTH)
-    dh = (d @ w["out"].T).reshape(hidden.shape)
     dv = a.transpose(0, 2, 1) @ dh
     da = dh @ v.transpose(0, 2, 1)
-    ds = a * (da - (da * a).sum(2, keepdims=True)) / np.float32(_WIDTH**0.5)
+    ds = a * (da - (da * a).sum(2, keepdims=True)) * np.float32(_WIDTH**-0.5)
     dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
     dx = dk @ w["key"].T + dv @ w["value"].T
     dx[:, _BLOCK:] += dh + dq @ w["query"].T
-    embed = np.stack([np.bincount(read.ravel(), x, _SYMBOLS) for x in flat(dx).T], 1).astype(w["embed"].dtype)
+    symbols = read.ravel().astype(np.intp)
+    embed = np.stack([np.bincount(symbols, x, _SYMBOLS) for x in flat(dx).T], 1).astype(w["embed"].dtype)
     return {
         "embed": embed,
         "place": dx.sum(0),
         "query": flat(own).T @ flat(dq),
         "key": flat(x).T @ flat(dk),
         "value": flat(x).T @ flat(dv),
-        "out": flat(hidden).T @ d,
+        "group": hidden.T @ groups,
+        "out": out,
     }
 
 
@@ -304,11 +352,20 @@ def _learned(rows: DataFrame, kind: np.ndarray) -> tuple[Vocabulary, DataFrame |
     return vocabulary, counted.where(F.col("number") < 1 << (least - 1)) if least > 1 else None
 
 
+def _joined(weights: dict[str, np.ndarray]) -> np.ndarray:
+    return np.concatenate([weights[k].ravel() for k in _SHAPES])
+
+
+def _shaped(flat: np.ndarray) -> dict[str, np.ndarray]:
+    """The weights that lie one after the other in ``flat``, not copied."""
+    ends = np.cumsum([np.prod(s) for s in _SHAPES.values()])
+    return {k: x.reshape(s) for (k, s), x in zip(_SHAPES.items(), np.split(flat, ends[:-1]))}
+
+
 def train(own, weights: dict[str, np.ndarray], parts: Iterable[list[np.ndarray]], turn: int, rounds: int) -> tuple[dict[str, np.ndarray], int]:
     """Weights after the blocks of round ``turn`` out of ``rounds``, and the steps taken."""
-    w = {k: x.copy() for k, x in weights.items()}
-    mean = {k: np.zeros_like(x) for k, x in w.items()}
-    square = {k: np.zeros_like(x) for k, x in w.items()}
+    flat = _joined(weights)
+    w, mean, square = _shaped(flat), np.zeros_like(flat), np.zeros_like(flat)
     steps = 0
     for texts in parts:
         ids, before = _before(texts)
@@ -318,12 +375,11 @@ def train(own, weights: dict[str, np.ndarray], parts: Iterable[list[np.ndarray]]
             read, seen = before[at[part]], inside[part]
             target, scored = own.target[ids[at[part, _BLOCK:]]], seen[:, _BLOCK:]
             steps += 1
-            prior = own.prior[read[:, _BLOCK:].ravel()]
-            for k, g in gradient(w, prior, own.symbol[read], seen, target, scored).items():
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                step = mean[k] / (1 - 0.9**steps) / (np.sqrt(square[k] / (1 - 0.99**steps)) + 1e-8)
-                w[k] -= np.float32(0.005) * step
+            prior = own.prior.take(read[:, _BLOCK:].ravel(), 0)
+            g = _joined(gradient(w, prior, own.symbol[read], seen, target, scored))
+            mean += 0.1 * (g - mean)
+            square += 0.01 * (g * g - square)
+            flat -= 0.005 / (1 - 0.9**steps) * mean / (np.sqrt(square / (1 - 0.99**steps)) + 1e-8)
     return w, steps
 
 
@@ -333,7 +389,7 @@ def _trained(rows: DataFrame, vocabulary, weights: dict[str, np.ndarray], turn:
     def run(batches):
         texts = chain.from_iterable(map(_texts, batches))
         w, steps = train(SimpleNamespace(**vocabulary.value), weights, texts, turn, rounds)
-        flat = np.concatenate([x.ravel() for x in w.values()]).astype(np.float64)
+        flat = _joined(w).astype(np.float64)
         columns = [np.arange(len(flat)), flat * steps, np.full(len(flat), steps)]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["place", "total", "steps"])
 
@@ -341,11 +397,7 @@ def _trained(rows: DataFrame, vocabulary, weights: dict[str, np.ndarray], turn:
     found = parts.groupBy("place").agg(F.sum("total") / F.nullif(F.sum("steps"), F.lit(0))).orderBy("place").collect()
     if not found or found[0][1] is None:
         return weights
-    flat, start, result = np.array([r[1] for r in found], np.float32), 0, {}
-    for name, shape in _SHAPES.items():
-        result[name] = flat[start : start + shape[0] * shape[1]].reshape(shape)
-        start += shape[0] * shape[1]
-    return result
+    return _shaped(np.array([r[1] for r in found], np.float32))
 
 
 def log_probabilities(vocabulary: Vocabulary, weights: dict[str, np.ndarray], texts: list[np.ndarray]) -> np.ndarray:
@@ -354,12 +406,15 @@ def log_probabilities(vocabulary: Vocabulary, weights: dict[str, np.ndarray], te
     at, inside, owner = windows(texts)
     result = np.bincount(np.repeat(np.arange(len(texts)), [len(t) for t in texts]), within(vocabulary, before, ids), len(texts))
     target = vocabulary.target[ids]
-    for i in range(0, len(at), 1024):
-        part = slice(i, i + 1024)
+    for i in range(0, len(at), 256):
+        part = slice(i, i + 256)
         read = before[at[part]]
-        scores, _ = forward(weights, vocabulary.prior[read[:, _BLOCK:].ravel()], vocabulary.symbol[read], inside[part])
-        found = scores[np.arange(len(scores)), target[at[part, _BLOCK:]].ravel()]
-        own = np.log(found / scores.sum(1)).reshape(-1, _BLOCK)
+        hidden, _ = attend(weights, vocabulary.symbol[read], inside[part])
+        right = target[at[part, _BLOCK:]].ravel()
+        groups, members, order, _ = _choices(weights, vocabulary.prior.take(read[:, _BLOCK:].ravel(), 0), hidden, right)
+        right, place, own = right[order], np.arange(len(order)), np.empty(len(order))
+        own[order] = np.log(groups[place, right // _MEMBERS] * members[place, right % _MEMBERS])
+        own = own.reshape(-1, _BLOCK)
         result += np.bincount(owner[part], (own * inside[part, _BLOCK:]).sum(1), len(texts))
     return result / np.log(10)
 

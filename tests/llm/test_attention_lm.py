@@ -121,3 +121,18 @@ def test_rows_with_equal_or_missing_ids_stay_apart(spark):
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "doc_id int, text string")
     assert lm.scores(frame, F.lit(False), tokenizer_path()).count() == 0
+
+
+def test_the_targets_group_is_enough_for_its_probability():
+    vocabulary, weights, texts = small_model()
+    ids, before = lm._before(texts)
+    at, inside, _ = lm.windows(texts)
+    read, target = vocabulary.symbol[before[at]], vocabulary.target[ids[at[:, 16:]]].ravel()
+    prior = vocabulary.prior[before[at[:, 16:]].ravel()]
+    every, hidden = lm.forward(weights, prior, read, inside)
+    groups, members, order, _ = lm._choices(weights, prior, hidden, target)
+    right, place = target[order], np.arange(len(order))
+    found = groups[place, right // 16] * members[place, right % 16]
+    assert groups.shape[1] + members.shape[1] == 32
+    assert np.allclose(found, every[order, right], rtol=1e-4)
+    assert np.allclose(every.sum(1), 1, rtol=1e-4)
