@@ -14,7 +14,7 @@ Layout:
 * ``streaming`` -- Structured Streaming jobs over the same tables.
 """
 
-__version__ = "0.1.1"
+__version__ = "0.1.2"
 
 import sys as _sys
 

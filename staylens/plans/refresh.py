@@ -48,22 +48,30 @@ class HostRevenue:
     def apply(self, calendar: DataFrame, prices: DataFrame, batch: str) -> None:
         """Apply calendar rows; ``prices`` has ``listing_id, host_id, price``."""
         version = (self.totals.latest_version() or 0) + 1
-        latest = F.max(F.struct("scraped_at", "available")).alias("state")
         path = os.path.join(self.nights, f"version={version}")
-        rows = calendar.select("listing_id", "date", "available", "price", "scraped_at").where("date is not null")
-        cleaning.clean_calendar(rows).groupBy("listing_id", "date").agg(latest).write.mode("overwrite").parquet(path)
+        rows = calendar.select("listing_id", "date", "available", "scraped_at").where("date is not null")
+        # The later scrape is the greater number; an odd one saw the night free.
+        state = F.expr("2 * unix_micros(scraped_at) + int(available)").alias("state")
+        cleaning.clean_calendar(rows).select("listing_id", "date", state).write.mode("overwrite").parquet(path)
         now = self.spark.read.parquet(path)
 
+        states = now.withColumnRenamed("state", "new")
         known = self._known(version)
-        if known is None:
-            known = now.where(F.lit(False))
-        before = known.join(now, ["listing_id", "date"], "left_semi").groupBy("listing_id", "date").agg(F.max("state").alias("old"))
-        booked = lambda state: F.coalesce((~F.col(state)["available"]).cast("int"), F.lit(0))
+        if known is not None:
+            # Most of what was said earlier is about nights that are over.
+            span = now.agg(F.min("date"), F.max("date")).first()
+            known = known.where(F.col("date").between(*span)).select("listing_id", "date", F.col("state").alias("old"))
+            states = states.unionByName(known, allowMissingColumns=True)
+        else:
+            states = states.withColumn("old", F.lit(None).cast("bigint"))
+        # Nearly all nights of a file differ, so adding them up before the shuffle only takes memory.
+        states = states.repartition("listing_id", "date").groupBy("listing_id", "date")
+        booked = lambda state: F.coalesce(1 - state.bitwiseAND(1), F.lit(0))
         changed = (
-            now.join(before, ["listing_id", "date"], "left")
-            .withColumn("state", F.greatest("state", "old"))
+            states.agg(F.max("new").alias("new"), F.max("old").alias("old"))
+            .where("new is not null")
             .groupBy("listing_id")
-            .agg(F.sum(booked("state") - booked("old")).alias("nights"))
+            .agg(F.sum(booked(F.greatest("new", "old")) - booked(F.col("old"))).alias("nights"))
             .where(F.col("nights") != 0)
         )
         change = changed.join(prices, "listing_id").select(

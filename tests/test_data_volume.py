@@ -28,3 +28,18 @@ def test_equal_tables_are_not_shuffled(spark):
     assert count([(1, [None, "a"]), *rows[1:]]) == 2
     assert count([]) == 4
     assert "Exchange" not in plan_of(audit.mismatched_rows(frame(rows), frame(rows)))
+
+
+def test_earlier_nights_outside_a_batch_stay_unread(spark, monkeypatch):
+    """Made-up scrapes: the second one is about later nights only."""
+    rows = [(1, "2024-05-01", "f", "2024-04-01"), (1, "2024-06-01", "f", "2024-05-02")]
+    calendar = spark.createDataFrame(rows, "listing_id bigint, date string, available string, scraped_at string")
+    calendar = calendar.select("listing_id", F.to_date("date").alias("date"), "available", F.lit("$9").alias("price"), F.to_timestamp("scraped_at").alias("scraped_at"))
+    prices = spark.createDataFrame([(1, 7, 100)], "listing_id bigint, host_id bigint, price int")
+    table = HostRevenue(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    table.apply(calendar.where("date < '2024-06-01'"), prices, "a")
+    # Reading the first night would fail.
+    known, broken = table._known, F.expr("if(date < '2024-06-01', raise_error('read'), state)")
+    monkeypatch.setattr(table, "_known", lambda version: known(version).withColumn("state", broken))
+    table.apply(calendar.where("date = '2024-06-01'"), prices, "b")
+    assert table.read().collect() == [(7, 2, 200)]
