@@ -43,3 +43,9 @@ def test_earlier_nights_outside_a_batch_stay_unread(spark, monkeypatch):
     monkeypatch.setattr(table, "_known", lambda version: known(version).withColumn("state", broken))
     table.apply(calendar.where("date = '2024-06-01'"), prices, "b")
     assert table.read().collect() == [(7, 2, 200)]
+
+
+def test_texts_are_labelled_once_for_their_words(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    words = reviews._rated_words(inputs.reviews(spark, base), inputs.polarity_words(spark, base))
+    assert not [x for x in plan_of(words).splitlines() if "Filter" in x and "regexp_extract_all" in x]
