@@ -42,8 +42,12 @@ def longest_booked_run(stays: DataFrame) -> DataFrame:
 
 
 def night_states(calendar: DataFrame) -> DataFrame:
-    """What each scrape saw of each night: free if any of its rows says so."""
-    return calendar.groupBy("listing_id", "date", "scraped_at").agg(F.bool_or("available").alias("available"))
+    """What each scrape saw of each night: free if any of its rows says so.
+
+    The rows of a night are brought together first.  Few of them repeat, so
+    adding them up where they are read would hold a whole file in memory.
+    """
+    return calendar.repartition("listing_id", "date").groupBy("listing_id", "date", "scraped_at").agg(F.bool_or("available").alias("available"))
 
 
 def cancelled_nights(states: DataFrame) -> DataFrame:

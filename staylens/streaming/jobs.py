@@ -167,9 +167,10 @@ def stream_cancelled_bookings(
     root = _root(spark, "cancelled_bookings", base_dir, target_dir)
     data = os.path.join(root, "seen")
     stream = table_stream(spark, base_dir, "calendar", file_glob, max_files_per_trigger)
-    cleaned = cleaning.clean_calendar(stream.select("listing_id", "date", "available", "price", "scraped_at"))
-    writer = cleaned.where(F.col("date").isNotNull()).writeStream.foreachBatch(
-        lambda batch, batch_id: runs.night_states(batch).write.mode("overwrite").parquet(f"{data}/batch={batch_id}")
+    cleaned = cleaning.clean_calendar(stream.select("listing_id", "date", "available", "scraped_at"))
+    seen = cleaned.where(F.col("date").isNotNull()).select("listing_id", "date", "scraped_at", "available")
+    writer = seen.writeStream.foreachBatch(
+        lambda batch, batch_id: batch.write.mode("overwrite").parquet(f"{data}/batch={batch_id}")
     )
     run(writer, os.path.join(root, "_checkpoint"))
     return runs.cancelled_nights(runs.night_states(spark.read.parquet(data)))

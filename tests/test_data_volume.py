@@ -49,3 +49,8 @@ def test_texts_are_labelled_once_for_their_words(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     words = reviews._rated_words(inputs.reviews(spark, base), inputs.polarity_words(spark, base))
     assert not [x for x in plan_of(words).splitlines() if "Filter" in x and "regexp_extract_all" in x]
+
+
+def test_nights_are_added_up_after_the_shuffle(spark, data_dir):
+    plan = plan_of(runs.night_states(inputs.clean_calendar(spark, os.path.join(data_dir, "sf0.001"))))
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
