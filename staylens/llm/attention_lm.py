@@ -118,12 +118,16 @@ class Vocabulary:
         unseen = (np.bincount(cells // _CLASSES, kinds, size) + 1.0) * np.array(room)[self.kind]
         single = expected(counts)
         share = np.stack([np.bincount(self.target, x, _CLASSES) for x in single])
-        after = np.bincount(cells, total, size * _CLASSES).reshape(-1, _CLASSES) + unseen[:, None] * share[self.kind]
+        after = np.bincount(cells, total, size * _CLASSES).astype(float, copy=False).reshape(-1, _CLASSES)
         #: Log probability of each group and each class after an id; 16 bits are
         #: enough, since the model makes the probabilities sum to one again.
-        groups = after.reshape(size, _GROUPS, _MEMBERS).sum(2)
-        prior = np.log(np.hstack([groups, after]) / groups.sum(1, keepdims=True))
-        self.prior = np.round(np.maximum(prior, -30) * _STEPS).astype(np.int16)
+        self.prior = np.empty((size, _GROUPS + _CLASSES), np.int16)
+        # In parts, since all ids and classes in full precision take much memory.
+        for part in (slice(i, i + 4096) for i in range(0, size, 4096)):
+            after[part] += unseen[part, None] * share[self.kind[part]]
+            groups = after[part].reshape(-1, _GROUPS, _MEMBERS).sum(2)
+            prior = np.log(np.hstack([groups, after[part]]) / groups.sum(1, keepdims=True))
+            self.prior[part] = np.round(np.maximum(prior, -30) * _STEPS)
         # Pairs that end in the last class, for the id within it.
         rest = self.target[second] == _CLASSES - 1
         self.pairs, self.number = pairs[rest].astype(np.uint32), number[rest].astype(np.float32)
