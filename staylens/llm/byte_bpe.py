@@ -36,36 +36,50 @@ from staylens.llm.merges import NEVER, Merges, byte_characters
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Words remembered by one worker.
-_REMEMBERED = 500_000
+_REMEMBERED = 300_000
 
 _NEVER = np.iinfo(np.int64).max
 
 _NONE = (_NEVER, -1)
 
 
-class ByteBpe:
-    """One tokenizer file, given as its text."""
+class Decoder:
+    """The bytes behind each id of one parsed tokenizer file: all that decoding
+    needs, at a fraction of the memory of the merges."""
 
-    def __init__(self, definition: str):
-        import ahocorasick
-        import regex
-        from tokenizers import Tokenizer
-
-        parts = json.loads(definition)
+    def __init__(self, parts: dict):
         split, model = parts["pre_tokenizer"] or {}, parts["model"]
         plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
         if model["type"] != "BPE" or not plain or parts["normalizer"] or model.get("ignore_merges"):
             raise ValueError("not a plain byte-level BPE tokenizer")
         byte = byte_characters()
-        self.merges = Merges(model["vocab"], model["merges"])
         special = {t["content"]: t["id"] for t in parts["added_tokens"]}
-        self.special = {t: np.array([i], "<u4").tobytes() for t, i in special.items()}
-        self.tokens = [b""] * max(self.merges.size, *[i + 1 for i in special.values()])
+        self.tokens = [b""] * (max(*model["vocab"].values(), *special.values()) + 2)
         for token, i in model["vocab"].items():
             if token not in special:
                 self.tokens[i] = bytes(map(byte.__getitem__, token))
         for token, i in special.items():
             self.tokens[i] = token.encode()
+
+    def decode(self, ids: bytes) -> str:
+        """The text of such ids; bytes that are no UTF-8 become replacement characters."""
+        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
+
+
+class ByteBpe(Decoder):
+    """One tokenizer file, given as its text."""
+
+    def __init__(self, definition: str):
+        import ahocorasick
+        import regex
+        from tokenizers import Tokenizer
+
+        parts = json.loads(definition)
+        super().__init__(parts)
+        model, byte = parts["model"], byte_characters()
+        self.merges = Merges(model["vocab"], model["merges"])
+        special = {t["content"]: t["id"] for t in parts["added_tokens"]}
+        self.special = {t: np.array([i], "<u4").tobytes() for t, i in special.items()}
         self.byte_ids = np.array([model["vocab"][c] for c, _ in sorted(byte.items(), key=lambda x: x[1])])
         # A token that BPE never makes of its own text must not be proposed.
         merged = self.merges.made >= 0
@@ -131,10 +145,6 @@ class ByteBpe:
             for text in parts
         ]
 
-    def decode(self, ids: bytes) -> str:
-        """The text of such ids; bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
-
 
 @lru_cache(maxsize=1)
 def worker_tokenizer(definition: str) -> ByteBpe:
@@ -142,6 +152,12 @@ def worker_tokenizer(definition: str) -> ByteBpe:
     return ByteBpe(definition)
 
 
+@lru_cache(maxsize=1)
+def worker_decoder(definition: str) -> Decoder:
+    """The same for a worker that only decodes."""
+    return Decoder(json.loads(definition))
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, n_tokens, ids`` of every row; ``ids`` are little-endian unsigned
     32-bit integers."""
@@ -164,7 +180,7 @@ def decode_texts(encoded: DataFrame, tokenizer_file: str, ids: str = "ids", text
         definition = file.read()
 
     def decode(batch, values):
-        decode_one = worker_tokenizer(definition).decode
+        decode_one = worker_decoder(definition).decode
         texts = pa.array([None if v is None else decode_one(v) for v in values], pa.string())
         at = batch.schema.get_field_index(ids)
         return pa.RecordBatch.from_arrays([texts if i == at else c for i, c in enumerate(batch.columns)], names)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from staylens.sources.tables import shared_dir
 
 #: Documents handled together inside a task; bounds its Python memory.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
 
 #: Ids that are sent to every executor at most.
 SENT_ROWS = 1_000_000

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from staylens.llm import byte_bpe
 from staylens.llm.byte_bpe import ByteBpe, decode_texts, encode_texts
 from staylens.llm.token_ids import tokenizer_path
 
@@ -67,6 +68,14 @@ def test_broken_ids_decode_like_the_library(library, bpe):
         assert bpe.decode(np.array(ids, "<u4").tobytes()) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_decoding_builds_no_merges(bpe, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "Merges", None)
+    with open(PATH, encoding="utf-8") as file:
+        decoder = byte_bpe.worker_decoder(file.read())
+    assert decoder.tokens == bpe.tokens
+    assert decoder.decode(bpe.encode(["two words"])[0]) == "two words"
+
+
 def test_rows(spark, library):
     docs = spark.createDataFrame([(i % 10, t, 7) for i, t in enumerate(TEXTS)], "doc_id int, text string, ids int")
     encoded = encode_texts(docs, PATH)
