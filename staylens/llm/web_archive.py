@@ -98,12 +98,20 @@ def write_archive(
         "page_id", warc.cast("binary").alias("warc_header"), F.col("http").cast("binary").alias("http_header"), "digest"
     )
     records.write.mode("errorifexists").parquet(os.path.join(path, "records"))
-    # Keyed by digest and page, so that the copies of one payload spread out.
-    bodies = rows.select("page_id", "payload", F.sha2("payload", 256).alias("digest")).alias("b")
-    responses = first.alias("r")
-    same = (F.col("b.digest") == F.col("r.digest")) & F.col("b.page_id").eqNullSafe(F.col("r.response_id"))
-    once = bodies.join(responses, same, "left_semi").groupBy("digest", "page_id").agg(F.first("payload").alias("payload"))
-    once.select("digest", "payload").write.mode("errorifexists").parquet(os.path.join(path, "payloads"))
+    payloads_once(rows, first).write.mode("errorifexists").parquet(os.path.join(path, "payloads"))
+
+
+def payloads_once(rows: DataFrame, first: DataFrame) -> DataFrame:
+    """``digest, payload`` of the responses that ``first`` names.
+
+    Keyed by digest and record, so that the copies of one payload spread out.
+    Record ids are never null, so the join and the grouping after it share one
+    key, and payloads are shuffled once.
+    """
+    bodies = rows.select(F.sha2("payload", 256).alias("digest"), _record_id("page_id").alias("record"), "payload")
+    responses = first.select("digest", _record_id("response_id").alias("record"))
+    once = bodies.join(responses, ["digest", "record"], "left_semi").groupBy("digest", "record")
+    return once.agg(F.first("payload").alias("payload")).select("digest", "payload")
 
 
 def _sound_payloads(spark: SparkSession, path: str) -> DataFrame:

@@ -3,7 +3,14 @@
 import base64
 import hashlib
 
-from staylens.llm.web_archive import base32_sha1, header_field, list_records, read_archive, write_archive
+from staylens.llm.web_archive import (
+    base32_sha1,
+    header_field,
+    list_records,
+    payloads_once,
+    read_archive,
+    write_archive,
+)
 from pyspark.sql import functions as F
 
 PAGES = [
@@ -73,3 +80,13 @@ def test_empty_table(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id bigint, url string, html string")
     write_archive(pages, str(tmp_path / "archive"))
     assert read_archive(spark, str(tmp_path / "archive")).count() == 0
+
+
+def test_payloads_are_shuffled_once(spark):
+    rows = spark.createDataFrame([(i, b"%d" % (i // 2)) for i in range(40)], "page_id bigint, payload binary")
+    first = rows.groupBy(F.sha2("payload", 256).alias("digest")).agg(F.max("page_id").alias("response_id"))
+    once = payloads_once(rows, first)
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    # One for the payloads, two for the digests: grouped, then dealt by record.
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert sorted(int(r["payload"]) for r in once.collect()) == list(range(20))
