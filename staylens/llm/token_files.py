@@ -61,8 +61,8 @@ def compress(ids: np.ndarray) -> dict[str, np.ndarray]:
         found = np.bincount(pairs, minlength=width * width)
         found.reshape(width, width)[-1, :] = 0
         found.reshape(width, width)[:, -1] = 0
-        best = np.argsort(-found, kind="stable")[:_PAIRS]
-        best = best[found[best] > 8]
+        best = np.flatnonzero(found > 8)
+        best = best[np.argsort(-found[best], kind="stable")[:_PAIRS]]
         if not len(best):
             break
         new = np.full(width * width, -1, np.int32)
