@@ -15,10 +15,10 @@ these links form, without listing the pairs of a class, and loses no link.
   combinations of two are the keys of frequent shingles.
 * A first round compares the texts of a key with just one of them.  Keys whose
   texts have all become one class are finished.  For the others a second round
-  compares all texts of different classes, as blocks of counting vectors that
-  give a lower bound of the difference; only pairs within the bound go on.
-* The remaining pairs are compared once more by counting vectors that grow with
-  the text, which tell unrelated long texts apart, and then by their full sets.
+  compares all texts of different classes, block by block.
+* Texts are compared by bit vectors first, which give a lower bound of their
+  difference and grow with the text, so that they tell long texts apart as
+  well.  Only pairs within the bound are compared by their full sets.
 
 Words are runs of characters other than ASCII white space, A-Z lower-cased.  A
 text with fewer words than a shingle is one shingle.  Defined results: null and
@@ -40,7 +40,12 @@ from staylens.operators.components import link_components
 #: A shingle is frequent from this share of all shingles on, so at most so many are.
 FREQUENT = 1_000_000
 
-_BINS, _BLOCK = 128, 1024
+#: Bytes of the shortest bit vector, and texts of a key compared in one task.
+_BYTES, _BLOCK = 128, 1024
+
+#: Pairs that a task collects before it compares their whole bit vectors, and
+#: bytes of these vectors compared at a time; both bound its memory.
+_PAIRS, _HELD = 500_000, 8_000_000
 
 
 def shingles(text: bytes | None, size: int, known: dict[bytes, int]) -> np.ndarray:
@@ -88,27 +93,47 @@ def _frequent(rows: DataFrame, size: int) -> np.ndarray:
 
 
 def wide_counts(own: np.ndarray) -> np.ndarray:
-    """A counting vector with two to four shingles per place, in long sets."""
-    places = max(_BINS, 1 << (len(own) // 4).bit_length())
+    """How many shingles fall on each place, modulo two: a bit vector with at
+    least as many places as shingles."""
+    places = max(8 * _BYTES, 1 << max(len(own) - 1, 0).bit_length())
     counts = np.bincount((own % np.uint64(places)).astype(np.int64), minlength=places)
-    return np.minimum(counts, 255).astype(np.uint8)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little")
+
+
+def _folded(vectors: list[bytes], size: int) -> np.ndarray:
+    """Bit vectors as rows of ``size`` bytes: places that are equal modulo the
+    shorter length add up."""
+    rows = np.empty((len(vectors), size // 8), np.uint64)
+    lengths = np.array([len(v) for v in vectors])
+    for length in np.unique(lengths).tolist():
+        at = np.flatnonzero(lengths == length)
+        own = np.frombuffer(b"".join([vectors[i] for i in at.tolist()]), np.uint64)
+        rows[at] = np.bitwise_xor.reduce(own.reshape(len(at), length // size, size // 8), axis=1)
+    return rows
+
+
+def least_differences(x: list[bytes], y: list[bytes]) -> np.ndarray:
+    """Lower bounds of the differences of pairs of sets, from their ``wide_counts``."""
+    sizes = np.array([min(len(a), len(b)) for a, b in zip(x, y)])
+    found = np.zeros(len(sizes), np.int64)
+    for size in np.unique(sizes).tolist():
+        same = np.flatnonzero(sizes == size)
+        step = max(_HELD // size, 1)
+        for at in (same[first : first + step] for first in range(0, len(same), step)):
+            a, b = (_folded([side[i] for i in at.tolist()], size) for side in (x, y))
+            found[at] = np.bitwise_count(a ^ b).sum(1, dtype=np.int64)
+    return found
 
 
 def least_difference(x: np.ndarray, y: np.ndarray) -> int:
-    """A lower bound of the difference of two sets, from their ``wide_counts``."""
-    x, y = x.astype(np.int32), y.astype(np.int32)
-    places = min(len(x), len(y))
-    return int(np.abs(x.reshape(-1, places).sum(0) - y.reshape(-1, places).sum(0)).sum())
+    """The same for one pair."""
+    return int(least_differences([x.tobytes()], [y.tobytes()])[0])
 
 
-def _verified(pairs: DataFrame, vectors: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` that are linked by their full sets, which are made
-    only for the texts of pairs whose wide vectors allow a link."""
-
-    def possible(n, m, x, y):
-        return least_difference(np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)) <= difference(n, m, percent)
-
-    pairs = stored(_tested(pairs, vectors.select("id", "n", F.col("wide").alias("own")), possible))
+    only for the texts of these pairs."""
+    pairs = stored(pairs)
     known: dict[bytes, int] = {}
 
     def full(batch, texts):
@@ -153,7 +178,7 @@ def near_classes(
     known: dict[bytes, int] = {}
 
     def sketch(batch, texts):
-        numbers, marks, keys, bins, wide = [], ([], []), [], [], []
+        numbers, marks, keys, bits = [], ([], []), [], []
         for value in texts:
             own = shingles(value, size, known)
             numbers.append(len(own))
@@ -164,17 +189,15 @@ def near_classes(
             at = np.searchsorted(table, own)
             is_often = table[np.minimum(at, len(table) - 1)] == own if len(table) else np.zeros(len(own), bool)
             keys.append(prefix_keys(own[~is_often], own[is_often], percent).view(np.int64))
-            counts = np.bincount((own % np.uint64(_BINS)).astype(np.int64), minlength=_BINS)
-            bins.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
-            wide.append(wide_counts(own).tobytes())
+            bits.append(wide_counts(own).tobytes())
         ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
         columns = [batch.column("id"), pa.array(numbers, pa.int64())]
         columns += [pa.array(np.array(m, np.uint64).view(np.int64)) for m in marks]
         columns += [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys)))]
-        columns += [pa.array(vectors, pa.binary()) for vectors in (bins, wide)]
-        return pa.RecordBatch.from_arrays(columns, ["id", "n", "mark1", "mark2", "keys", "bins", "wide"])
+        columns += [pa.array(bits, pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, ["id", "n", "mark1", "mark2", "keys", "bits"])
 
-    schema = f"id {kind}, n bigint, mark1 bigint, mark2 bigint, keys array<bigint>, bins binary, wide binary"
+    schema = f"id {kind}, n bigint, mark1 bigint, mark2 bigint, keys array<bigint>, bits binary"
     sketched = stored(map_texts(rows, schema, sketch))
     alike = ["n", "mark1", "mark2"]
     distinct = stored(sketched.where("n > 0").groupBy(*alike).agg(F.min("id").alias("id")))
@@ -183,15 +206,15 @@ def near_classes(
     index = sketched.join(distinct.select("id"), "id", "left_semi").select("id", F.explode("keys").alias("key")).repartition("key")
     shared = index.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     members = stored(index.join(shared.select("key", "low"), "key"))
-    vectors = stored(sketched.join(members.select("id").distinct(), "id", "left_semi").select("id", "n", "bins", "wide"))
+    vectors = stored(sketched.join(members.select("id").distinct(), "id", "left_semi").select("id", "n", "bits"))
 
     stars = members.where("id != low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
-    links = _verified(_within_bound(stars, vectors, percent), vectors, rows, size, percent)
+    links = _verified(_within_bound(stars, vectors, percent), rows, size, percent)
     labels = link_components(links)
     placed = members.join(labels.select(F.col("node").alias("id"), "component"), "id", "left")
     placed = stored(placed.select("key", "id", F.coalesce("component", "id").alias("class")))
     rest = _pairs_between_classes(placed, vectors, percent)
-    links = links.unionByName(_verified(rest, vectors, rows, size, percent))
+    links = links.unionByName(_verified(rest, rows, size, percent))
 
     labels = link_components(links)
     classes = distinct.join(labels.select(F.col("node").alias("id"), "component"), "id", "left")
@@ -203,27 +226,25 @@ def near_classes(
 
 
 def _within_bound(pairs: DataFrame, vectors: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose counting vectors allow a link."""
+    """The pairs ``a, b`` whose bit vectors allow a link."""
     for x in "ab":
-        pairs = pairs.join(vectors.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("bins").alias(f"bins_{x}")), x)
+        pairs = pairs.join(vectors.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}")), x)
 
     def check(batches):
         for batch in batches:
-            if batch.num_rows:
-                x, y = (_matrix(batch.column(f"bins_{c}")) for c in "ab")
-                n, m = (batch.column(f"n_{c}").to_numpy() for c in "ab")
-                yield batch.select(["a", "b"]).filter(pa.array(np.abs(x - y).sum(1) <= difference(n, m, percent)))
+            n, m = (batch.column(f"n_{c}").to_numpy() for c in "ab")
+            # Sets of too different sizes need no look at their vectors.
+            near = np.abs(n - m) <= difference(n, m, percent)
+            part = batch.filter(pa.array(near))
+            least = least_differences(*(part.column(f"bits_{c}").to_pylist() for c in "ab"))
+            yield part.select(["a", "b"]).filter(pa.array(least <= difference(n[near], m[near], percent)))
 
     return pairs.mapInArrow(check, pairs.select("a", "b").schema)
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, _BINS).astype(np.int16)
-
-
 def _pairs_between_classes(members: DataFrame, vectors: DataFrame, percent: int) -> DataFrame:
     """Pairs of texts that share a key, are in different classes so far and
-    have counting vectors that allow a link.
+    have bit vectors that allow a link.
 
     The texts of a key are dealt into blocks of about ``_BLOCK`` rows, and a
     task compares two blocks at a time, so no key has to fit into one task.
@@ -237,9 +258,9 @@ def _pairs_between_classes(members: DataFrame, vectors: DataFrame, percent: int)
     )
     open_ = open_.where("low < high").groupBy("size", "texts1", "texts2").agg(F.min("key").alias("key"), F.min("text").alias("text"))
     open_ = open_.select("key", F.xxhash64("text").alias("text"), F.expr(f"int(ceil(size / {_BLOCK}))").alias("blocks"))
-    rows = members.join(open_, "key").join(vectors.drop("wide"), "id").withColumn("own", F.expr("int(pmod(xxhash64(id), blocks))"))
+    rows = members.join(open_, "key").join(vectors, "id").withColumn("own", F.expr("int(pmod(xxhash64(id), blocks))"))
     rows = rows.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    rows = rows.select("text", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "class", "n", "bins")
+    rows = rows.select("text", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "class", "n", "bits")
     sorted_ = rows.repartition("text", "i", "j").sortWithinPartitions("text", "i", "j", "key")
     kind = members.schema["id"].dataType.simpleString()
 
@@ -264,21 +285,35 @@ def _compared(table: pa.Table, starts: np.ndarray, percent: int):
     ids = table.column("id").combine_chunks()
     n, own, i, j = (table.column(c).to_numpy() for c in ("n", "own", "i", "j"))
     classes = table.column("class").combine_chunks().dictionary_encode().indices.to_numpy()
-    bins = _matrix(table.column("bins"))
-    left, right = [], []
+    bits = table.column("bits").to_pylist()
+    short = _folded(bits, _BYTES)
+    code = ids.dictionary_encode().indices.to_numpy()
+    left, right, waiting = [], [], 0
+
+    def within_bound():
+        """The pairs found so far, once each, whose whole vectors allow a link."""
+        x, y = np.concatenate(left), np.concatenate(right)
+        low, high = np.minimum(code[x], code[y]), np.maximum(code[x], code[y])
+        once = np.unique(low.astype(np.int64) << 32 | high, return_index=True)[1]
+        x, y = x[once], y[once]
+        least = least_differences([bits[i] for i in x.tolist()], [bits[i] for i in y.tolist()])
+        keep = least <= difference(n[x], n[y], percent)
+        return pa.RecordBatch.from_arrays([ids.take(pa.array(side[keep])) for side in (x, y)], ["a", "b"])
+
     for start, stop in zip(starts[:-1], starts[1:]):
         for x in range(start, stop - 1):
             y = np.arange(x + 1, stop)
             y = y[(classes[y] != classes[x]) & ((own[y] != own[x]) | (i[x] == j[x]))]
             bound = difference(n[x], n[y], percent)
-            y, bound = y[np.abs(n[y] - n[x]) <= bound], bound[np.abs(n[y] - n[x]) <= bound]
-            y = y[np.abs(bins[y] - bins[x]).sum(1) <= bound]
-            left.append(np.full(len(y), x))
-            right.append(y)
+            near = np.abs(n[y] - n[x]) <= bound
+            y, bound = y[near], bound[near]
+            y = y[np.bitwise_count(short[y] ^ short[x]).sum(1, dtype=np.int64) <= bound]
+            if len(y):
+                left.append(np.full(len(y), x))
+                right.append(y)
+                waiting += len(y)
+        if waiting > _PAIRS:
+            yield within_bound()
+            left, right, waiting = [], [], 0
     if left:
-        code = ids.dictionary_encode().indices.to_numpy()
-        left, right = np.concatenate(left), np.concatenate(right)
-        pairs = np.sort(np.stack([code[left], code[right]], 1), axis=1)
-        once = np.unique(pairs, axis=0, return_index=True)[1]
-        columns = [ids.take(pa.array(side[once])) for side in (left, right)]
-        yield pa.RecordBatch.from_arrays(columns, ["a", "b"])
+        yield within_bound()

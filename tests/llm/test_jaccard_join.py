@@ -72,3 +72,13 @@ def test_counting_vectors_never_exceed_the_difference():
     x, y = (rng.integers(0, 1 << 63, 20_000).astype(np.uint64) for _ in "xy")
     bound = jaccard_join.least_difference(jaccard_join.wide_counts(x), jaccard_join.wide_counts(y))
     assert bound > jaccard_join.difference(20_000, 20_000, 80)
+
+
+def test_a_common_passage_of_long_texts_brings_no_pairs(spark):
+    # Texts of made-up numbers: too long for a short vector to tell them apart.
+    rng = np.random.default_rng(3)
+    own = [np.unique(rng.integers(0, 1 << 63, 6_000).astype(np.uint64)) for _ in range(40)]
+    vectors = [(i, len(x), jaccard_join.wide_counts(x).tobytes()) for i, x in enumerate(own)]
+    vectors = spark.createDataFrame(vectors, "id bigint, n bigint, bits binary")
+    members = spark.createDataFrame([(7, i, i) for i in range(40)], "key bigint, id bigint, class bigint")
+    assert jaccard_join._pairs_between_classes(members, vectors, 80).count() == 0
