@@ -74,7 +74,9 @@ def compress(ids: np.ndarray) -> dict[str, np.ndarray]:
         first = np.flatnonzero(np.diff(row, prepend=-1))
         at = at[(np.arange(len(at)) - first[row]) % 2 == 0]
         symbols[at] = replaced[at]
-        symbols = np.delete(symbols, at + 1)
+        left = np.ones(len(symbols), bool)
+        left[at + 1] = False
+        symbols = symbols[left]
         made = np.stack([frequent[best // width], frequent[best % width]], 1).astype(np.int32)
         rules = np.concatenate([rules, made])
         expanded = np.concatenate([expanded, expanded[made].sum(1)])
@@ -97,15 +99,15 @@ def expand(block: dict[str, bytes], start: int = 0, stop: int | None = None) ->
     low, high = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
     skipped = int(ends[low - 1]) if low else 0
     symbols = symbols[low:high]
-    while len(symbols) and symbols.max() >= len(terminals):
-        size = np.where(symbols >= len(terminals), 2, 1)
-        place = np.cumsum(size) - size
-        out = np.empty(int(size.sum()), np.int64)
-        plain = size == 1
-        out[place[plain]] = symbols[plain]
-        out[place[~plain]], out[place[~plain] + 1] = rules[symbols[~plain] - len(terminals)].T
-        symbols = out
-    return terminals[symbols][start - skipped : stop - skipped]
+    # The ids of every symbol, one after the other; rules are made of earlier symbols.
+    made = [t.tobytes() for t in terminals]
+    for first, second in rules.tolist():
+        made.append(made[first] + made[second])
+    every = np.frombuffer(b"".join(made), "<u4")
+    size = expanded.astype(np.int64)
+    shift = (np.cumsum(size) - size)[symbols] - (ends[low:high] - size[symbols])
+    ids = every[np.repeat(shift, size[symbols]) + np.arange(skipped, skipped + int(size[symbols].sum()))]
+    return ids[start - skipped : stop - skipped]
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id", text: str = "text") -> None:

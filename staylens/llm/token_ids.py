@@ -13,6 +13,7 @@ import json
 import os
 import re
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 
@@ -35,6 +36,9 @@ def tokenizer_path(name: str = "word_bpe_49k.json", folder: str | None = None) -
 #: Lower-case letters up to U+00FF in UTF-8: one word, whatever is around it.
 _LETTERS = re.compile(rb"(?:[a-z]++|\xc3[\x9f-\xb6\xb8-\xbf])++").fullmatch
 
+#: ASCII punctuation, which is a word of its own after letters.
+_MARKS = bytes(range(33, 48)) + bytes(range(58, 65)) + bytes(range(91, 97)) + bytes(range(123, 127))
+
 
 class Encoder:
     """Encodes UTF-8 texts with one tokenizer file, without special tokens."""
@@ -61,12 +65,17 @@ class Encoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, pieces: set[bytes], known: dict[bytes, bytes]) -> None:
-        # A comma or full stop after a letter is a token of its own.
-        ended = [p for p in pieces if p[-1:] in b",." and p[-2:-1].isalpha()]
-        pieces = pieces.difference(ended) | {p[:-1] for p in ended} | {b",", b"."}
-        self._encode_new(list(pieces.difference(known)), known)
-        for piece in ended:
-            known[piece] = known[piece[:-1]] + known[piece[-1:]]
+        # Marks after letters are encoded apart from them.
+        ended = []
+        for piece in pieces:
+            if piece[-1] in _MARKS:
+                word = piece.rstrip(_MARKS)
+                if _LETTERS(word):
+                    ended.append((piece, word, piece[len(word) :]))
+        parts = pieces.difference([e[0] for e in ended]).union([e[1] for e in ended], [e[2] for e in ended])
+        self._encode_new(list(parts.difference(known)), known)
+        for piece, word, marks in ended:
+            known[piece] = known[word] + known[marks]
 
     def _encode_new(self, pieces: list[bytes], known: dict[bytes, bytes]) -> None:
         if self.merges:
@@ -95,19 +104,22 @@ class Encoder:
         # Special tokens are matched in the raw text, before lower-casing.
         special = [t is not None and b"<|" in t for t in texts]
         split = [[] if t is None or s else (t.lower() if self.lowers else t).split() for t, s in zip(texts, special)]
-        used = set().union(*split)
+        words = list(chain.from_iterable(split))
         if len(known) > _REMEMBERED:
             # Common words are in use in any batch, so they stay.
-            common = {w: known[w] for w in used.intersection(known)}
+            common = {w: known[w] for w in set(words).intersection(known)}
             known.clear()
             known.update(common)
-        new = used.difference(known)
-        if new:
-            self._learn(new, known)
-        get = known.__getitem__
+        found = list(map(known.get, words))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        if missing:
+            self._learn({words[i] for i in missing}, known)
+            for i in missing:
+                found[i] = known[words[i]]
+        ends = list(accumulate(map(len, split), initial=0))
         return [
-            (self._ids(t.decode()).tobytes() if s else b"".join(map(get, words))) + end
-            for t, s, words in zip(texts, special, split)
+            (self._ids(t.decode()).tobytes() if s else b"".join(found[first:last])) + end
+            for t, s, first, last in zip(texts, special, ends, ends[1:])
         ]
 
 

@@ -23,3 +23,16 @@ def test_equals_the_library():
         for text, ids in zip(part, encoder.encode([t.encode() for t in part], known), strict=True):
             expected = library.encode(text, add_special_tokens=False).ids + [END_ID]
             assert np.frombuffer(ids, "<u4").tolist() == expected, text
+
+
+def test_marks_after_letters_need_no_library_call(monkeypatch):
+    with open(tokenizer_path(), encoding="utf-8") as file:
+        encoder = Encoder(file.read())
+    words = ["end$$$", "fin.%%%", "été,", "straße!!", "don't.", "a'", "x)", "end<", "né\"'"]
+    expected = [encoder.tokenizer.encode(w, add_special_tokens=False).ids + [END_ID] for w in words]
+    asked = []
+    ids = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda text: asked.append(text) or ids(text))
+    found = encoder.encode([w.encode() for w in words], {})
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == expected
+    assert not any("end" in text or "été" in text for text in asked)
