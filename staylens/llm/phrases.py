@@ -1,12 +1,14 @@
 """Collocations: phrases whose words stand together far more often than apart.
 
-Phrases are counted in two passes: words and pairs first, then triples of
-which both pairs are frequent, since no other triple can be.  Inside a task the
+Phrases are counted in two passes.  The first adds up pairs by their hash only,
+which can count too many but never too few, and so finds all pairs that may be
+frequent.  The second counts words, these pairs, and triples of which both
+pairs may be frequent, since no other triple can be.  Inside its tasks the
 counts are kept in a shallow trie over word ids whose leaves are hash
 containers (a HAT-trie).  A container that grows too large bursts into one for
 each part of its phrases, and when the trie has outgrown its memory, whole
 subtrees leave it as sorted runs, those of rarely repeated phrases first.
-Spark brings the runs together by phrase prefix and adds them up.
+Spark brings the runs together, by pair or phrase prefix, and adds them up.
 
 Texts are in lower case for A to Z, cut into pieces at ``.,;:!?`` and line
 breaks, and into words at spaces and tabs.  Phrases never cross pieces or
@@ -25,9 +27,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh3_64_intdigest
 
-from staylens.llm.frames import chunks, stored
+from staylens.llm.frames import chunks, map_texts, stored
+from staylens.llm.hashes import word_hashes
 
 #: Bits of a word id in a phrase key: three ids fit 63 bits.
 _BITS = 21
@@ -125,7 +128,7 @@ def _blocks(texts: list[bytes]) -> Iterator[tuple[list[bytes], int]]:
 class _Counter:
     """The tries of one task, one per language, and the words they know."""
 
-    def __init__(self, sizes: tuple[int, ...], frequent: np.ndarray | None):
+    def __init__(self, sizes: tuple[int, ...], frequent: np.ndarray):
         self.sizes, self.frequent = sizes, frequent
         self.tries: dict[str, PhraseTrie] = {}
         self.forget()
@@ -147,22 +150,22 @@ class _Counter:
         if 1 in self.sizes:
             found.append(ids[:own][word[:own]] << 2 * _BITS)
         if 2 in self.sizes:
-            at = np.flatnonzero(word[:-1] & word[1:])
+            pair = word[:-1] & word[1:]
+            pair[pair] = self._maybe_frequent(lang, ids[:-1][pair], ids[1:][pair])
+            at = np.flatnonzero(pair)
             at = at[at < own]
             found.append(ids[at] << 2 * _BITS | ids[at + 1] << _BITS)
         if 3 in self.sizes:
-            pair = word[:-1] & word[1:]
-            pair[pair] = self._maybe_frequent(ids[:-1][pair], ids[1:][pair])
             at = np.flatnonzero(pair[:-1] & pair[1:])
             at = at[at < own]
             found.append(ids[at] << 2 * _BITS | ids[at + 1] << _BITS | ids[at + 2])
         self.tries.setdefault(lang, PhraseTrie()).add(np.concatenate(found))
 
-    def _maybe_frequent(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    def _maybe_frequent(self, lang: str, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         new = self.words[len(self.hashes) :]
-        made = np.fromiter((xxh64_intdigest(w.encode(), 42) for w in new), np.uint64, len(new))
+        made = np.fromiter((xxh3_64_intdigest(w) for w in new), np.uint64, len(new))
         self.hashes = np.concatenate([self.hashes, made])
-        place = (self.hashes[first] << np.uint64(1) ^ self.hashes[second]) & np.uint64(_FILTER_BITS - 1)
+        place = _pair_hashes(lang, self.hashes[first], self.hashes[second]) & np.uint64(_FILTER_BITS - 1)
         return (self.frequent[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
     def full(self) -> bool:
@@ -183,19 +186,46 @@ class _Counter:
                     yield pa.RecordBatch.from_arrays(columns, ["lang", "w1", "w2", "w3", "count"])
 
 
-def phrase_runs(texts: DataFrame, sizes: tuple[int, ...], frequent=None) -> DataFrame:
-    """Counts of phrases of ``sizes`` words in ``texts`` (``lang``, ``text``),
-    a row per phrase and run.  ``frequent`` is a broadcast filter of pairs that
-    every triple must pass."""
+def _pair_hashes(lang: str, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first << np.uint64(1) ^ second ^ np.uint64(xxh3_64_intdigest(lang))
+
+
+def _by_lang(batch: pa.RecordBatch, texts: list[bytes | None]) -> dict[str, list[bytes]]:
+    found: dict[str, list[bytes]] = {}
+    for lang, text in zip(batch.column("lang").to_pylist(), texts):
+        if text:
+            found.setdefault(lang, []).append(text)
+    return found
+
+
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """``pair`` (a hash) and ``count`` for the pairs in each chunk of ``texts``."""
+    known: dict[bytes, int] = {}
+    between = np.uint64(xxh3_64_intdigest(b"\n"))
+
+    def count(batch, values):
+        found = [np.empty(0, np.uint64)]
+        for lang, own in _by_lang(batch, values).items():
+            for tokens, size in _blocks(own):
+                words = word_hashes(tokens[: size + 1], known)
+                inside = words != between
+                pair = inside[:-1] & inside[1:]
+                found.append(_pair_hashes(lang, words[:-1][pair], words[1:][pair]))
+        pairs, counts = np.unique(np.concatenate(found), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], ["pair", "count"])
+
+    return map_texts(texts, "pair bigint, count bigint", count)
+
+
+def phrase_runs(texts: DataFrame, frequent) -> DataFrame:
+    """Counts of phrases in ``texts`` (``lang``, ``text``), a row per phrase and
+    run: all words, and the pairs and triples that pass ``frequent``, a
+    broadcast filter of pairs."""
 
     def run(batches):
-        counter = _Counter(sizes, None if frequent is None else np.frombuffer(frequent.value, np.uint8))
+        counter = _Counter((1, 2, 3), np.frombuffer(frequent.value, np.uint8))
         for batch, values in chunks(batches):
-            by_lang: dict[str, list[bytes]] = {}
-            for lang, value in zip(batch.column("lang").to_pylist(), values):
-                if value:
-                    by_lang.setdefault(lang, []).append(value)
-            for lang, found in by_lang.items():
+            for lang, found in _by_lang(batch, values).items():
                 for tokens, own in _blocks(found):
                     counter.add(lang, tokens, own)
                     if counter.full():
@@ -215,9 +245,11 @@ def _added_up(runs: DataFrame) -> DataFrame:
     return met.groupBy("lang", "w1", "w2", "part", "w3").agg(F.sum("count").alias("a")).drop("part")
 
 
-def _pair_filter(pairs: DataFrame) -> bytes:
-    """``_FILTER_BITS`` bits, set where a pair of ``pairs`` has its place."""
-    place = F.shiftleft(F.xxhash64("w1"), 1).bitwiseXOR(F.xxhash64("w2")).bitwiseAND(F.lit(_FILTER_BITS - 1)) + 1
+def _pair_filter(counts: DataFrame, least: int) -> bytes:
+    """``_FILTER_BITS`` bits, set where a pair with a count of ``least`` has its place."""
+    # Few pairs repeat often within a task, so adding up before the shuffle doesn't pay.
+    pairs = counts.repartition("pair").groupBy("pair").agg(F.sum("count").alias("a")).where(F.col("a") >= least)
+    place = F.col("pair").bitwiseAND(F.lit(_FILTER_BITS - 1)) + 1
     rows = (
         pairs.select(place.alias("place"))
         .groupBy(F.bitmap_bucket_number("place").alias("bucket"))
@@ -251,13 +283,13 @@ def collocations(
     texts = docs.select(
         F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).cast("string").alias("text")
     )
-    runs = stored(phrase_runs(texts, (1, 2)))
+    frequent = docs.sparkSession.sparkContext.broadcast(_pair_filter(pair_counts(texts), least))
+    runs = stored(phrase_runs(texts, frequent))
     totals = runs.where("w2 is null").groupBy("lang").agg(F.sum("count").alias("n"))
-    small = stored(_added_up(runs).where(F.col("a") >= least))
-    words = small.where("w2 is null").select("lang", "w1", "a")
-    pairs = small.where("w2 is not null").select("lang", "w1", "w2", "a")
-    frequent = docs.sparkSession.sparkContext.broadcast(_pair_filter(pairs))
-    triples = stored(_added_up(phrase_runs(texts, (3,), frequent)).where(F.col("a") >= least))
+    often = stored(_added_up(runs).where(F.col("a") >= least))
+    words = often.where("w2 is null").select("lang", "w1", "a")
+    pairs = often.where("w2 is not null and w3 is null").select("lang", "w1", "w2", "a")
+    triples = often.where("w3 is not null").select("lang", "w1", "w2", "w3", "a")
 
     word = lambda column, name: words.select("lang", F.col("w1").alias(column), F.col("a").alias(name))
     pair = lambda a, b, name: pairs.select("lang", F.col("w1").alias(a), F.col("w2").alias(b), F.col("a").alias(name))

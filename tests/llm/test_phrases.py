@@ -94,3 +94,10 @@ def test_small_blocks_and_memory_give_the_same_counts(monkeypatch):
 
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_first_pass_adds_up_pairs_without_their_words(spark):
+    texts = spark.createDataFrame([("en", "so it goes. so it"), ("en", "it goes"), ("fr", "so it")], "lang string, text string")
+    runs = phrases.pair_counts(texts)
+    assert dict(runs.dtypes) == {"pair": "bigint", "count": "bigint"}
+    assert sorted(r[0] for r in runs.groupBy("pair").sum("count").select("sum(count)").collect()) == [1, 2, 2]
