@@ -13,9 +13,12 @@ these links form, without listing the pairs of a class, and loses no link.
   the few differences can't separate all neighbours in it: two shingles that
   follow each other in one set then do so in the other as well.  These
   combinations of two are the keys of frequent shingles.
+* Linked sets have similar sizes.  The texts of a key are parted wherever the
+  next larger one is too large for a link, and texts left alone go no further.
 * A first round compares the texts of a key with just one of them.  Keys whose
-  texts have all become one class are finished.  For the others a second round
-  compares all texts of different classes, block by block.
+  texts have all become one class are finished, and so are those of two texts.
+  For the others a second round compares all texts of different classes, block
+  by block.
 * Texts are compared by bit vectors first, which give a lower bound of their
   difference and grow with the text, so that they tell long texts apart as
   well.  Only pairs within the bound are compared by their full sets.
@@ -30,7 +33,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.frames import keyed_text, map_texts, sent_if_small, stored
@@ -202,13 +205,15 @@ def near_classes(
     alike = ["n", "mark1", "mark2"]
     distinct = stored(sketched.where("n > 0").groupBy(*alike).agg(F.min("id").alias("id")))
 
-    # Keys of one text alone link nothing.  Both sides of the join read one shuffle.
-    index = sketched.join(distinct.select("id"), "id", "left_semi").select("id", F.explode("keys").alias("key")).repartition("key")
-    shared = index.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    members = stored(index.join(shared.select("key", "low"), "key"))
+    index = sketched.join(distinct.select("id"), "id", "left_semi").select("id", "n", F.explode("keys").alias("key"))
+    members = stored(parted_by_size(index, percent))
     vectors = stored(sketched.join(members.select("id").distinct(), "id", "left_semi").select("id", "n", "bits"))
 
-    stars = members.where("id != low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
+    lows = members.groupBy("key").agg(F.min_by(F.struct("id", "n"), "id").alias("low"))
+    stars = members.join(lows, "key").where("id != low.id")
+    # Sets of too different sizes need no look at their vectors.
+    stars = stars.where((100 + percent) * F.abs(F.col("n") - F.col("low.n")) <= (100 - percent) * (F.col("n") + F.col("low.n")))
+    stars = stars.select(F.col("low.id").alias("a"), F.col("id").alias("b")).distinct()
     links = _verified(_within_bound(stars, vectors, percent), rows, size, percent)
     labels = link_components(links)
     placed = members.join(labels.select(F.col("node").alias("id"), "component"), "id", "left")
@@ -225,6 +230,19 @@ def near_classes(
     )
 
 
+def parted_by_size(index: DataFrame, percent: int) -> DataFrame:
+    """The rows ``id, n, key`` of ``index`` with a key of its own for each group
+    of texts between whose sizes ``n`` no gap rules out a link; texts that are
+    alone in their group are left out."""
+    by_size = Window.partitionBy("key").orderBy("n")
+    gap = lambda small, large: F.coalesce(100 * small < percent * large, F.lit(True))
+    rows = index.withColumns(
+        {"first": gap(F.lag("n").over(by_size), F.col("n")), "last": gap(F.col("n"), F.lead("n").over(by_size))}
+    )
+    group = F.last(F.when(F.col("first"), F.col("n")), ignorenulls=True).over(by_size)
+    return rows.withColumn("group", group).where("not (first and last)").select("id", "n", F.xxhash64("key", "group").alias("key"))
+
+
 def _within_bound(pairs: DataFrame, vectors: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose bit vectors allow a link."""
     for x in "ab":
@@ -256,7 +274,8 @@ def _pairs_between_classes(members: DataFrame, vectors: DataFrame, percent: int)
     open_ = members.groupBy("key").agg(
         F.min("class").alias("low"), F.max("class").alias("high"), F.count("id").alias("size"), F.min("id").alias("text"), *same_texts
     )
-    open_ = open_.where("low < high").groupBy("size", "texts1", "texts2").agg(F.min("key").alias("key"), F.min("text").alias("text"))
+    # The first round has compared the only pair of two texts.
+    open_ = open_.where("low < high and size > 2").groupBy("size", "texts1", "texts2").agg(F.min("key").alias("key"), F.min("text").alias("text"))
     open_ = open_.select("key", F.xxhash64("text").alias("text"), F.expr(f"int(ceil(size / {_BLOCK}))").alias("blocks"))
     rows = members.join(open_, "key").join(vectors, "id").withColumn("own", F.expr("int(pmod(xxhash64(id), blocks))"))
     rows = rows.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))

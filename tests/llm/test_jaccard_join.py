@@ -82,3 +82,14 @@ def test_a_common_passage_of_long_texts_brings_no_pairs(spark):
     vectors = spark.createDataFrame(vectors, "id bigint, n bigint, bits binary")
     members = spark.createDataFrame([(7, i, i) for i in range(40)], "key bigint, id bigint, class bigint")
     assert jaccard_join._pairs_between_classes(members, vectors, 80).count() == 0
+
+
+def test_texts_of_a_key_are_parted_by_size(spark):
+    sizes = {1: 90, 2: 100, 3: 111, 4: 124, 5: 200, 6: 200, 7: 1000}
+    rows = [(i, n, 5) for i, n in sizes.items()] + [(8, 100, 6), (9, 120, 6)]
+    index = spark.createDataFrame(rows, "id bigint, n bigint, key bigint")
+    groups = {}
+    for row in jaccard_join.parted_by_size(index, 90).collect():
+        groups.setdefault(row["key"], []).append(row["id"])
+    # 90 of 100 and 100 of 111 may be linked, 111 of 124 may not.
+    assert sorted(map(sorted, groups.values())) == [[1, 2, 3], [5, 6]]
