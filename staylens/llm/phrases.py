@@ -1,9 +1,10 @@
 """Collocations: phrases whose words stand together far more often than apart.
 
-Phrases are counted in two passes.  The first adds up pairs by their hash only,
-which can count too many but never too few, and so finds all pairs that may be
-frequent.  The second counts words, these pairs, and triples of which both
-pairs may be frequent, since no other triple can be.  Inside its tasks the
+Phrases are counted in three passes.  The first adds up pairs by their hash
+only, which can count too many but never too few, and so finds all pairs that
+may be frequent.  The second does the same for triples of which both pairs may
+be frequent, since no other triple can be.  The third counts words and these
+pairs and triples.  Inside its tasks the
 counts are kept in a shallow trie over word ids whose leaves are hash
 containers (a HAT-trie).  A container that grows too large bursts into one for
 each part of its phrases, and when the trie has outgrown its memory, whole
@@ -44,10 +45,14 @@ _BLOCK = 1_000_000
 #: Bytes of different words that a task remembers.
 _WORD_BYTES = 64_000_000
 
-#: Bits of the filter of frequent pairs.  Its size is fixed: with more pairs it
-#: lets more triples pass, but never stops a frequent one.
+#: Bits of a filter of frequent phrases.  Its size is fixed: with more phrases it
+#: lets more rare ones pass, but never stops a frequent one.
 _FILTER_BITS = 1 << 27
 
+#: Counters behind each bit, parts in which a filter is made, and hashes that a
+#: task packs together.
+_COUNTERS, _PARTS, _PACKED = 32, 1024, 2_000_000
+
 _PIECES = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b"\n" * 10 + b" ")
 _RUN = "lang string, w1 string, w2 string, w3 string, count bigint"
 
@@ -128,8 +133,8 @@ def _blocks(texts: list[bytes]) -> Iterator[tuple[list[bytes], int]]:
 class _Counter:
     """The tries of one task, one per language, and the words they know."""
 
-    def __init__(self, sizes: tuple[int, ...], frequent: np.ndarray):
-        self.sizes, self.frequent = sizes, frequent
+    def __init__(self, sizes: tuple[int, ...], frequent: np.ndarray, triples: np.ndarray | None = None):
+        self.sizes, self.frequent, self.triples = sizes, frequent, triples
         self.tries: dict[str, PhraseTrie] = {}
         self.forget()
 
@@ -151,22 +156,23 @@ class _Counter:
             found.append(ids[:own][word[:own]] << 2 * _BITS)
         if 2 in self.sizes:
             pair = word[:-1] & word[1:]
-            pair[pair] = self._maybe_frequent(lang, ids[:-1][pair], ids[1:][pair])
+            pair[pair] = _passes(self.frequent, self._hashed(lang, ids[:-1][pair], ids[1:][pair]))
             at = np.flatnonzero(pair)
             at = at[at < own]
             found.append(ids[at] << 2 * _BITS | ids[at + 1] << _BITS)
         if 3 in self.sizes:
             at = np.flatnonzero(pair[:-1] & pair[1:])
             at = at[at < own]
+            if self.triples is not None:
+                at = at[_passes(self.triples, self._hashed(lang, ids[at], ids[at + 1], ids[at + 2]))]
             found.append(ids[at] << 2 * _BITS | ids[at + 1] << _BITS | ids[at + 2])
         self.tries.setdefault(lang, PhraseTrie()).add(np.concatenate(found))
 
-    def _maybe_frequent(self, lang: str, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    def _hashed(self, lang: str, *phrases: np.ndarray) -> np.ndarray:
         new = self.words[len(self.hashes) :]
         made = np.fromiter((xxh3_64_intdigest(w) for w in new), np.uint64, len(new))
         self.hashes = np.concatenate([self.hashes, made])
-        place = _pair_hashes(lang, self.hashes[first], self.hashes[second]) & np.uint64(_FILTER_BITS - 1)
-        return (self.frequent[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        return _phrase_hashes(lang, *[self.hashes[ids] for ids in phrases])
 
     def full(self) -> bool:
         """Whether the next block might need more ids than a key can hold."""
@@ -186,8 +192,18 @@ class _Counter:
                     yield pa.RecordBatch.from_arrays(columns, ["lang", "w1", "w2", "w3", "count"])
 
 
-def _pair_hashes(lang: str, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return first << np.uint64(1) ^ second ^ np.uint64(xxh3_64_intdigest(lang))
+def _phrase_hashes(lang: str, *words: np.ndarray) -> np.ndarray:
+    """Hashes of phrases from those of their first, second and further words."""
+    found = np.uint64(xxh3_64_intdigest(lang))
+    for word in words:
+        found = found << np.uint64(1) ^ word
+    return found
+
+
+def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the filter ``bits`` lets phrases pass."""
+    place = hashes % np.uint64(_FILTER_BITS * _COUNTERS) // np.uint64(_COUNTERS)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 def _by_lang(batch: pa.RecordBatch, texts: list[bytes | None]) -> dict[str, list[bytes]]:
@@ -198,32 +214,40 @@ def _by_lang(batch: pa.RecordBatch, texts: list[bytes | None]) -> dict[str, list
     return found
 
 
-def pair_counts(texts: DataFrame) -> DataFrame:
-    """``pair`` (a hash) and ``count`` for the pairs in each chunk of ``texts``."""
+def pair_counts(texts: DataFrame, frequent=None) -> DataFrame:
+    """``pair`` (a hash) and ``count`` for the pairs in each chunk of ``texts``,
+    or with ``frequent``, a broadcast filter of pairs, for the triples of which
+    both pairs pass it."""
     known: dict[bytes, int] = {}
     between = np.uint64(xxh3_64_intdigest(b"\n"))
+    more = 1 if frequent is None else 2
 
     def count(batch, values):
         found = [np.empty(0, np.uint64)]
         for lang, own in _by_lang(batch, values).items():
             for tokens, size in _blocks(own):
-                words = word_hashes(tokens[: size + 1], known)
+                words = word_hashes(tokens[: size + more], known)
                 inside = words != between
-                pair = inside[:-1] & inside[1:]
-                found.append(_pair_hashes(lang, words[:-1][pair], words[1:][pair]))
+                whole = inside[:-1] & inside[1:]
+                hashes = _phrase_hashes(lang, words[:-1], words[1:])
+                if frequent is not None:
+                    whole &= _passes(np.frombuffer(frequent.value, np.uint8), hashes)
+                    whole = whole[:-1] & whole[1:]
+                    hashes = _phrase_hashes(lang, words[:-2], words[1:-1], words[2:])
+                found.append(hashes[whole])
         pairs, counts = np.unique(np.concatenate(found), return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], ["pair", "count"])
 
     return map_texts(texts, "pair bigint, count bigint", count)
 
 
-def phrase_runs(texts: DataFrame, frequent) -> DataFrame:
+def phrase_runs(texts: DataFrame, frequent, triples) -> DataFrame:
     """Counts of phrases in ``texts`` (``lang``, ``text``), a row per phrase and
-    run: all words, and the pairs and triples that pass ``frequent``, a
-    broadcast filter of pairs."""
+    run: all words, and the pairs and triples that pass ``frequent`` and
+    ``triples``, broadcast filters."""
 
     def run(batches):
-        counter = _Counter((1, 2, 3), np.frombuffer(frequent.value, np.uint8))
+        counter = _Counter((1, 2, 3), *[np.frombuffer(f.value, np.uint8) for f in (frequent, triples)])
         for batch, values in chunks(batches):
             for lang, found in _by_lang(batch, values).items():
                 for tokens, own in _blocks(found):
@@ -245,20 +269,58 @@ def _added_up(runs: DataFrame) -> DataFrame:
     return met.groupBy("lang", "w1", "w2", "part", "w3").agg(F.sum("count").alias("a")).drop("part")
 
 
-def _pair_filter(counts: DataFrame, least: int) -> bytes:
-    """``_FILTER_BITS`` bits, set where a pair with a count of ``least`` has its place."""
-    # Few pairs repeat often within a task, so adding up before the shuffle doesn't pay.
-    pairs = counts.repartition("pair").groupBy("pair").agg(F.sum("count").alias("a")).where(F.col("a") >= least)
-    place = F.col("pair").bitwiseAND(F.lit(_FILTER_BITS - 1)) + 1
-    rows = (
-        pairs.select(place.alias("place"))
-        .groupBy(F.bitmap_bucket_number("place").alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
-    )
-    bits = np.zeros(_FILTER_BITS // 8, np.uint8)
-    for bucket, part in rows.toLocalIterator():
-        bits[(bucket - 1) * len(part) : bucket * len(part)] = np.frombuffer(part, np.uint8)
-    return bits.tobytes()
+def _filter(counts: DataFrame, least: int) -> bytes:
+    """``_FILTER_BITS`` bits, set where a phrase with a count of ``least`` has its place.
+
+    Hashes travel by part of the filter, three bytes each, and are added up in
+    counters, whose number is fixed however many phrases there are."""
+    width = _FILTER_BITS * _COUNTERS // _PARTS
+
+    def packed(hashes, repeats):
+        places = np.concatenate(hashes).view(np.uint64) % np.uint64(_FILTER_BITS * _COUNTERS)
+        places = np.sort(np.repeat(places, np.concatenate(repeats)))
+        ends = np.searchsorted(places, np.arange(_PARTS + 1, dtype=np.uint64) * np.uint64(width))
+        low = (places % np.uint64(width)).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].tobytes()
+        parts = [i for i in range(_PARTS) if ends[i] < ends[i + 1]]
+        values = [low[3 * ends[i] : 3 * ends[i + 1]] for i in parts]
+        return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(values, pa.binary())], ["part", "places"])
+
+    def pack(batches):
+        hashes, repeats, held = [], [], 0
+        for batch in batches:
+            hashes.append(batch.column("pair").to_numpy())
+            # More than ``least`` repeats make no difference.
+            repeats.append(np.minimum(batch.column("count").to_numpy(), least))
+            held += int(repeats[-1].sum())
+            if held >= _PACKED:
+                yield packed(hashes, repeats)
+                hashes, repeats, held = [], [], 0
+        if held:
+            yield packed(hashes, repeats)
+
+    def bits(part, counters):
+        often = (counters >= least).reshape(-1, _COUNTERS).any(1)
+        value = np.packbits(often, bitorder="little").tobytes()
+        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([value], pa.binary())], ["part", "bits"])
+
+    def add_up(batches):
+        now, counters = None, np.zeros(width, np.uint32)
+        for batch in batches:
+            for part, places in zip(batch.column("part").to_pylist(), batch.column("places")):
+                if part != now:
+                    if now is not None:
+                        yield bits(now, counters)
+                    now, counters[:] = part, 0
+                own = np.frombuffer(places.as_buffer(), np.uint8).reshape(-1, 3).astype(np.uint32)
+                np.add.at(counters, own[:, 0] | own[:, 1] << 8 | own[:, 2] << 16, np.uint32(1))
+        if now is not None:
+            yield bits(now, counters)
+
+    parts = counts.mapInArrow(pack, "part int, places binary").repartition("part").sortWithinPartitions("part")
+    found = np.zeros((_PARTS, _FILTER_BITS // 8 // _PARTS), np.uint8)
+    for part, value in parts.mapInArrow(add_up, "part int, bits binary").collect():
+        found[part] = np.frombuffer(value, np.uint8)
+    return found.tobytes()
 
 
 def _score(l: str, r: str) -> Column:
@@ -283,10 +345,13 @@ def collocations(
     texts = docs.select(
         F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).cast("string").alias("text")
     )
-    frequent = docs.sparkSession.sparkContext.broadcast(_pair_filter(pair_counts(texts), least))
-    runs = stored(phrase_runs(texts, frequent))
-    totals = runs.where("w2 is null").groupBy("lang").agg(F.sum("count").alias("n"))
-    often = stored(_added_up(runs).where(F.col("a") >= least))
+    send = docs.sparkSession.sparkContext.broadcast
+    frequent = send(_filter(pair_counts(texts), least))
+    triples = send(_filter(pair_counts(texts, frequent), least))
+    # Rare words count for the totals only.
+    found = stored(_added_up(phrase_runs(texts, frequent, triples)).where((F.col("a") >= least) | F.col("w2").isNull()))
+    totals = found.where("w2 is null").groupBy("lang").agg(F.sum("a").alias("n"))
+    often = found.where(F.col("a") >= least)
     words = often.where("w2 is null").select("lang", "w1", "a")
     pairs = often.where("w2 is not null and w3 is null").select("lang", "w1", "w2", "a")
     triples = often.where("w3 is not null").select("lang", "w1", "w2", "w3", "a")

@@ -101,3 +101,14 @@ def test_first_pass_adds_up_pairs_without_their_words(spark):
     runs = phrases.pair_counts(texts)
     assert dict(runs.dtypes) == {"pair": "bigint", "count": "bigint"}
     assert sorted(r[0] for r in runs.groupBy("pair").sum("count").select("sum(count)").collect()) == [1, 2, 2]
+
+
+def test_filters_find_frequent_phrases_and_few_others(spark):
+    texts = spark.createDataFrame([("en", "so it goes on. so it"), ("en", "so it goes"), ("fr", "so it")], "lang string, text string").repartition(3)
+    pairs = phrases._filter(phrases.pair_counts(texts), 2)
+    triples = phrases._filter(phrases.pair_counts(texts, spark.sparkContext.broadcast(pairs)), 2)
+    set_bits = lambda bits: int(np.bitwise_count(np.frombuffer(bits, np.uint8)).sum())
+    assert (set_bits(pairs), set_bits(triples)) == (2, 1)
+    send = spark.sparkContext.broadcast
+    runs = phrases.phrase_runs(texts, send(pairs), send(triples)).where("w3 is not null")
+    assert {tuple(r)[:4] for r in runs.collect()} == {("en", "so", "it", "goes")}
